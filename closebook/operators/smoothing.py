@@ -1,0 +1,57 @@
+"""Exponential smoothing with built-in window sums."""
+
+import math
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from closebook.functions.numbers import quotient
+from closebook.functions.series import in_date_order, so_far
+
+# Weights within a block stay below this, which leaves ample room for any price in a double.
+_LARGEST_WEIGHT = 1e250
+
+
+class Smoothing(NamedTuple):
+    """Start at the first `value`, then move toward each next one by the share `rate`, which lies between 0 and 1."""
+
+    value: Column
+    rate: float
+
+
+def with_smoothed(bars: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
+    """Add a column for each smoothing, over each symbol in date order.
+
+    The recursion unrolls to a running sum of values with geometrically growing weights. To keep those finite, they
+    restart in blocks of a few thousand bars, and each block begins from the total of the one before. Anything older
+    has decayed far below the precision of a double.
+    """
+    order = in_date_order()
+    smoothed = bars.withColumn("step", F.row_number().over(order) - 1)
+    for rate in sorted({smoothing.rate for smoothing in smoothings.values()}):
+        values = {name: smoothing.value for name, smoothing in smoothings.items() if smoothing.rate == rate}
+        smoothed = _smooth(smoothed, values, rate)
+    return smoothed.select(*bars.columns, *smoothings)
+
+
+def _smooth(bars: DataFrame, values: Mapping[str, Column], rate: float) -> DataFrame:
+    decay = 1 - rate
+    block_bars = int(math.log(_LARGEST_WEIGHT) / -math.log(decay))
+    step = F.col("step")
+    place = step % block_bars
+    share = F.when(step == 0, 1.0).otherwise(rate)
+    faded = F.col("faded")
+    in_block = so_far(in_date_order("symbol", "block"))
+    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(name: str) -> Column:
+        block_total = F.last(F.when(place == block_bars - 1, F.col(name)), ignorenulls=True).over(earlier)
+        return F.coalesce(block_total * faded * decay, F.lit(0.0))
+
+    return (
+        bars.withColumns({"block": quotient(step, block_bars), "faded": F.pow(decay, place)})
+        .withColumns({name: F.sum(value * share / faded).over(in_block) * faded for name, value in values.items()})
+        .withColumns({name: F.col(name) + carried(name) for name in values})
+    )
