@@ -62,9 +62,10 @@ def segment_symbols(raw: DataFrame, clusters: int = 5) -> Segments:
 
 
 def _standardised(profiles: DataFrame) -> Column:
-    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
-    return F.array(*scaled)
+    """The features at mean 0 and variance 1. A constant one becomes 0."""
+    moments = [F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES]
+    found = zip(FEATURES, profiles.agg(*moments).first())
+    return F.array(*((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in found))
 
 
 def _centres(points: DataFrame, clusters: int) -> list[list[float]]:

@@ -13,6 +13,7 @@ from closebook.functions.symbols import canonical_symbol, is_storable_symbol
 from closebook.operators.skew import first_per_key, last_per_key, salted_join
 from closebook.schemas import ARRIVAL_ORDER, BAR_VALUES, KEY, METRIC_TYPES, METRIC_VALUES, PRICE, PRICES
 
+_AFTER_ALL_LINES = 2**31
 _PRICE_TYPES = dict.fromkeys(PRICES, PRICE)
 _METRIC_VALUE_TYPES = {"close": PRICE, **METRIC_TYPES}
 
@@ -35,9 +36,9 @@ def refused_metric_batches(lines: DataFrame) -> DataFrame:
     faulty = lines.select("batch_id", "line_no", _metric_fault().alias("fault"))
     repeated = (
         lines.groupBy("batch_id", canonical_symbol(), "date")
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("line_no"))
-        .where(F.col("first_line") < F.col("line_no"))
-        .select("batch_id", "line_no", F.lit("repeated_key").alias("fault"))
+        .agg((F.min("line_no") < F.max("line_no")).alias("repeated"))
+        .where("repeated")
+        .select("batch_id", F.lit(_AFTER_ALL_LINES).alias("line_no"), F.lit("repeated_key").alias("fault"))
     )
     return _first_faults(faulty.unionByName(repeated))
 

@@ -124,8 +124,12 @@ def _strict_object(text: Column, members: StructType) -> Column:
 
 
 def _irregular_series(body: Column) -> Column:
-    """The series decoded bar by bar, so that a bar that is not an object spoils only itself."""
-    texts = F.from_json(body, struct_of(**{SERIES_MEMBER: MapType(StringType(), StringType())}))[SERIES_MEMBER]
+    """The series decoded bar by bar, so that a bar that is not an object spoils only itself.
+
+    Decoding as text would make a string that spells an object look like one, so such a string loses its brace first.
+    """
+    schema = struct_of(**{SERIES_MEMBER: MapType(StringType(), StringType())})
+    texts = F.from_json(F.regexp_replace(body, r'"\s*\{', '"'), schema)[SERIES_MEMBER]
     return F.transform_values(texts, lambda _, text: F.from_json(text, _BAR_TEXT))
 
 

@@ -13,6 +13,7 @@ from closebook.sources.tables import Table, TableSpec
 
 _LINE = ("batch_id", "line_no")
 _REPORT_COLUMNS = struct_of(
+    run_id=StringType(),
     run_at=TimestampNTZType(),
     job=StringType(),
     symbol=StringType(),
@@ -28,7 +29,7 @@ REJECTED_PAYLOADS = TableSpec(
 )
 REFUSED_BARS = TableSpec(struct_of(schemas.INCOMING_BARS, reason=StringType()), _LINE, _LINE)
 REFUSED_METRICS = TableSpec(struct_of(schemas.INCOMING_METRICS, reason=StringType()), _LINE, _LINE)
-LOAD_REPORTS = TableSpec(_REPORT_COLUMNS, ("symbol", "run_at", "job"), ("symbol",))
+LOAD_REPORTS = TableSpec(_REPORT_COLUMNS, ("symbol", "run_id"), ("symbol",))
 
 
 class Warehouse:
@@ -79,11 +80,12 @@ class Warehouse:
 
     def adopt(self, raw: DataFrame | None = None, analytics: DataFrame | None = None) -> "Warehouse":
         """Take over the rows of layers kept elsewhere until now, with their timestamps. Stored keys are left alone."""
-        together(
-            self.spark,
-            lambda: raw is None or self.raw.insert_absent(raw),
-            lambda: analytics is None or self.analytics.insert_absent(analytics),
-        )
+        writes = []
+        if raw is not None:
+            writes.append(lambda: self.raw.insert_absent(raw))
+        if analytics is not None:
+            writes.append(lambda: self.analytics.insert_absent(analytics))
+        together(self.spark, *writes)
         return self
 
     def _table(self, name: str, spec: TableSpec) -> Table:

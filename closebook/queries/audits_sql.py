@@ -2,7 +2,16 @@
 
 from closebook.queries.loads_sql import PRICE_METRICS, RAW_INSERT_IF_ABSENT
 from closebook.queries.reads_sql import COMPACT_WINDOW
-from closebook.queries.setting_sql import ACCEPTED_LINES, BAR, BY_DATE, SESSIONS, exact_mean, metrics_of, rounded
+from closebook.queries.setting_sql import (
+    ACCEPTED_LINES,
+    BAR,
+    BY_DATE,
+    SESSIONS,
+    TRACKED,
+    exact_mean,
+    metrics_of,
+    rounded,
+)
 from closebook.schemas import BAR_VALUES, METRICS
 
 IGNORED_CORRECTIONS = f"""
@@ -128,6 +137,18 @@ SELECT symbol, bars, first_date, last_date, last_ingested_at,
        late_bars
 FROM spans"""
 
+REFETCH_PLAN = f"""
+WITH gaps AS ({TRADING_GAPS}), needs AS (
+    SELECT symbol, sessions_behind,
+           (SELECT coalesce(sum(sessions), 0) FROM gaps WHERE gaps.symbol = t.symbol)::BIGINT AS gap_sessions,
+           (SELECT count(DISTINCT request_id) FROM read_requests r WHERE upper(r.symbol) = t.symbol) AS requests
+    FROM ({TRACKED}) t LEFT JOIN ({SYMBOL_FRESHNESS}) USING (symbol) WHERE length(symbol) <= 10)
+SELECT symbol,
+       CASE WHEN sessions_behind <= 100 AND symbol NOT IN (SELECT symbol FROM gaps WHERE outputsize = 'full')
+            THEN 'compact' ELSE 'full' END AS outputsize,
+       sessions_behind, gap_sessions, requests
+FROM needs WHERE sessions_behind IS DISTINCT FROM 0 OR gap_sessions > 0"""
+
 
 def _ratios_fit(larger: tuple[str, str], smaller: tuple[str, str]) -> str:
     return " AND ".join(f"{a} BETWEEN 0.9 * factor * {b} AND 1.1 * factor * {b}" for a in larger for b in smaller)
@@ -143,6 +164,14 @@ FROM (SELECT *, lag(close, 2) OVER w AS older, lag(close) OVER w AS previous_clo
      unnest([2, 3, 4, 5, 10]) factors(factor)
 WHERE older > 0 AND previous_close > 0 AND close > 0 AND newer > 0 AND direction IS NOT NULL"""
 
+SPLIT_ADJUSTED_BARS = f"""
+WITH splits AS ({SUSPECTED_SPLITS})
+SELECT symbol, date, open / shares_now AS open, high / shares_now AS high, low / shares_now AS low,
+       close / shares_now AS close, volume * shares_now AS volume, shares_now
+FROM (SELECT *, (SELECT coalesce(product(CASE direction WHEN 'forward' THEN factor ELSE 1 / factor END), 1)
+                 FROM splits WHERE splits.symbol = bar.symbol AND splits.date > bar.date) AS shares_now
+      FROM daily_prices bar)"""
+
 EXACT_DISTINCT_BARS = """
 WITH keyed AS (
     SELECT received_at::DATE AS received_on, (upper(symbol), date) AS bar

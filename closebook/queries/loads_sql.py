@@ -13,7 +13,7 @@ from closebook.queries.setting_sql import (
     rounded,
     upserted,
 )
-from closebook.schemas import ANALYTICS, METRIC_VALUES
+from closebook.schemas import ANALYTICS, METRIC_VALUES, RAW
 
 _FETCHED_BARS = f"""
 SELECT bars.symbol, date, {BAR}, {RUN_AT} AS ingested_at
@@ -100,7 +100,26 @@ FROM (
            sent.close IS NULL OR isnan(sent.close) AS no_close, {_OVERSIZED} AS oversized
     FROM (SELECT DISTINCT * FROM incoming_metrics) sent)"""
 
+REFUSED_METRIC_BATCHES = f"""
+SELECT batch_id, coalesce(first(fault ORDER BY line_no) FILTER (fault IS NOT NULL), 'repeated_key') AS reason
+FROM ({_CHECKED_METRIC_LINES}) WHERE fault IS NOT NULL OR repeated GROUP BY batch_id"""
+
 METRICS_UPSERT = upserted(f"""
-WITH lines AS ({_CHECKED_METRIC_LINES})
-SELECT * FROM lines WHERE batch_id NOT IN (SELECT batch_id FROM lines WHERE fault IS NOT NULL OR repeated)
+SELECT * FROM ({_CHECKED_METRIC_LINES}) ANTI JOIN ({REFUSED_METRIC_BATCHES}) USING (batch_id)
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY calculated_at DESC, batch_id DESC) = 1""")
+
+ENSURE_TABLES = " UNION ALL ".join(
+    f"""
+    SELECT '{layer}' AS layer, '{name}' AS column_name,
+           replace(lower(typeof(min({name}))), 'timestamp', 'timestamp_ntz').replace('varchar', 'string') AS data_type,
+           count(*) AS table_rows, count({name}) AS filled_rows
+    FROM {table}"""
+    for layer, table, schema in (("raw", "daily_prices", RAW), ("analytics", "stored_metrics", ANALYTICS))
+    for name in schema.names
+)
+
+RAW_TABLE_COMPACTION = """
+SELECT symbol, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
+       sum(close)::DECIMAL(22,4) AS close_sum, sum(volume)::DECIMAL(38,0) AS volume_sum,
+       max(ingested_at) AS last_ingested_at
+FROM daily_prices GROUP BY symbol"""

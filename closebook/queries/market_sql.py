@@ -93,6 +93,6 @@ scaled AS (
     FROM counted WINDOW s AS (PARTITION BY symbol) QUALIFY count(*) OVER s >= 60 AND max(abs(change)) OVER s > 0)
 SELECT symbol, peer, (row_number() OVER (PARTITION BY symbol ORDER BY similarity DESC, peer))::INTEGER AS position,
        similarity
-FROM (SELECT a.symbol, b.symbol AS peer, sum(a.share * b.share) AS similarity
+FROM (SELECT a.symbol, b.symbol AS peer, round(sum(a.share * b.share), 12) AS similarity
       FROM scaled a JOIN scaled b ON a.date = b.date AND a.symbol <> b.symbol GROUP BY 1, 2)
 WHERE similarity >= 0.5 QUALIFY position <= 5"""

@@ -72,6 +72,12 @@ def quote_as_of_request(spark: SparkSession, folder: str) -> DataFrame:
     return requests.quotes_as_of(read("read_requests"), read("daily_prices"))
 
 
+def raw_records_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars, exported as public JSON records and read back."""
+    records = reads.raw_records(stored_bars(spark, folder))
+    return exports.export_records(records, new_location(spark, "raw-records")).select(records.columns)
+
+
 def metric_records_export(spark: SparkSession, folder: str) -> DataFrame:
     """The stored metrics, exported as public JSON records and read back."""
     records = reads.metric_records(Inputs(spark, folder).read("stored_metrics"))

@@ -86,6 +86,8 @@ SELECT request_id, wanted AS symbol, max(date) AS date, arg_max(close, date) AS
 FROM ({_REQUESTS}) LEFT JOIN daily_prices ON symbol = wanted AND ingested_at <= requested_at
 WHERE wanted IS NOT NULL GROUP BY request_id, wanted, requested_at"""
 
+RAW_RECORDS_EXPORT = f"SELECT symbol, date, {_PUBLIC_BAR} FROM daily_prices"
+
 METRIC_RECORD_MEMBERS = f"SELECT symbol, date, {_PUBLIC_METRICS}, 9 AS member_count FROM stored_metrics"
 
 HISTORY_EXPORT = f"""

@@ -38,18 +38,20 @@ def metrics_of(bars: str) -> str:
     """The rounded metrics of a table of bars, without the symbols that overflow."""
     means = (exact_mean(f"sum(close) OVER {last(n)}", f"count(*) OVER {last(n)}") + f" AS ma_{n}" for n in (7, 21, 50))
     return f"""
-    SELECT symbol, date, close, ma_7, ma_21, ma_50, {rounded("spread", 6)} AS volatility_21,
-           {rounded("change", 6)} AS daily_return, {rounded("growth", 6)} AS cumulative_return
-    FROM (
-        SELECT *, {", ".join(means)}, stddev_samp(change) OVER {last(21)} * sqrt(252) AS spread
-        FROM (
-            SELECT symbol, date, close, close::DOUBLE / nullif(lag(close) OVER w, 0)::DOUBLE - 1 AS change,
-                   CASE WHEN row_number() OVER w > 1
-                        THEN close::DOUBLE / nullif(first_value(close) OVER w, 0)::DOUBLE - 1 END AS growth
-            FROM {bars} WINDOW w AS ({BY_DATE})))
-    QUALIFY count(spread) OVER s + count(change) OVER s + count(growth) OVER s
-          = count(volatility_21) OVER s + count(daily_return) OVER s + count(cumulative_return) OVER s
-    """.replace("OVER s", "OVER (PARTITION BY symbol)")
+    WITH changes AS (
+        SELECT symbol, date, close, close::DOUBLE / nullif(lag(close) OVER w, 0)::DOUBLE - 1 AS change,
+               CASE WHEN row_number() OVER w > 1
+                    THEN close::DOUBLE / nullif(first_value(close) OVER w, 0)::DOUBLE - 1 END AS growth
+        FROM {bars} WINDOW w AS ({BY_DATE})),
+    measured AS MATERIALIZED (
+        SELECT *, {rounded("spread", 6)} AS volatility_21, {rounded("change", 6)} AS daily_return,
+               {rounded("growth", 6)} AS cumulative_return
+        FROM (SELECT *, {", ".join(means)}, stddev_samp(change) OVER {last(21)} * sqrt(252) AS spread FROM changes))
+    SELECT {METRIC_ROW} FROM measured
+    WHERE symbol IN (
+        SELECT symbol FROM measured GROUP BY symbol
+        HAVING count(spread) = count(volatility_21) AND count(change) = count(daily_return)
+           AND count(growth) = count(cumulative_return))"""
 
 
 def upserted(rows: str) -> str:

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rolling windows cost far more per shuffled byte than the default partition size allows for.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One load generates more classes than the default cache holds, so every increment would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """Folder bookkeeping through Hadoop's file system layer, so that it works wherever Spark can write."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,12 +54,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small text file; fails if it exists."""
-        stream = self._fs.create(self._entry(name), False)
+        """Create a small text file, which appears complete or not at all. Fails if it exists."""
+        unfinished = f"{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(unfinished, name)
 
     def make(self, name: str = "") -> None:
         """Create the folder, or a subfolder, unless it exists."""

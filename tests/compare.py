@@ -7,6 +7,7 @@ from importlib.util import find_spec
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -31,14 +32,19 @@ def sql_of(run: Callable) -> str | None:
 RUNS_WITH_SQL = [run for run in ready_made_runs().values() if sql_of(run)]
 
 
+def in_key_order(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """Rows in pandas, ordered by symbol and date."""
+    return _as_arrow(rows).to_pandas().sort_values(["symbol", "date"], ignore_index=True)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, by rounding noise."""
-    actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
-    assert dict(zip(actual.schema.names, actual.schema.types)) == dict(zip(expected.schema.names, expected.schema.types))
-    assert actual.schema.names == expected.schema.names
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in exact_first]) for rows in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
@@ -47,3 +53,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.equals(wanted):
             row = next(i for i, pair in enumerate(zip(found.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}")
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()

@@ -5,13 +5,20 @@ from pathlib import Path
 
 import pytest
 
+from closebook.plans.warehouse import Warehouse
 from closebook.session import build_session
+from tests.made_up import awkward_inputs, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A small local session. Its time zone has daylight saving, to show that no result depends on the zone."""
-    session = build_session(4, {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -26,3 +33,37 @@ def data_dir() -> Path:
 def sample_folder(data_dir) -> str:
     """Input tables large enough to hold most kinds of dirt."""
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    """Made-up input tables that crowd the edge cases together."""
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_inputs())
+
+
+@pytest.fixture(scope="session", params=["sample_folder", "awkward_folder"])
+def folder(request) -> str:
+    """Each of the two sets of input tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """An empty warehouse."""
+    return Warehouse(spark, tmp_path / "warehouse", buckets=2)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Plan as for large tables: nothing is small enough to broadcast, and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "11",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
