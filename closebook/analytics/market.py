@@ -11,11 +11,14 @@ from closebook.functions.series import in_date_order, so_far, trailing, trailing
 from closebook.operators.metrics import AVERAGE_BARS, VOLATILITY_BARS, price_metrics
 from closebook.operators.ordering import exact_medians, with_position
 from closebook.operators.returns import all_returns, counted_returns
+from closebook.operators.rolling import with_trailing_sums
 from closebook.operators.skew import salted_join
 from closebook.schemas import KEY
 from closebook.sources.scratch import checkpointed
 
 RANKED_METRICS = {"volatility_rank": "volatility_21", "return_rank": "cumulative_return"}
+# A spread this small a share of the sum of squares is rounding noise: the returns are all equal.
+_NO_SPREAD = 1e-14
 
 
 def latest_screen(raw: DataFrame) -> DataFrame:
@@ -101,21 +104,24 @@ def rolling_beta(raw: DataFrame, benchmark: str, shared_days: int = 63) -> DataF
     benchmark_returns = counted_returns(raw.where(F.col("symbol") == benchmark))
     # One symbol has at most one row per date, so the calendar bounds this broadcast.
     market = F.broadcast(benchmark_returns.select("date", F.col("daily_return").alias("market_return")))
-    order = in_date_order()
-    frame = trailing(order, shared_days)
-    covariance = F.covar_samp("daily_return", "market_return").over(frame)
-    own_variance, market_variance = (F.var_samp(name).over(frame) for name in ("daily_return", "market_return"))
+    shared = counted_returns(raw).join(market, "date").withColumn("day_no", F.row_number().over(in_date_order()))
+    x, y = F.col("market_return"), F.col("daily_return")
+
+    def comoment(one: str, other: str) -> Column:
+        return F.col(one + other) - F.col(one) * F.col(other) / shared_days
+
+    def spread(side: str) -> Column:
+        return F.when(comoment(side, side) > _NO_SPREAD * F.col(side + side), comoment(side, side))
+
+    correlation = comoment("x", "y") / F.sqrt(spread("x") * spread("y"))
     return (
-        counted_returns(raw)
-        .join(market, "date")
+        with_trailing_sums(shared, {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}, shared_days)
+        .where(F.col("day_no") >= shared_days)
         .select(
             *KEY,
-            F.try_divide(covariance, market_variance).alias("beta"),
-            F.try_divide(covariance, F.sqrt(own_variance * market_variance)).alias("correlation"),
-            F.row_number().over(order).alias("day_no"),
+            (comoment("x", "y") / spread("x")).alias("beta"),
+            F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
         )
-        .where(F.col("day_no") >= shared_days)
-        .drop("day_no")
     )
 
 

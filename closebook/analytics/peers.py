@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.matrices import all_days, return_matrix
-from closebook.operators.returns import counted_returns, return_series
+from closebook.operators.returns import counted_returns, has_moved, return_series
 from closebook.operators.skew import salted_join
 from closebook.operators.tiles import Tile, as_one_cell, block_size, compare_in_tiles
 from closebook.sources.scratch import checkpointed
@@ -49,8 +49,7 @@ def closest_peers(
     Even a pair that only just reaches `min_similarity` is found with probability `recall`, whatever the data.
     `exhaustive` forces or forbids comparing everything.
     """
-    moving = (F.size("returns") >= MIN_RETURNS) & F.exists("returns", lambda value: value != 0)
-    series = checkpointed(return_series(counted_returns(raw)).where(moving))
+    series = checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= MIN_RETURNS) & has_moved()))
     symbols, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
     plan = plan_filters(symbols, min_similarity, recall)
     if exhaustive is None:

@@ -1,10 +1,14 @@
 """How later knowledge differs from what was stored: corrections, versions, late bars and partial histories."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.analytics.quality import arrived_late
 from closebook.functions.arrays import collect_sorted
 from closebook.functions.series import in_date_order, so_far, whole
+from closebook.functions.times import time_literal
 from closebook.operators.deliveries import accepted_bar_lines, first_delivered_bars
 from closebook.operators.metrics import AVERAGE_BARS, with_metrics
 from closebook.operators.reads import COMPACT_BARS
@@ -163,30 +167,28 @@ def seed_drift(raw: DataFrame, snapshot_bars: int = COMPACT_BARS) -> DataFrame:
 def metrics_as_known(raw: DataFrame) -> DataFrame:
     """Each bar's metrics as they could first be published, without the bars that were stored after it.
 
-    Most bars had their whole past when they were stored, and share the symbol's final *vintage*. Every other
-    ingestion time is a vintage of its own, cut down to the first bar and the look-back that its bars need.
-    A value too large for its column is null.
+    A bar's *vintage* is the next time after its own storing that a bar was added to its past; for most, never. All
+    bars of one vintage see the same series, namely what was stored before that time, so each vintage is computed
+    once, over its first bar and the stretch that its own bars look back on. A value too large for its column is null.
     """
-    order, ingested_at, vintage = in_date_order(), F.col("ingested_at"), F.col("vintage")
-    past_was_complete = F.max(ingested_at).over(so_far(order)) == ingested_at
-    own_vintage = F.when(past_was_complete, F.max(ingested_at).over(whole(order))).otherwise(ingested_at)
-    known = F.filter("history", lambda bar: bar["ingested_at"] <= vintage)
-    owners, index = F.col("known.own_vintage"), F.col("index")
+    ingested_at, vintage, never = F.col("ingested_at"), F.col("vintage"), time_literal(datetime.max)
+    late_arrivals = F.collect_set(F.when(F.col("late"), ingested_at)).over(so_far(in_date_order()))
+    next_arrival = F.array_min(F.filter("late_arrivals", lambda arrival: arrival > ingested_at))
+    first_own_place = F.array_position("known.own_vintage", vintage).cast("int")
+    skipped = F.greatest(first_own_place - max(AVERAGE_BARS.values()) - 1, F.lit(0))
+    last_own_place = F.size("known") + 1 - F.array_position(F.reverse("known.own_vintage"), vintage).cast("int")
+    needed = F.concat(F.slice("known", 1, 1), F.slice("known", skipped + 2, last_own_place - skipped - 1))
     vintages = (
-        raw.withColumn("own_vintage", own_vintage)
+        raw.withColumn("late", arrived_late())
+        .withColumn("late_arrivals", late_arrivals)
+        .withColumn("own_vintage", F.coalesce(next_arrival, never))
         .groupBy("symbol")
         .agg(collect_sorted("date", "close", "ingested_at", "own_vintage").alias("history"))
         .withColumn("vintage", F.explode(F.array_distinct("history.own_vintage")))
-        .select("symbol", vintage, known.alias("known"))
-        .withColumns(
-            {
-                "first_index": F.array_position(owners, vintage) - max(AVERAGE_BARS.values()),
-                "last_index": F.size("known") - F.array_position(F.reverse(owners), vintage),
-            }
-        )
-        .select("symbol", vintage, "first_index", "last_index", F.posexplode_outer("known").alias("index", "bar"))
-        .where((index == 0) | index.between(F.col("first_index"), F.col("last_index")))
-        .select("symbol", vintage, "bar.*", (index + 1).alias("known_bars"))
+        .select("symbol", vintage, F.filter("history", lambda bar: bar["ingested_at"] < vintage).alias("known"))
+        .select("symbol", vintage, skipped.alias("skipped"), needed.alias("needed"))
+        .select("symbol", vintage, "skipped", F.posexplode_outer("needed").alias("index", "bar"))
+        .select("symbol", vintage, "bar.*", (F.col("skipped") + F.col("index") + 1).alias("known_bars"))
     )
     measured = with_metrics(vintages, ["symbol", "vintage"])
     return measured.where(F.col("own_vintage") == vintage).select(*KEY, *METRIC_VALUES, "known_bars")

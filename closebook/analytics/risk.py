@@ -1,17 +1,21 @@
 """Risk measures within each symbol's own history. Each needs a single shuffle, by symbol."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.series import TRADING_DAYS, in_date_order, preceding, volatility
+from closebook.operators.matrices import oldest_first
 from closebook.operators.returns import all_returns, return_series, with_return
 from closebook.schemas import KEY
 
 BASELINE_BARS = 21
+_SYMBOLS_AT_ONCE = 8
 
 
 def unusual_bars(raw: DataFrame, deviations: float = 4, volume_multiple: int = 5) -> DataFrame:
@@ -64,21 +68,15 @@ def value_at_risk(raw: DataFrame, look_back: int = TRADING_DAYS) -> DataFrame:
     """
     tail_size = math.ceil(look_back / 20)
 
-    @F.pandas_udf("var_95 array<double>, shortfall_95 array<double>")
-    def lower_tails(histories: pd.Series) -> pd.DataFrame:
-        tails = [_lower_tail(returns, look_back, tail_size) for returns in histories]
-        return pd.DataFrame(tails, columns=["var_95", "shortfall_95"])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
+                yield _lower_tails(batch.slice(start, _SYMBOLS_AT_ONCE), look_back, tail_size)
 
-    def after_look_back(name: str) -> Column:
-        return F.slice(name, look_back + 1, F.size(name)).alias(name)
-
-    scored = F.arrays_zip(after_look_back("days"), after_look_back("returns"), "tail.var_95", "tail.shortfall_95")
     return (
         return_series(all_returns(raw))
         .where(F.size("returns") > look_back)
-        .withColumn("tail", lower_tails("returns"))
-        .select("symbol", F.inline(scored).alias("day", "daily_return", "var_95", "shortfall_95"))
-        .select("symbol", F.date_from_unix_date("day").alias("date"), "daily_return", "var_95", "shortfall_95")
+        .mapInArrow(score, "symbol string, date date, daily_return double, var_95 double, shortfall_95 double")
         .withColumn("breached", F.col("daily_return") < F.col("var_95"))
     )
 
@@ -95,12 +93,22 @@ def clipped_volatility(raw: DataFrame, deviations: float = 4) -> DataFrame:
     return series.select("symbol", clip("returns").alias("clipped")).select("symbol", "clipped.*")
 
 
-def _lower_tail(returns: np.ndarray, look_back: int, tail_size: int) -> tuple[np.ndarray, np.ndarray]:
-    look_backs = np.lib.stride_tricks.sliding_window_view(returns[:-1], look_back)
-    tails = np.partition(look_backs, tail_size - 1, axis=1)[:, :tail_size]
-    edge = tails[:, -1].copy()
-    # The mean of equal values can land one rounding step above them.
-    return edge, np.minimum(tails.mean(axis=1), edge)
+def _lower_tails(series: pa.RecordBatch, look_back: int, tail_size: int) -> pa.RecordBatch:
+    rows, days, returns = oldest_first(series)
+    starts = np.flatnonzero(rows[:-look_back] == rows[look_back:])
+    look_backs = np.lib.stride_tricks.sliding_window_view(returns, look_back)[starts]
+    look_backs.partition(tail_size - 1)
+    edge = look_backs[:, tail_size - 1]
+    return pa.record_batch(
+        {
+            "symbol": series["symbol"].take(rows[starts]),
+            "date": pa.array(days[starts + look_back]).cast(pa.date32()),
+            "daily_return": returns[starts + look_back],
+            "var_95": edge,
+            # The mean of equal values can land one rounding step above them.
+            "shortfall_95": np.minimum(look_backs[:, :tail_size].mean(axis=1), edge),
+        }
+    )
 
 
 def _clip(returns: np.ndarray, deviations: float) -> tuple[int, int, int, float, float]:

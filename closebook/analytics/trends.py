@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import TICKS_PER_UNIT, from_ticks, to_ticks
-from closebook.functions.series import TRADING_DAYS, in_date_order, preceding, so_far, whole
+from closebook.functions.series import TRADING_DAYS, in_date_order, so_far, whole
 from closebook.operators.metrics import AVERAGE_BARS, with_metrics
-from closebook.operators.smoothing import Smoothing, with_smoothed
+from closebook.operators.rolling import Smoothing, with_preceding_maxima, with_smoothed
 from closebook.schemas import KEY
 
 AVERAGE_PAIRS = (("ma_7", "ma_21"), ("ma_21", "ma_50"))
@@ -91,8 +91,8 @@ def breakouts(raw: DataFrame, look_back: int = TRADING_DAYS) -> DataFrame:
     # A close and its date share one integer, so that a plain maximum finds the extreme and its latest date at once.
     day_bits, first_day = 22, F.lit("0001-01-01").cast("date")
 
-    def extreme(signed_ticks: Column) -> Column:
-        return F.max(F.shiftleft(signed_ticks, day_bits) + F.datediff("date", first_day)).over(preceding(order, look_back))
+    def dated(signed_ticks: Column) -> Column:
+        return F.shiftleft(signed_ticks, day_bits) + F.datediff("date", first_day)
 
     def beaten(side: str, sign: int) -> Column:
         prior = F.shiftright(side, day_bits)
@@ -105,9 +105,10 @@ def breakouts(raw: DataFrame, look_back: int = TRADING_DAYS) -> DataFrame:
         )
         return F.when(sign * ticks > prior, found)
 
+    closes = raw.select(*KEY, "close", to_ticks(F.col("close")).alias("ticks"))
     return (
-        raw.select(*KEY, "close", to_ticks(F.col("close")).alias("ticks"))
-        .withColumns({"high": extreme(ticks), "low": extreme(-ticks), "bar_no": F.row_number().over(order)})
+        with_preceding_maxima(closes, {"high": dated(ticks), "low": dated(-ticks)}, look_back)
+        .withColumn("bar_no", F.row_number().over(order))
         .where(F.col("bar_no") > look_back)
         .select(*KEY, F.coalesce(beaten("high", 1), beaten("low", -1)).alias("breakout"))
         .where(F.col("breakout").isNotNull())

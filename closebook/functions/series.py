@@ -13,6 +13,11 @@ def in_date_order(*series: str) -> WindowSpec:
     return Window.partitionBy(*(series or ("symbol",))).orderBy("date")
 
 
+def newest_first() -> WindowSpec:
+    """Each symbol from its newest bar to its oldest."""
+    return Window.partitionBy("symbol").orderBy(F.desc("date"))
+
+
 def trailing(order: WindowSpec, bars: int) -> WindowSpec:
     """The latest `bars` rows including the current one, or as many as exist."""
     return order.rowsBetween(1 - bars, Window.currentRow)
@@ -28,6 +33,11 @@ def so_far(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def earlier(order: WindowSpec) -> WindowSpec:
+    """Every row that comes before the current one in `order`."""
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def whole(order: WindowSpec) -> WindowSpec:
     """The entire series. Keeping the ordering lets Spark reuse the sort of the other frames."""
     return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

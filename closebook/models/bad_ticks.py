@@ -45,12 +45,12 @@ def bad_tick_scores(raw: DataFrame, model: TailModel | None = None) -> DataFrame
     """
     traits = bar_traits(raw)
     model = model or fit_tails(traits)
-    rarest = F.greatest(*(F.struct(model.rarity(trait).alias("rarity"), F.lit(trait).alias("trait")) for trait in TRAITS))
+    rarities = [F.struct(model.rarity(trait).alias("rarity"), F.lit(trait).alias("trait")) for trait in TRAITS]
     impossible, suspect = F.col("impossible"), F.col("score") > 0.5
     score = F.when(impossible, 1.0).otherwise(1 / (1 + F.pow(10.0, _EVEN_ODDS_DIGITS - F.col("rarest.rarity"))))
     cause = F.when(impossible, "impossible").when(suspect, F.col("rarest.trait"))
     return (
-        traits.withColumn("rarest", rarest)
+        traits.withColumn("rarest", F.greatest(*rarities))
         .withColumn("score", score)
         .select(*KEY, "close", "score", suspect.alias("suspect"), cause.alias("cause"))
     )
@@ -67,7 +67,7 @@ def bar_traits(raw: DataFrame) -> DataFrame:
         "stray": (highest - level["high"]) + (level["low"] - lowest),
         "span": highest - lowest,
     }
-    usual_move = F.percentile_approx(F.when(rise != 0, F.abs(rise)), 0.5).over(whole(order))
+    usual_move = F.percentile_approx(F.when(rise != 0, F.abs(rise)), 0.5, 100).over(whole(order))
     impossible = (F.least(*PRICES) <= 0) | (F.col("volume") < 0) | (F.col("low") > F.col("high"))
     return (
         raw.withColumns(

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -48,7 +49,7 @@ def segment_symbols(raw: DataFrame, clusters: int = 5) -> Segments:
     """K-means over the standardised profiles. Clusters are numbered from the calmest to the most volatile."""
     profiles = checkpointed(risk_profiles(raw))
     points = profiles.withColumn("point", _standardised(profiles))
-    centres = sorted(_centres(points.select("point"), clusters), key=lambda centre: centre[FEATURES.index("volatility")])
+    centres = sorted(_centres(points.select("point"), clusters), key=itemgetter(FEATURES.index("volatility")))
     distances = F.array(*(sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(centre)) for centre in centres))
     distances = distances.cast("array<double>")
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -145,7 +145,7 @@ def forecast_direction(raw: DataFrame, cutoff: date) -> Forecast:
 
 
 def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float | None:
-    """The area under the ROC curve, ties counting half, from a histogram of 10,000 steps. None without both outcomes."""
+    """The area under the ROC curve, ties counting half, from a fine histogram. None without both outcomes."""
     positives, negatives = F.col("positives"), F.col("negatives")
     return (
         scored.groupBy(F.floor(F.col(probability) * _PROBABILITY_STEPS).alias("step"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.series import TRADING_DAYS
 from closebook.operators.matrices import lengths, step_matrix
-from closebook.operators.returns import counted_returns, return_series
+from closebook.operators.returns import counted_returns, has_moved, return_series
 
 MAX_PERSISTENCE = 0.999
 _COLUMNS = "symbol string, return_count int, alpha double, beta double, log_likelihood double, next_volatility double"
@@ -24,16 +24,15 @@ _REFINEMENTS = 10
 
 
 def garch_volatility(raw: DataFrame, min_returns: int = TRADING_DAYS) -> DataFrame:
-    """Per symbol: the maximum-likelihood `alpha` and `beta`, and the annualised volatility forecast for the next day."""
+    """Per symbol: the maximum-likelihood `alpha` and `beta`, and the next day's annualised volatility."""
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
                 yield _fit(batch.slice(start, _SYMBOLS_AT_ONCE))
 
-    fittable = (F.size("returns") >= min_returns) & F.exists("returns", lambda value: value != 0)
-    series = return_series(counted_returns(raw)).where(fittable)
-    return series.select("symbol", "returns").mapInArrow(fit_batches, _COLUMNS)
+    fittable = (F.size("returns") >= min_returns) & has_moved()
+    return return_series(counted_returns(raw)).where(fittable).mapInArrow(fit_batches, _COLUMNS)
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:

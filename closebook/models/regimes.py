@@ -12,12 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.series import TRADING_DAYS
-from closebook.operators.matrices import step_matrix, summed
+from closebook.operators.matrices import oldest_first, step_matrix, summed
 from closebook.operators.returns import is_counted, return_series, with_return
 from closebook.sources.scratch import checkpointed
 
@@ -44,14 +43,15 @@ def volatility_regimes(raw: DataFrame, model: RegimeModel | None = None) -> Data
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, days, returns = oldest_first(batch)
             squares, exists, mean_square = _relative_squares(batch)
             posterior = _forward_backward(model, squares, exists)[0]
             variance = np.einsum("k,tks->ts", model.variances, posterior) * mean_square
             yield pa.record_batch(
                 {
-                    "symbol": batch["symbol"].take(pc.list_parent_indices(batch["days"])),
-                    "date": batch["days"].flatten().cast(pa.date32()),
-                    "daily_return": batch["returns"].flatten(),
+                    "symbol": batch["symbol"].take(rows),
+                    "date": pa.array(days).cast(pa.date32()),
+                    "daily_return": pa.array(returns, mask=np.isnan(returns)),
                     "turbulent_probability": posterior[:, 1].T[exists.T].clip(0, 1),
                     "expected_volatility": np.sqrt(TRADING_DAYS * variance).T[exists.T],
                 }

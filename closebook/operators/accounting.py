@@ -33,13 +33,14 @@ def account(symbols: DataFrame, ingested: Ingested | None = None, refreshed: Ref
     A symbol is `not_fetched` without payloads, `failed` if all were rejected, `no_history` without bars to compute
     from, `overflow` if its metrics do not fit their columns, and otherwise `loaded`.
     """
-    one = F.lit(1)
+    one, zero = F.lit(1), F.lit(0)
     tallies, problems = [_tally(symbols)], {}
     if ingested is not None:
         rejected = F.col("reason").isNotNull()
+        fetched = F.when(~rejected, F.array_size("bars"))
         requested = ingested.parsed.withColumn("symbol", canonical_symbol())
         tallies += [
-            _tally(requested, payloads=one, rejected=rejected, fetched_bars=F.when(~rejected, F.array_size("bars"))),
+            _tally(requested, payloads=one, rejected=rejected.cast("int"), fetched_bars=fetched),
             _tally(ingested.inserted, inserted_bars=one),
         ]
         problems |= {"not_fetched": F.col("payloads") == 0, "failed": F.col("rejected") == F.col("payloads")}
@@ -48,13 +49,10 @@ def account(symbols: DataFrame, ingested: Ingested | None = None, refreshed: Ref
         problems |= {"no_history": F.col("history_bars") == 0, "overflow": F.col("metric_rows") == 0}
 
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in problems.items()), F.lit("loaded"))
-    return (
-        reduce(DataFrame.union, tallies)
-        .groupBy("symbol")
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
-        .select("symbol", *COUNTS, outcome.alias("outcome"))
-    )
+    rows = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tallies)
+    totals = [(F.coalesce(F.sum(name), zero) if name in rows.columns else zero).alias(name) for name in _TALLIES]
+    return rows.groupBy("symbol").agg(*totals).select("symbol", *COUNTS, outcome.alias("outcome"))
 
 
 def _tally(rows: DataFrame, **counts: Column) -> DataFrame:
-    return rows.select("symbol", *(counts.get(name, F.lit(0)).cast("bigint").alias(name) for name in _TALLIES))
+    return rows.select("symbol", *(count.alias(name) for name, count in counts.items()))

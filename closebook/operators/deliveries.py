@@ -13,14 +13,39 @@ from closebook.functions.symbols import canonical_symbol, is_storable_symbol
 from closebook.operators.skew import first_per_key, last_per_key, salted_join
 from closebook.schemas import ARRIVAL_ORDER, BAR_VALUES, KEY, METRIC_TYPES, METRIC_VALUES, PRICE, PRICES
 
+BAR_FAULTS = ("missing_field", "bad_symbol", "bad_price")
 _AFTER_ALL_LINES = 2**31
 _PRICE_TYPES = dict.fromkeys(PRICES, PRICE)
 _METRIC_VALUE_TYPES = {"close": PRICE, **METRIC_TYPES}
 
 
 def bar_batch_verdicts(lines: DataFrame) -> DataFrame:
-    """One row per batch of bars: its lines, its faulty lines, and the first fault. Copies of a line count once."""
-    return _verdicts(lines.select("batch_id", "line_no", _bar_fault().alias("fault")).distinct())
+    """One row per batch of bars: its lines, its faulty lines, and the first fault.
+
+    Each line sets one bit of a word. That counts its copies once, and shuffles a word where `distinct` would
+    shuffle 64 lines.
+    """
+    line, faulty, fault_names = F.col("line_no"), F.col("fault").isNotNull(), F.lit(list(BAR_FAULTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(line, F.lit(64)))
+    bad_lines = F.coalesce(F.sum(F.bit_count("faulty_bits")), F.lit(0))
+    return (
+        lines.withColumn("fault", F.array_position(fault_names, _bar_fault()).cast("int"))
+        .groupBy("batch_id", F.shiftright(line, 6))
+        .agg(
+            F.bit_or(bit).alias("bits"),
+            F.bit_or(F.when(faulty, bit)).alias("faulty_bits"),
+            F.min(F.when(faulty, line)).alias("bad_line"),
+            F.min_by("fault", F.when(faulty, line)).alias("fault"),
+        )
+        .groupBy("batch_id")
+        .agg(
+            F.sum(F.bit_count("bits")).alias("line_count"),
+            bad_lines.alias("bad_lines"),
+            (bad_lines == 0).alias("accepted"),
+            F.min("bad_line").alias("first_bad_line"),
+            F.get(fault_names, F.min_by("fault", "bad_line") - 1).alias("reason"),
+        )
+    )
 
 
 def refused_bar_batches(lines: DataFrame) -> DataFrame:
@@ -87,17 +112,6 @@ def _first_faults(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("fault").isNotNull()).groupBy("batch_id").agg(F.min_by("fault", "line_no").alias("reason"))
 
 
-def _verdicts(lines: DataFrame) -> DataFrame:
-    faulty_line = F.when(F.col("fault").isNotNull(), F.col("line_no"))
-    return lines.groupBy("batch_id").agg(
-        F.count("*").alias("line_count"),
-        F.count("fault").alias("bad_lines"),
-        (F.count("fault") == 0).alias("accepted"),
-        F.min(faulty_line).alias("first_bad_line"),
-        F.min_by("fault", faulty_line).alias("reason"),
-    )
-
-
 def _accepted(lines: DataFrame, refused: DataFrame) -> DataFrame:
     kept = salted_join(lines, refused.select("batch_id"), ["batch_id"], "left_anti", spread_by=["line_no"])
     return kept.withColumn("symbol", canonical_symbol())

@@ -35,15 +35,22 @@ def return_matrix(series: Series, days: np.ndarray | None = None) -> tuple[np.nd
     return returns, present
 
 
+def oldest_first(series: Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All returns in one run, by symbol and then by date: the symbol's row, the day and the return of each."""
+    rows, days = np.repeat(np.arange(len(series)), lengths(series)), _flat(series, "days")
+    order = np.lexsort((days, rows))
+    return rows, days[order], _flat(series, "returns")[order]
+
+
 def step_matrix(series: Series) -> tuple[np.ndarray, np.ndarray]:
     """A steps-by-symbols matrix of each symbol's first, second, ... return, and the mask of steps that exist.
 
-    A null return, and every step past the end of a series, is NaN.
+    A missing return, and every step past the end of a series, is NaN.
     """
     sizes = lengths(series)
     exists = np.arange(sizes.max(initial=0))[:, None] < sizes
     returns = np.full(exists.shape, np.nan)
-    returns.T[exists.T] = _flat(series, "returns")
+    returns.T[exists.T] = oldest_first(series)[2]
     return returns, exists
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType, Varian
 
 from closebook.functions.logic import any_null, using
 from closebook.functions.symbols import canonical_symbol, is_storable_symbol
-from closebook.schemas import BAR_VALUES, PRICE, PRICES, struct_of
+from closebook.schemas import PRICE, PRICES, struct_of
 
 # Member names of the quote service's daily response: the series, a bar's fields, and the notices that replace
 # a series, in order of precedence.
@@ -23,13 +23,13 @@ FAILED_STATUSES = ("malformed", *NOTICE_MEMBERS)
 BAR_FAULTS = ("bad_date", "missing_field", "bad_price", "bad_volume")
 
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})?\s*\z"
+# Rounding a number such as 1e-999999999 would take a cast longer than any job may run.
+_ABSURD_EXPONENT = r"(?U)[eE]-\d{5}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _END_MARK = "end of closebook document"
 _BAR_TEXT = struct_of(**dict.fromkeys(BAR_MEMBERS.values(), StringType()))
-_RESPONSE = struct_of(
-    **dict.fromkeys(NOTICE_MEMBERS.values(), VariantType()), **{SERIES_MEMBER: MapType(StringType(), _BAR_TEXT)}
-)
+_NOTICES = struct_of(**dict.fromkeys(NOTICE_MEMBERS.values(), VariantType()))
+_RESPONSE = struct_of(_NOTICES, **{SERIES_MEMBER: MapType(StringType(), _BAR_TEXT)})
 
 
 def with_status(payloads: DataFrame) -> DataFrame:
@@ -37,22 +37,26 @@ def with_status(payloads: DataFrame) -> DataFrame:
 
     The status is `malformed`, `error`, `rate_limit`, `api_limit`, `empty` or `ok`.
     """
-    return _with_series(payloads).drop("series")
+    status, notice = F.col("status"), F.col("notice")
+    notices = F.from_json("body", _NOTICES)
+    deciding = F.coalesce(*(F.when(status == name, notices[member]) for name, member in NOTICE_MEMBERS.items()))
+    message = F.when(F.schema_of_variant(notice) == "STRING", notice.cast("string"))
+    classified = _with_series(payloads).withColumn("notice", deciding)
+    return classified.select(*payloads.columns, _computed_once(status=status, message=message))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add `reason`, null for an accepted payload; `bad_bars`, the number of faulty dates; and its typed `bars`."""
-    faults = F.array_compact(F.col("bars.fault"))
-    refusal = F.when(F.col("status").isin(*FAILED_STATUSES), F.col("status")).when(
-        ~is_storable_symbol(canonical_symbol()), "bad_symbol"
-    )
-    bar_fault = F.get(F.lit(list(BAR_FAULTS)), F.array_min("bars.fault"))
-    typed = _with_fence(_with_series(payloads), "bars", F.transform(_last_entries(F.col("series")), _typed_bar))
-    return typed.select(
-        *payloads.columns,
-        F.coalesce(refusal, bar_fault).alias("reason"),
-        F.when(refusal.isNull() & bar_fault.isNotNull(), F.array_size(faults)).alias("bad_bars"),
-        "bars",
+    status, faults = F.col("status"), F.col("faults")
+    refusal = F.when(status.isin(*FAILED_STATUSES), status).when(~is_storable_symbol(canonical_symbol()), "bad_symbol")
+    first_fault = F.get(F.lit(list(BAR_FAULTS)), F.array_min(faults))
+    bad_bars = F.when(refusal.isNull() & first_fault.isNotNull(), F.size(F.array_compact(faults)))
+    verdict = _computed_once(reason=F.coalesce(refusal, first_fault), bad_bars=bad_bars, bars=F.col("bars"))
+    return (
+        _with_series(payloads)
+        .withColumn("bars", F.transform(_last_entries(F.col("series")), _typed_bar))
+        .withColumn("faults", F.transform("bars", _first_fault))
+        .select(*payloads.columns, verdict)
     )
 
 
@@ -62,7 +66,7 @@ def accepted_bars(parsed: DataFrame) -> DataFrame:
         parsed.where(F.col("reason").isNull())
         .select("payload_id", "fetched_at", canonical_symbol().alias("symbol"), "bars")
         .select("payload_id", "fetched_at", "symbol", F.inline("bars"))
-        .drop("fault")
+        .drop("incomplete")
     )
 
 
@@ -71,42 +75,37 @@ def rejected_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("bars")
 
 
+def _computed_once(**columns: Column) -> Column:
+    """The columns as a one-row generator, which stops the optimizer from copying the parsing into later filters."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def _with_series(payloads: DataFrame) -> DataFrame:
-    """Add `status`, `message` and `series`, the map from date text to a bar's five texts.
+    """Add `status` and `series`, the map from date text to a bar's five texts.
 
     One pass over the body settles a well-formed series. Only the remaining bodies, which are mostly short notices,
     are looked at again to tell invalid JSON from valid JSON of another shape.
     """
-    body, response = F.col("body"), F.col("response")
+    body, response, series = F.col("body"), F.col("response"), F.col("series")
     regular = response[SERIES_MEMBER].isNotNull()
-    decoded = _with_fence(payloads, "response", _strict_object(body, _RESPONSE))
     other_members = F.when(~regular & _strict_object(body, StructType()).isNotNull(), F.json_object_keys(body))
-    listed = _with_fence(decoded, "members", other_members)
 
     def has(member: str) -> Column:
         return response[member].isNotNull() | F.array_contains("members", member)
 
-    series = F.when(regular, response[SERIES_MEMBER]).when(has(SERIES_MEMBER), _irregular_series(body))
-    status = F.when(~regular & F.col("members").isNull(), "malformed")
-    message = F.when(~regular & F.col("members").isNull(), None)
+    status = F.when(~regular & F.isnull("members"), "malformed")
     for name, member in NOTICE_MEMBERS.items():
         status = status.when(has(member), name)
-        message = message.when(has(member), _string_member(body, member))
-    status = (
-        status.when(F.size("series") > 0, "ok")
-        .when(F.col("series").isNull() & has(SERIES_MEMBER), "malformed")
-        .otherwise("empty")
-    )
-    return _with_fence(listed, "series", series).select(
-        *payloads.columns, status.alias("status"), message.alias("message"), "series"
+    has_series = has(SERIES_MEMBER)
+    status = status.when(F.size(series) > 0, "ok").when(series.isNull() & has_series, "malformed").otherwise("empty")
+    return (
+        payloads.withColumn("response", _strict_object(body, _RESPONSE))
+        .withColumn("members", other_members)
+        .withColumn("series", F.when(regular, response[SERIES_MEMBER]).when(has_series, _irregular_series(body)))
+        .withColumn("status", status)
     )
 
 
-def _with_fence(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a one-row generator, so the optimizer cannot copy its expression into later filters."""
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
-
-
 def _strict_object(text: Column, members: StructType) -> Column:
     """`text` decoded, or null unless it is exactly one valid JSON object that fits `members`.
 
@@ -133,11 +132,6 @@ def _irregular_series(body: Column) -> Column:
     return F.transform_values(texts, lambda _, text: F.from_json(text, _BAR_TEXT))
 
 
-def _string_member(body: Column, member: str) -> Column:
-    value = F.from_json(body, struct_of(**{member: VariantType()}))[member]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def _last_entries(series: Column) -> Column:
     """The entries of a decoded map, keeping only the last of a repeated key."""
     entries, keys = F.map_entries(series), F.map_keys(series)
@@ -146,21 +140,26 @@ def _last_entries(series: Column) -> Column:
 
 
 def _typed_bar(entry: Column) -> Column:
-    """One series entry as a typed bar, with the index in `BAR_FAULTS` of its first fault."""
-    text = {name: entry["value"][member] for name, member in BAR_MEMBERS.items()}
-    bar = F.struct(
-        F.when(entry["key"].rlike(_ISO_DATE), entry["key"].try_cast("date")).alias("date"),
-        *(F.when(text[name].rlike(_DECIMAL_NUMBER), text[name].try_cast(PRICE)).alias(name) for name in PRICES),
+    """One series entry as a typed bar, with null for any value that is missing or invalid."""
+    day, text = entry["key"], {name: entry["value"][member] for name, member in BAR_MEMBERS.items()}
+
+    def price(text: Column) -> Column:
+        return F.when(~(text.contains("-") & text.rlike(_ABSURD_EXPONENT)), text.try_cast(PRICE))
+
+    return F.struct(
+        F.when(day.rlike(_ISO_DATE), day.try_cast("date")).alias("date"),
+        *(price(text[name]).alias(name) for name in PRICES),
         text["volume"].try_cast("bigint").alias("volume"),
+        any_null(text.values()).alias("incomplete"),
     )
 
-    def with_fault(typed: Column) -> Column:
-        failed = {
-            "bad_date": typed["date"].isNull(),
-            "missing_field": any_null(text[name] for name in BAR_VALUES),
-            "bad_price": any_null(typed[name] for name in PRICES),
-            "bad_volume": typed["volume"].isNull(),
-        }
-        return typed.withField("fault", F.coalesce(*(F.when(failed[name], i) for i, name in enumerate(BAR_FAULTS))))
 
-    return using(bar, with_fault)
+def _first_fault(bar: Column) -> Column:
+    """The index in `BAR_FAULTS` of a typed bar's first fault, or null."""
+    failed = {
+        "bad_date": bar["date"].isNull(),
+        "missing_field": bar["incomplete"],
+        "bad_price": any_null(bar[name] for name in PRICES),
+        "bad_volume": bar["volume"].isNull(),
+    }
+    return F.coalesce(*(F.when(failed[name], index) for index, name in enumerate(BAR_FAULTS)))

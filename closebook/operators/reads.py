@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.series import in_date_order
+from closebook.functions.series import in_date_order, newest_first
 from closebook.functions.symbols import canonical_symbol
 from closebook.schemas import BAR_VALUES, KEY, METRIC_VALUES
 
@@ -81,7 +81,7 @@ def compact_snapshots(raw: DataFrame, bars: int = COMPACT_BARS) -> DataFrame:
 
 def recency() -> Column:
     """1 for a symbol's newest row, 2 for the one before, and so on."""
-    return F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+    return F.row_number().over(newest_first())
 
 
 def _page(records: DataFrame, page: Page, require_rows: bool) -> DataFrame:

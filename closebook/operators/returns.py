@@ -5,7 +5,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.arrays import collect_sorted
 from closebook.functions.numbers import to_ticks
 from closebook.functions.series import in_date_order, relative_change
 
@@ -39,6 +38,16 @@ def is_counted() -> Column:
 
 
 def return_series(returns: DataFrame) -> DataFrame:
-    """One row per symbol, with parallel arrays of `days` since 1970 and `returns`, oldest first."""
-    packed = returns.groupBy("symbol").agg(collect_sorted(F.unix_date("date").alias("day"), "daily_return").alias("all"))
-    return packed.select("symbol", F.col("all.day").alias("days"), F.col("all.daily_return").alias("returns"))
+    """One row per symbol, with parallel arrays of `days` since 1970 and `returns`, where a null has become NaN.
+
+    The arrays are in no particular order. Most uses need none, and sorting is much cheaper in Arrow than here.
+    """
+    return returns.groupBy("symbol").agg(
+        F.collect_list(F.unix_date("date")).alias("days"),
+        F.collect_list(F.coalesce("daily_return", F.lit(float("nan")))).alias("returns"),
+    )
+
+
+def has_moved() -> Column:
+    """Whether any of a series' returns is not zero."""
+    return (F.array_min("returns") != 0) | (F.array_max("returns") != 0)

@@ -24,7 +24,8 @@ ASOF JOIN daily_prices bar ON bar.symbol = due.symbol AND bar.date <= due.date""
 
 MA_CROSSOVERS = f"WITH metrics AS ({_NUMBERED_METRICS})" + " UNION ALL ".join(
     f"""
-    SELECT symbol, '{fast}_{slow}' AS pair, date, CASE WHEN ma_{fast} > ma_{slow} THEN 'up' ELSE 'down' END AS direction,
+    SELECT symbol, '{fast}_{slow}' AS pair, date,
+           CASE WHEN ma_{fast} > ma_{slow} THEN 'up' ELSE 'down' END AS direction,
            close, ma_{fast} AS fast_ma, ma_{slow} AS slow_ma
     FROM metrics WHERE number >= {slow} AND ma_{fast} <> ma_{slow}
     QUALIFY direction <> lag(direction) OVER ({BY_DATE})"""

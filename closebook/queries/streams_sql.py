@@ -19,7 +19,8 @@ SELECT symbol, date, {BAR}, batch_id, received_at FROM ({_USABLE_LINES})
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at, batch_id, line_no) = 1"""
 
 STREAM_LATEST_QUOTE = f"""
-SELECT symbol, date, close, received_at, lag(close) OVER ({BY_DATE}) AS previous_close, avg(close) OVER {last(7)} AS ma_7
+SELECT symbol, date, close, received_at, lag(close) OVER ({BY_DATE}) AS previous_close,
+       avg(close) OVER {last(7)} AS ma_7
 FROM (SELECT * FROM ({_USABLE_LINES})
       QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at DESC, batch_id DESC, line_no DESC) = 1)
 QUALIFY date = max(date) OVER (PARTITION BY symbol)"""
@@ -53,7 +54,8 @@ WHERE failure.failed AND failure.symbol IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY failure.payload_id ORDER BY mended_at, mended_by) = 1"""
 
 STREAM_READ_DEMAND = """
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY requests DESC, symbol))::INTEGER AS position,
+SELECT window_start,
+       (row_number() OVER (PARTITION BY window_start ORDER BY requests DESC, symbol))::INTEGER AS position,
        symbol, requests
 FROM (
     SELECT (requested_at::DATE - back::INTEGER)::TIMESTAMP AS window_start, upper(symbol) AS symbol,

@@ -24,5 +24,10 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start or reuse a session: on `local_cores` threads if given, else on the master that spark-submit names."""
     builder = SparkSession.builder.appName("closebook").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = (
+            builder.master(f"local[{local_cores}]")
+            .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+            .config("spark.sql.files.openCostInBytes", "256k")
+        )
     return builder.config(map=dict(settings or {})).getOrCreate()

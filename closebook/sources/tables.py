@@ -3,7 +3,8 @@
 Plain Parquet cannot update a row, and overwriting files in place loses data when a job stops halfway. So every
 write goes to a new numbered folder and counts only once Spark has marked it with `_SUCCESS`:
 
-    raw/0000000001-base-64/bucket=0/...     the whole table, in 64 buckets
+    raw/0000000000-create-64/               an empty table with 64 buckets
+    raw/0000000001-base-64/bucket=0/...     the whole table
     raw/0000000002-append-64/bucket=5/...   more rows
     raw/0000000003-rewrite-64/bucket=5/...  the new content of the buckets it holds
 
@@ -14,24 +15,26 @@ one symbol opens one. A table takes one writer at a time and any number of reade
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StructType
 
 from closebook.schemas import struct_of
 from closebook.sources.files import Folder
 
 _BUCKET_BYTES = 256 << 20
-_SMALLEST_BUCKET_BYTES = 256 << 10
+_SMALLEST_BUCKET_BYTES = 64 << 10
+_MOST_BUCKETS = 50_000
 # Nearly any batch touches every bucket of a table this small, so finding out which ones is not worth a job.
 _FEW_BUCKETS = 16
+_DELTA_ENCODED = (DateType, DecimalType, LongType)
 _SCHEMA_FILE = "_schema.txt"
 _UPSERTED = "_upserted"
-_WRITE_FOLDER = re.compile(r"\d{10}-(base|append|rewrite)-(\d+)(?:-([\w-]+))?")
+_WRITE_FOLDER = re.compile(r"\d{10}-(create|base|append|rewrite)-(\d+)(?:-([\w-]+))?")
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,13 @@ class _Write(NamedTuple):
 
 def fewest_buckets(size_bytes: int) -> int:
     """The smallest bucket count that keeps each bucket task-sized."""
-    return max(1, math.ceil(size_bytes / _BUCKET_BYTES))
+    return min(max(1, math.ceil(size_bytes / _BUCKET_BYTES)), _MOST_BUCKETS)
 
 
 def buckets_for(spark: SparkSession, size_bytes: int) -> int:
     """A bucket count that also occupies every core, short of cutting a small table into crumbs."""
     busy_cores = min(spark.sparkContext.defaultParallelism, size_bytes // _SMALLEST_BUCKET_BYTES)
-    return max(busy_cores, fewest_buckets(size_bytes))
+    return max(2, busy_cores, fewest_buckets(size_bytes))
 
 
 class Table:
@@ -73,8 +76,8 @@ class Table:
         self.folder = Folder(spark, location)
         self._declare_columns()
         if not self._writes():
-            empty_base = self._next_folder("base", buckets or spark.sparkContext.defaultParallelism)
-            self.folder.write_text(f"{empty_base}/_SUCCESS", "")
+            creation = self._next_folder("create", buckets or spark.sparkContext.defaultParallelism)
+            self.folder.write_text(f"{creation}/_SUCCESS", "")
 
     @property
     def buckets(self) -> int:
@@ -117,9 +120,10 @@ class Table:
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Insert `rows` or let them replace stored rows whole, and return them as written. Keys must be unique.
 
-        `scope` may give the `bucket_by` values of `rows` when it is cheaper to compute than they are.
+        When `rows` are costly to compute, `scope` can stand in for them to find their buckets. It must then hold every
+        `bucket_by` value that they do.
         """
-        fresh = self.clustered(self._conformed(rows)).withColumn(_UPSERTED, F.lit(True))
+        fresh = self.clustered(rows.to(self.spec.schema)).withColumn(_UPSERTED, F.lit(True))
         stored = self.clustered(self.read_around(rows if scope is None else scope))
         precedence = Window.partitionBy(*self.spec.key).orderBy(F.desc(_UPSERTED))
         merged = (
@@ -127,9 +131,8 @@ class Table:
             .withColumn("precedence", F.row_number().over(precedence))
             .where(F.col("precedence") == 1)
         )
-        folder = self._write(merged, "rewrite", extra=[_UPSERTED])
-        written = self._scan([folder], struct_of(self.spec.schema, **{_UPSERTED: BooleanType()}))
-        return written.where(_UPSERTED).drop(_UPSERTED)
+        flagged = struct_of(self.spec.schema, **{_UPSERTED: BooleanType()})
+        return self._scan([self._write(merged, "rewrite", schema=flagged)], flagged).where(_UPSERTED).drop(_UPSERTED)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Fold `rows` into the table: `combine` reduces them, together with the stored rows, to the rows to keep.
@@ -137,7 +140,8 @@ class Table:
         It must keep a row for every `bucket_by` value. Give a `label` if folding the same rows in twice would
         count them twice: a write that repeats the label of a finished one does nothing.
         """
-        self._write(combine(self.read_around(rows).unionByName(self._conformed(rows))), "rewrite", label=label)
+        both = self.read_around(rows).unionByName(rows.to(self.spec.schema))
+        self._write(combine(both), "rewrite", label=label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -154,7 +158,8 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders of finished writes that new reads no longer use."""
         current = set(self._current_paths())
-        written = [path for write in self._writes() for path in self.folder.glob(f"{write.folder}/bucket=*")]
+        others = [write for write in self._writes() if write.folder not in current]
+        written = [path for write in others for path in self._held(write).values()]
         return [self.folder.path(path) for path in written if path not in current]
 
     def _declare_columns(self) -> None:
@@ -175,27 +180,34 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, hyphens and underscores: {label!r}")
         return folder
 
-    def _current_paths(self) -> list[str]:
-        paths: list[str] = []
-        rewritten: set[int] = set()
-        for write in reversed(self._writes()):
-            held = [path for path in self.folder.glob(f"{write.folder}/bucket=*") if _bucket_in(path) not in rewritten]
-            paths += held
+    def _held(self, write: _Write) -> dict[int, str]:
+        return {int(path.rpartition("=")[2]): path for path in self.folder.glob(f"{write.folder}/bucket=*")}
+
+    def _current_paths(self, buckets: Iterable[int] | None = None) -> list[str]:
+        """The folders with the current rows of `buckets`, by default of all. Newer writes settle a bucket first."""
+        writes, paths = self._writes(), []
+        unsettled = set(range(writes[-1].buckets) if buckets is None else buckets)
+        for write in reversed(writes):
+            if write.kind == "create" or not unsettled:
+                break
+            if len(unsettled) == write.buckets:
+                paths.append(write.folder)
+            else:
+                paths += [path for bucket, path in self._held(write).items() if bucket in unsettled]
             if write.kind == "rewrite":
-                rewritten.update(map(_bucket_in, held))
-            if write.kind == "base" or len(rewritten) == write.buckets:
+                unsettled -= self._held(write).keys()
+            elif write.kind == "base":
                 break
         return paths
 
     def _read_near(self, rows: DataFrame, ranges: Sequence[str]) -> DataFrame:
         """Read only the buckets of `rows`, and only as far as `rows` reach in each of the `ranges` columns."""
-        paths, buckets = self._current_paths(), self.buckets
-        if not paths or buckets <= _FEW_BUCKETS:
-            return self._scan(paths)
+        buckets = self.buckets
+        if buckets <= _FEW_BUCKETS or not self._current_paths():
+            return self.read()
         spans = [F.array(F.min(name), F.max(name)) for name in ranges]
         touched, *bounds = rows.agg(F.collect_set(self._bucket(buckets)), *spans).first()
-        touched = set(touched)
-        stored = self._scan([path for path in paths if _bucket_in(path) in touched])
+        stored = self._scan(self._current_paths(touched))
         for name, (low, high) in zip(ranges, bounds):
             stored = stored.where(F.col(name).between(low, high))
         return stored
@@ -208,13 +220,17 @@ class Table:
 
     def _bucket(self, buckets: int) -> Column:
         """The same hash as `repartition` uses, which is why each task of a write fills exactly one bucket."""
-        return F.pmod(F.hash(*map(self._typed, self.spec.bucket_by)), F.lit(buckets))
-
-    def _typed(self, name: str) -> Column:
-        return F.col(name).cast(self.spec.schema[name].dataType)
-
-    def _conformed(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
-        return rows.select(*map(self._typed, self.spec.schema.names), *extra)
+        values = (F.col(name).cast(self.spec.schema[name].dataType) for name in self.spec.bucket_by)
+        return F.pmod(F.hash(*values), F.lit(buckets))
+
+    def _file_options(self) -> dict[str, str]:
+        """Sorted rows differ little from their neighbours, so delta encoding halves the size that dictionaries give."""
+        numbers = [field.name for field in self.spec.schema if isinstance(field.dataType, _DELTA_ENCODED)]
+        return {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            "parquet.writer.version": "v2",
+            **{f"parquet.enable.dictionary#{name}": "false" for name in numbers},
+        }
 
     def _write(
         self,
@@ -224,7 +240,7 @@ class Table:
         label: str | None = None,
         buckets: int | None = None,
         split_by: Column | None = None,
-        extra: Sequence[str] = (),
+        schema: StructType | None = None,
     ) -> str:
         writes = self._writes()
         for write in writes:
@@ -232,7 +248,7 @@ class Table:
                 return write.folder
         buckets = buckets or writes[-1].buckets
         folder = self._next_folder(kind, buckets, label)
-        rows, layout = self._conformed(rows, *extra), {"bucket": self._bucket(buckets)}
+        rows, layout = rows.to(schema or self.spec.schema), {"bucket": self._bucket(buckets)}
         if split_by is None:
             rows = rows.repartition(buckets, *self.spec.bucket_by)
         else:
@@ -241,12 +257,8 @@ class Table:
         (
             rows.withColumns(layout)
             .sortWithinPartitions(*layout, *self.spec.key)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .write.options(**self._file_options())
             .partitionBy(*layout)
             .parquet(self.folder.path(folder))
         )
         return folder
-
-
-def _bucket_in(path: str) -> int:
-    return int(path.rpartition("=")[2])

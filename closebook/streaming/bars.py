@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.types import ArrayType, DateType, DecimalType, DoubleType, TimestampNTZType
 
 from closebook import schemas
 from closebook.functions.arrays import collect_sorted
@@ -40,34 +40,40 @@ class FirstBars(StreamJob):
 class LatestQuotes(StreamJob):
     """Each symbol's newest close and 7-bar average, while snapshots and corrections arrive in any order.
 
-    The table holds the current line of each symbol's seven latest dates. An older date can never matter again.
+    Beside its quote, a symbol's row keeps the current line of its seven latest dates. No older date can matter again.
     """
 
     AVERAGE_BARS = 7
-    CLOSES = TableSpec(struct_of(schemas.KEY_FIELDS, schemas.DELIVERY_FIELDS, close=DoubleType()), KEY, ("symbol",))
+    LINE = struct_of(struct_of(date=DateType(), close=DoubleType()), schemas.DELIVERY_FIELDS)
+    QUOTE = struct_of(
+        schemas.KEY_FIELDS,
+        close=DoubleType(),
+        received_at=TimestampNTZType(),
+        previous_close=DoubleType(),
+        ma_7=DoubleType(),
+    )
+    QUOTES = TableSpec(struct_of(QUOTE, lines=ArrayType(LINE)), ("symbol",), ("symbol",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_lines(stream).select(self.CLOSES.schema.names)
+        return usable_lines(stream).select("symbol", *self.LINE.names)
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        quotes = self.table("quotes", self.CLOSES)
-
-        def latest_dates(lines: DataFrame) -> DataFrame:
-            current = quotes.clustered(last_per_key(lines, KEY, ARRIVAL_ORDER))
-            return current.withColumn("recency", recency()).where(F.col("recency") <= self.AVERAGE_BARS)
-
-        quotes.merge(rows, latest_dates, label)
-
-    def result(self) -> DataFrame:
-        newest, previous = (F.try_element_at("closes", F.lit(-place)) for place in (1, 2))
-        return (
-            self.table("quotes", self.CLOSES)
-            .read()
+        quotes = self.table("quotes", self.QUOTES)
+        kept_lines = quotes.read_around(rows).select("symbol", F.inline("lines"))
+        newest, previous = (F.try_element_at("lines", F.lit(-place)) for place in (1, 2))
+        updated = (
+            quotes.clustered(last_per_key(kept_lines.unionByName(rows), KEY, ARRIVAL_ORDER))
+            .withColumn("recency", recency())
+            .where(F.col("recency") <= self.AVERAGE_BARS)
             .groupBy("symbol")
-            .agg(collect_sorted("date", "close", "received_at").alias("closes"), F.avg("close").alias("ma_7"))
-            .select("symbol", newest.alias("newest"), previous["close"].alias("previous_close"), "ma_7")
-            .select("symbol", "newest.*", "previous_close", "ma_7")
+            .agg(collect_sorted(*self.LINE.names).alias("lines"), F.avg("close").alias("ma_7"))
+            .withColumns({name: newest[name] for name in ("date", "close", "received_at")})
+            .withColumn("previous_close", previous["close"])
         )
+        quotes.upsert(updated, scope=rows)
+
+    def result(self) -> DataFrame:
+        return self.table("quotes", self.QUOTES).read().select(self.QUOTE.names)
 
 
 class CorrectionAlerts(StreamJob):

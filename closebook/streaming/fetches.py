@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from closebook.functions.series import so_far
+from closebook.functions.series import earlier, so_far
 from closebook.functions.symbols import canonical_symbol
 from closebook.functions.times import time_literal, time_slot
 from closebook.operators.payloads import FAILED_STATUSES, QUOTA_STATUSES, with_status
@@ -97,7 +97,7 @@ class FailureBursts(StreamJob):
             F.sum("quota_failures").alias("quota_failures"),
         ]
         by_start = Window.partitionBy("symbol").orderBy("first_failed_at")
-        reach = F.max("last_failed_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + self.MAX_GAP
+        reach = F.max("last_failed_at").over(earlier(by_start)) + self.MAX_GAP
         return (
             bursts.groupBy("symbol", time_slot(F.col("first_failed_at"), self.MAX_GAP))
             .agg(*totals)
@@ -153,12 +153,12 @@ class RetryOutcomes(StreamJob):
         """
         fetched_at, slot = F.col("fetched_at"), time_slot(F.col("fetched_at"), self.DEADLINE)
         success = F.when(F.col("status") == "ok", F.struct(fetched_at.alias("mended_at"), "payload_id"))
-        later = Window.partitionBy("symbol", "slot").orderBy(fetched_at.desc())
+        later = earlier(Window.partitionBy("symbol", "slot").orderBy(fetched_at.desc()))
         mends = (
             attempts.groupBy("symbol", "fetched_at")
             .agg(F.min(success).alias("success"))
             .withColumn("slot", F.explode(F.array(slot, slot - 1)))
-            .withColumn("mend", F.min("success").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("mend", F.min("success").over(later))
             .where((F.col("slot") == slot) & (F.col("mend.mended_at") <= fetched_at + self.DEADLINE))
             .select("symbol", "fetched_at", F.col("mend.payload_id").alias("mended_by"), "mend.mended_at")
         )

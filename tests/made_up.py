@@ -102,7 +102,7 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[tuple]]:
         "market_days": market_days,
         "daily_prices": stored,
         "stored_metrics": list(_stored_metrics(rng, stored)),
-        "tracked_symbols": [(rng.choice([0, rng.randrange(25), rng.randrange(25)]), rng.choice(typed)) for _ in range(110)],
+        "tracked_symbols": [(max(0, rng.randrange(-12, 25)), rng.choice(typed)) for _ in range(110)],
         "price_payloads": list(_payloads(rng, typed, calendar)),
         "incoming_bars": list(_batches(rng, typed, calendar, _bar_line(rng, stored))),
         "incoming_metrics": list(_batches(rng, typed, calendar, _metric_line(rng))),
@@ -118,13 +118,14 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[tuple]]:
 def _stored_bars(rng: random.Random, sessions: list[date]) -> Iterator[tuple]:
     noise = np.random.default_rng(rng.randrange(100)).normal(0, 0.01, (20, len(sessions) - 1))
     halted = np.where((np.arange(noise.shape[1]) // 90) == 3, 0, noise[0])
+    unusual_names = "0700", "É", "Ｚ", "𝔸"
     histories = {
         "ZQXI": closes_from(halted),
         "TWIN": closes_from(noise[1]),
         "TWIN ": closes_from(noise[1]),
         " TWIN": closes_from(noise[1]),
         **{f"CHAIN.{i}": closes_from(noise[2 + i : 6 + i].sum(axis=0)) for i in range(4)},
-        **{name: closes_from(noise[10 + i] + noise[0])[: 150 + 90 * i] for i, name in enumerate(["0700", "É", "Ｚ", "𝔸"])},
+        **{name: closes_from(noise[10 + i] + noise[0])[: 150 + 90 * i] for i, name in enumerate(unusual_names)},
         "abc": closes_from(noise[15], start=0.01),
         "": closes_from(noise[16])[:100],
         "COARSE": [rng.choice([5, 6, 7, 10, 14]) for _ in range(400)],

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from closebook.analytics.comovement import comovement_groups, correlated_pairs

@@ -1,5 +1,6 @@
 """The distributed building blocks against brute force, with hot keys and many partitions."""
 
+import math
 import random
 from collections import Counter
 from types import SimpleNamespace
@@ -13,13 +14,13 @@ from closebook.analytics.revisions import version_history
 from closebook.functions.arrays import count_at_most
 from closebook.operators.components import component_roots, join_locally
 from closebook.operators.ordering import exact_medians, with_position
+from closebook.operators.rolling import Smoothing, with_preceding_maxima, with_smoothed, with_trailing_sums
 from closebook.operators.skew import salted_join
-from closebook.operators.smoothing import Smoothing, with_smoothed
 from closebook.queries.audits_sql import BAR_VERSION_HISTORY
 from closebook.sources.inputs import Inputs
 from closebook.sources.scratch import new_location, shared_folder
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import bars, frame
+from tests.made_up import bars, frame, weekdays
 
 
 @pytest.fixture
@@ -77,6 +78,20 @@ def test_smoothing_follows_the_recursion_across_blocks(spark, rate):
     np.testing.assert_allclose([row.mean for row in smoothed.orderBy("symbol", "date").collect()], expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("length", [1, 2, 9, 11, 30])
+def test_maxima_from_short_frames_equal_those_of_one_long_frame(spark, length):
+    closes = np.random.default_rng(0).permutation(100).tolist()
+    rows = with_preceding_maxima(bars(spark, A=closes), {"most": F.col("close")}, length).orderBy("date").collect()
+    assert [row.most for row in rows] == [max(closes[:i][-length:], default=None) for i in range(len(closes))]
+
+
+def test_trailing_sums_of_tiny_values_are_not_drowned_by_a_loud_past(spark):
+    values = [*np.random.default_rng(0).uniform(0, 0.16, 2_000).tolist(), 0.0, 0.0, 1e-12 / 3, 0.0, 0.0, 0.0]
+    rows = frame(spark, zip(weekdays(len(values)), values), "date date, x double").withColumn("symbol", F.lit("A"))
+    found = [row.total for row in with_trailing_sums(rows, {"total": F.col("x")}, 3).orderBy("date").collect()]
+    np.testing.assert_allclose(found, [math.fsum(values[: i + 1][-3:]) for i in range(len(values))], rtol=1e-10)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (200, 200)]

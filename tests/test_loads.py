@@ -78,7 +78,8 @@ def test_a_strict_load_quarantines_and_then_writes_nothing(spark, warehouse):
 
 
 def test_a_load_of_nothing_reports_zeros(spark, warehouse):
-    assert set(loads.run_daily_load(payloads(spark), lists(spark), warehouse, FIRST, strict=True).totals.values()) == {0}
+    report = loads.run_bootstrap(payloads(spark), lists(spark), warehouse, FIRST, strict=True)
+    assert set(report.totals.values()) == {0}
 
 
 def test_a_refresh_reports_the_symbols_that_it_skips(spark, warehouse):

@@ -11,7 +11,6 @@ from closebook.models.bad_ticks import bad_tick_scores
 from closebook.models.clusters import FEATURES, segment_symbols
 from closebook.models.factor import market_factor
 from closebook.models.forecasts import forecast_direction, forecast_volatility
-from closebook.models.garch import garch_volatility
 from closebook.models.regimes import fit_regimes, observed_series, volatility_regimes
 from closebook.queries import models
 from closebook.queries.models import CUTOFF
@@ -57,9 +56,10 @@ def garch_by_the_book(returns: np.ndarray, alpha: np.ndarray, beta: np.ndarray)
 
 
 def test_garch_fits_are_as_likely_as_the_best_of_a_dense_grid(spark, folder):
-    histories = {symbol: r.values for symbol, r in counted(folder).groupby("symbol").change if len(r) >= 252 and r.any()}
+    by_symbol = counted(folder).groupby("symbol").change
+    histories = {symbol: returns.values for symbol, returns in by_symbol if len(returns) >= 252 and returns.any()}
     total, share = map(np.ravel, np.meshgrid(1 - np.geomspace(1, 0.001, 70), np.linspace(0, 1, 70) ** 2))
-    fits = garch_volatility(stored_bars(spark, folder)).collect()
+    fits = models.garch_volatility(spark, folder).collect()
     assert {fit.symbol: fit.return_count for fit in fits} == {symbol: len(r) for symbol, r in histories.items()}
     for fit in fits:
         assert fit.alpha >= 0 and fit.beta >= 0 and fit.alpha + fit.beta <= 0.999
@@ -154,10 +154,13 @@ def test_bad_ticks_outscore_real_moves(spark):
     spread = np.abs(rng.normal(0, 0.008, (2, len(closes))))
     prices = np.column_stack([closes, closes * (1 + spread[0]), closes * (1 - spread[1]), closes])
     # Deliberate corruption: a close ten times too high, a whole bar at a tenth, a zero, and low and high swapped.
-    prices[100, 3], prices[400], prices[700, 0], prices[1_000] = closes[100] * 10, prices[400] / 10, 0, prices[1_000, ::-1]
+    prices[100, 3] *= 10
+    prices[400] /= 10
+    prices[700, 0] = 0
+    prices[800] = prices[800, ::-1]
     rows = [("A", day, *map(price, bar), 1, STORED_AT) for day, bar in zip(weekdays(len(closes)), prices)]
     scored = in_key_order(bad_tick_scores(frame(spark, rows, RAW)))
-    assert scored.cause[scored.suspect].to_dict() == {100: "stray", 400: "spike", 700: "impossible", 1_000: "impossible"}
+    assert scored.cause[scored.suspect].to_dict() == {100: "stray", 400: "spike", 700: "impossible", 800: "impossible"}
 
 
 @pytest.mark.parametrize(

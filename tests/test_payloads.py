@@ -30,10 +30,8 @@ STATUSES = {
     '{"Note": "first", "Note": "last"}': ("rate_limit", "last"),
     '{"Information": null, ' + GOOD[1:]: ("api_limit", None),
     f'{{{SERIES}: [], "Information": "pay"}}': ("api_limit", "pay"),
-    **dict.fromkeys(
-        [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "<html>", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}'],
-        ("malformed", None),
-    ),
+    **dict.fromkeys([None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "<html>"], ("malformed", None)),
+    **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}'], ("malformed", None)),
     **dict.fromkeys([GOOD[:-1], GOOD + "}", GOOD + GOOD, "{},{}", "{}]}", '{"Note": "x"} x'], ("malformed", None)),
     **{f"{{{SERIES}: {value}}}": ("malformed", None) for value in ("null", "[]", "[{}]", '""', '"{}"', "1")},
 }
@@ -53,8 +51,9 @@ REASONS = {
     },
     **{
         response(DAY, open=value): ("bad_price", 1)
-        for value in ("NaN", "Infinity", "1e8", "99999999.99995", "1_0", "1,000", "", "1d", "0x1", "1e-999999999", True, [1])
+        for value in ("NaN", "Infinity", "1e8", "99999999.99995", "1_0", "1,000", "", "1d", "0x1", "1e-999999999")
     },
+    **{response(DAY, open=value): ("bad_price", 1) for value in (True, [1])},
     **{
         response(DAY, volume=value): ("bad_volume", 1)
         for value in ("1.5", "1.", 1.0, "1e3", "1_000", "", "9223372036854775808", 2**63, False)

@@ -105,4 +105,4 @@ def test_a_large_table_touches_only_the_buckets_concerned(spark, tmp_path):
 
 
 def test_bucket_counts_follow_the_size(spark):
-    assert [buckets_for(spark, size) for size in (0, 100 << 20, 1 << 40)] == [1, 4, 4096]
+    assert [buckets_for(spark, size) for size in (0, 100 << 20, 1 << 40)] == [2, 4, 4096]
