@@ -27,14 +27,17 @@ class Refreshed(NamedTuple):
     metrics: DataFrame
 
 
-def account(symbols: DataFrame, ingested: Ingested | None = None, refreshed: Refreshed | None = None) -> DataFrame:
-    """One row per symbol with its `COUNTS` and the first of `OUTCOMES` that applies to the steps given.
+def account(
+    tracked: DataFrame | None = None, ingested: Ingested | None = None, refreshed: Refreshed | None = None
+) -> DataFrame:
+    """The `COUNTS` of each symbol that is tracked or that a step handled, and the first of `OUTCOMES` that applies.
 
     A symbol is `not_fetched` without payloads, `failed` if all were rejected, `no_history` without bars to compute
     from, `overflow` if its metrics do not fit their columns, and otherwise `loaded`.
     """
     one, zero = F.lit(1), F.lit(0)
-    tallies, problems = [_tally(symbols)], {}
+    tallies = [] if tracked is None else [_tally(tracked)]
+    problems: dict[str, Column] = {}
     if ingested is not None:
         rejected = F.col("reason").isNotNull()
         fetched = F.when(~rejected, F.array_size("bars"))

@@ -21,9 +21,9 @@ def salted_join(
 ) -> DataFrame:
     """Join `facts` to a `lookup` with few rows per key, splitting each hot key over several tasks.
 
-    A first pass counts the facts per key. A key with more than `rows_per_task` facts gets a salt drawn from
-    `spread_by`, and only its lookup rows are copied for each salt. Without hot keys this is a plain join.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    A first pass counts the facts per key. A key with more than `rows_per_task` facts gets a salt, drawn from
+    `spread_by` and from the row's partition so that identical rows spread too. Only the hot keys' lookup rows are
+    copied for each salt, and without any this is a plain join. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -37,7 +37,7 @@ def salted_join(
     salt_counts = [min(math.ceil(row["count"] / rows_per_task), _MAX_SALTS) for row in hot]
     salts_by_hash = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(salt_counts))
     salts = F.when(key_hash.isin(hashes), salts_by_hash[key_hash]).otherwise(1)
-    salted_facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    salted_facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
     copied_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(copied_lookup, [*on, "salt"], how).drop("salt")
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.symbols import canonical_symbol
 from closebook.operators import deliveries
 from closebook.plans.concurrency import together
 from closebook.plans.loads import RejectedInput
@@ -20,10 +21,10 @@ def run_bar_validation(lines: DataFrame, warehouse: Warehouse, strict: bool = Fa
     refused = verdicts.where(~F.col("accepted")).select("batch_id", "reason")
 
     def quarantine() -> None:
-        warehouse.refused_bars.insert_absent(deliveries.refused_lines(lines, refused))
+        warehouse.refused_bars.insert_absent(deliveries.refused_lines(lines, refused), scope=lines)
 
     def stage() -> None:
-        warehouse.accepted_bars.insert_absent(deliveries.accepted_bar_lines(lines, refused).distinct())
+        warehouse.accepted_bars.insert_absent(deliveries.accepted_bar_lines(lines, refused).distinct(), scope=lines)
 
     if strict and (example := refused.first()):
         quarantine()
@@ -35,10 +36,11 @@ def run_bar_validation(lines: DataFrame, warehouse: Warehouse, strict: bool = Fa
 def run_bar_merge(lines: DataFrame, warehouse: Warehouse) -> int:
     """Add delivered bars to the raw layer, where the first write of a key wins. Returns the number inserted."""
     with cached(deliveries.refused_bar_batches(lines)) as refused:
+        bars = deliveries.first_delivered_bars(lines, refused)
         inserted, _ = together(
             warehouse.spark,
-            lambda: warehouse.raw.insert_absent(deliveries.first_delivered_bars(lines, refused)).count(),
-            lambda: warehouse.refused_bars.insert_absent(deliveries.refused_lines(lines, refused)),
+            lambda: warehouse.raw.insert_absent(bars, scope=_delivered_keys(lines)).count(),
+            lambda: warehouse.refused_bars.insert_absent(deliveries.refused_lines(lines, refused), scope=lines),
         )
     log.info("inserted %d delivered bars", inserted)
     return inserted
@@ -47,10 +49,15 @@ def run_bar_merge(lines: DataFrame, warehouse: Warehouse) -> int:
 def run_metric_merge(lines: DataFrame, warehouse: Warehouse) -> int:
     """Upsert delivered metrics, where the last write replaces a row whole. Returns the number upserted."""
     with cached(deliveries.refused_metric_batches(lines)) as refused:
+        metrics = deliveries.last_delivered_metrics(lines, refused)
         upserted, _ = together(
             warehouse.spark,
-            lambda: warehouse.analytics.upsert(deliveries.last_delivered_metrics(lines, refused)).count(),
-            lambda: warehouse.refused_metrics.insert_absent(deliveries.refused_lines(lines, refused)),
+            lambda: warehouse.analytics.upsert(metrics, scope=_delivered_keys(lines)).count(),
+            lambda: warehouse.refused_metrics.insert_absent(deliveries.refused_lines(lines, refused), scope=lines),
         )
     log.info("upserted %d delivered metric rows", upserted)
     return upserted
+
+
+def _delivered_keys(lines: DataFrame) -> DataFrame:
+    return lines.select(canonical_symbol().alias("symbol"), "date")

@@ -9,6 +9,7 @@ from closebook.queries.setting_sql import (
     SIX_METRICS,
     TRACKED,
     inserted,
+    is_nan,
     metrics_of,
     rounded,
     upserted,
@@ -87,7 +88,7 @@ SELECT *, received_at AS ingested_at FROM ({ACCEPTED_LINES})
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at, batch_id, line_no) = 1""")
 
 _TYPED = {name: rounded(f"sent.{name}", ANALYTICS[name].dataType.scale) for name in METRIC_VALUES}
-_OVERSIZED = " OR ".join(f"(NOT isnan(sent.{name}) AND {typed} IS NULL)" for name, typed in _TYPED.items())
+_OVERSIZED = " OR ".join(f"(NOT {is_nan('sent.' + name)} AND {typed} IS NULL)" for name, typed in _TYPED.items())
 
 _CHECKED_METRIC_LINES = f"""
 SELECT *, CASE WHEN symbol IS NULL OR date IS NULL OR no_close THEN 'missing_field'
@@ -97,7 +98,7 @@ SELECT *, CASE WHEN symbol IS NULL OR date IS NULL OR no_close THEN 'missing_fie
 FROM (
     SELECT batch_id, line_no, received_at AS calculated_at, upper(symbol) AS symbol, date,
            {", ".join(f"{typed} AS {name}" for name, typed in _TYPED.items())},
-           sent.close IS NULL OR isnan(sent.close) AS no_close, {_OVERSIZED} AS oversized
+           sent.close IS NULL OR {is_nan("sent.close")} AS no_close, {_OVERSIZED} AS oversized
     FROM (SELECT DISTINCT * FROM incoming_metrics) sent)"""
 
 REFUSED_METRIC_BATCHES = f"""

@@ -18,6 +18,11 @@ def rounded(value: str, scale: int, precision: int = 12) -> str:
     return f"CASE WHEN abs({value}) < 1e-{scale + 1} THEN 0 ELSE {digits} END::DECIMAL({precision},{scale})"
 
 
+def is_nan(value: str) -> str:
+    """Whether a double is NaN. DuckDB may answer `isnan` from Parquet statistics, which leave NaN out."""
+    return f"({value}::VARCHAR LIKE '%nan')"
+
+
 def last(bars: int) -> str:
     """The window of a symbol's latest `bars` rows."""
     return f"({BY_DATE} ROWS {bars - 1} PRECEDING)"

@@ -2,11 +2,11 @@
 
 from closebook.queries.loads_sql import ANSWERED_HISTORIES
 from closebook.queries.payloads_sql import PAYLOAD_STATUS
-from closebook.queries.setting_sql import BAR, BY_DATE, last, metrics_of, rounded
+from closebook.queries.setting_sql import BAR, BY_DATE, is_nan, last, metrics_of, rounded
 
-_USABLE_LINES = """
+_USABLE_LINES = f"""
 SELECT * REPLACE (upper(symbol) AS symbol) FROM incoming_bars
-WHERE symbol IS NOT NULL AND date IS NOT NULL AND isfinite(close)"""
+WHERE symbol IS NOT NULL AND date IS NOT NULL AND isfinite(close) AND NOT {is_nan("close")}"""
 
 _ATTEMPTS = f"""
 SELECT *, status NOT IN ('ok', 'empty') AS failed

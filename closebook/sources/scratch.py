@@ -8,12 +8,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="closebook-")
     if context.getCheckpointDir() is None:

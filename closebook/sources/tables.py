@@ -68,6 +68,10 @@ class Table:
     """A keyed table at one location. Opening it creates it if absent and never touches existing rows.
 
     `buckets` applies to a new table only; `compact` changes the count of an existing one.
+
+    A merge first looks at its rows to see which stored buckets it needs. When they are costly to compute, a cheaper
+    `scope` can stand in for them there. It must cover every row: by its key for an insert, and by its `bucket_by`
+    columns for an upsert.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, buckets: int | None = None):
@@ -107,22 +111,18 @@ class Table:
         """
         return self._scan([self._write(rows, "append", label=label, split_by=split_by)])
 
-    def insert_absent(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def insert_absent(self, rows: DataFrame, label: str | None = None, scope: DataFrame | None = None) -> DataFrame:
         """Add those of `rows` whose key is not stored, and return them as written. Keys in `rows` must be unique.
 
         A write that repeats the `label` of a finished one does nothing and returns what that one inserted.
         """
         key = list(self.spec.key)
         ordered = [name for name in key if isinstance(self.spec.schema[name].dataType, (DateType, LongType))]
-        stored_keys = self._read_near(rows, ranges=ordered).select(key)
+        stored_keys = self._read_near(rows if scope is None else scope, ranges=ordered).select(key)
         return self.append(rows.join(stored_keys, key, "left_anti"), label)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
-        """Insert `rows` or let them replace stored rows whole, and return them as written. Keys must be unique.
-
-        When `rows` are costly to compute, `scope` can stand in for them to find their buckets. It must then hold every
-        `bucket_by` value that they do.
-        """
+        """Insert `rows` or let them replace stored rows whole, and return them as written. Keys must be unique."""
         fresh = self.clustered(rows.to(self.spec.schema)).withColumn(_UPSERTED, F.lit(True))
         stored = self.clustered(self.read_around(rows if scope is None else scope))
         precedence = Window.partitionBy(*self.spec.key).orderBy(F.desc(_UPSERTED))

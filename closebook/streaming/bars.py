@@ -31,7 +31,7 @@ class FirstBars(StreamJob):
         return usable_lines(stream)
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        self.table("first_bars", self.BARS).insert_absent(first_per_key(rows, KEY, ARRIVAL_ORDER), label)
+        self.table("first_bars", self.BARS).insert_absent(first_per_key(rows, KEY, ARRIVAL_ORDER), label, scope=rows)
 
     def result(self) -> DataFrame:
         return self.table("first_bars", self.BARS).read().select(*KEY, *BAR_VALUES, "batch_id", "received_at")
@@ -99,7 +99,7 @@ class CorrectionAlerts(StreamJob):
                 .withColumn("difference", F.col("sent_close") - F.col("stored_close"))
                 .where(F.col("difference") != 0)
             )
-            self.table("alerts", self.ALERTS).insert_absent(alerts, label)
+            self.table("alerts", self.ALERTS).insert_absent(alerts, label, scope=sent)
 
     def result(self) -> DataFrame:
         return self.table("alerts", self.ALERTS).read()

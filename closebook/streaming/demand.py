@@ -30,7 +30,7 @@ class ReadDemand(StreamJob):
         return named.select("request_id", "requested_at", canonical_symbol().alias("symbol"))
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        unseen = self.table("seen", self.SEEN).insert_absent(rows.distinct(), label)
+        unseen = self.table("seen", self.SEEN).insert_absent(rows.distinct(), label, scope=rows)
         additions = unseen.select(
             F.window("requested_at", "7 days", "1 day")["start"].alias("window_start"),
             "symbol",

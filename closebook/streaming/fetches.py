@@ -135,7 +135,8 @@ class RetryOutcomes(StreamJob):
             if latest is None:
                 return
             settled = F.col("fetched_at") < time_literal(latest - self.DEADLINE)
-            self.table("outcomes", self.OUTCOMES).insert_absent(self._mends(attempts).where(settled), label)
+            outcomes = self._mends(attempts).where(settled)
+            self.table("outcomes", self.OUTCOMES).insert_absent(outcomes, label, scope=attempts)
             recent.replace(attempts.where(~settled))
 
     def close(self) -> None:

@@ -41,6 +41,12 @@ def test_a_salted_join_spreads_the_hot_key(spark, as_on_a_cluster, facts):
     assert max(Counter(salted.select(F.spark_partition_id()).collect()).values()) < 750
 
 
+def test_a_salted_join_spreads_copies_of_one_row(spark, as_on_a_cluster):
+    copies = spark.range(3_000, numPartitions=30).select(F.lit(0).alias("key"), F.lit(1).alias("id"))
+    salted = salted_join(copies, frame(spark, [(0,)], "key int"), ["key"], "inner", spread_by=["id"], rows_per_task=40)
+    assert max(Counter(salted.select(F.spark_partition_id()).collect()).values()) < 1_000
+
+
 def test_positions_run_on_across_slices(as_on_a_cluster, facts):
     placed = with_position(facts, [F.desc("id")], ["key"]).toPandas()
     by_key = placed.groupby("key").id

@@ -96,7 +96,7 @@ def test_landing_round_trips_any_symbol_and_body(spark, tmp_path):
     sent = payloads(spark, *((symbol, f"﻿{symbol}\r\n\x00two\n") for symbol in symbols))
     skipped = payloads(spark, (None, "x"), ("", "x"), ("A", None), ("A", ""), first_id=100)
     landing = str(tmp_path / "landing zone")
-    assert land_payloads(sent.union(skipped), landing) == land_payloads(sent, landing) == len(symbols)
+    assert [land_payloads(rows, landing) for rows in (sent.union(skipped), sent)] == [len(symbols), 0]
     found = read_landed(spark, landing)
     assert_same_rows(found.select("payload_id", "symbol", "body"), sent.select("payload_id", "symbol", "body"))
     assert abs(found.first().fetched_at - utc_now()) < timedelta(minutes=30)
