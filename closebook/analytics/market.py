@@ -3,22 +3,22 @@
 The only windows without a partition run over results that already have one row per date.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import quotient, to_ticks
 from closebook.functions.series import in_date_order, so_far, trailing, trailing_total, volatility
+from closebook.operators.matrices import as_dates, full_frames, map_series, oldest_first
 from closebook.operators.metrics import AVERAGE_BARS, VOLATILITY_BARS, price_metrics
 from closebook.operators.ordering import exact_medians, with_position
-from closebook.operators.returns import all_returns, counted_returns
-from closebook.operators.rolling import with_trailing_sums
+from closebook.operators.returns import all_returns, counted_returns, return_series
 from closebook.operators.skew import salted_join
 from closebook.schemas import KEY
 from closebook.sources.scratch import checkpointed
 
 RANKED_METRICS = {"volatility_rank": "volatility_21", "return_rank": "cumulative_return"}
-# A spread this small a share of the sum of squares is rounding noise: the returns are all equal.
-_NO_SPREAD = 1e-14
 
 
 def latest_screen(raw: DataFrame) -> DataFrame:
@@ -100,29 +100,33 @@ def equal_weight_index(raw: DataFrame, base_level: float = 100) -> DataFrame:
 
 
 def rolling_beta(raw: DataFrame, benchmark: str, shared_days: int = 63) -> DataFrame:
-    """Each symbol's beta and correlation against `benchmark`, over the latest dates on which both have a return."""
-    benchmark_returns = counted_returns(raw.where(F.col("symbol") == benchmark))
-    # One symbol has at most one row per date, so the calendar bounds this broadcast.
-    market = F.broadcast(benchmark_returns.select("date", F.col("daily_return").alias("market_return")))
-    shared = counted_returns(raw).join(market, "date").withColumn("day_no", F.row_number().over(in_date_order()))
-    x, y = F.col("market_return"), F.col("daily_return")
-
-    def comoment(one: str, other: str) -> Column:
-        return F.col(one + other) - F.col(one) * F.col(other) / shared_days
-
-    def spread(side: str) -> Column:
-        return F.when(comoment(side, side) > _NO_SPREAD * F.col(side + side), comoment(side, side))
-
-    correlation = comoment("x", "y") / F.sqrt(spread("x") * spread("y"))
-    return (
-        with_trailing_sums(shared, {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}, shared_days)
-        .where(F.col("day_no") >= shared_days)
-        .select(
-            *KEY,
-            (comoment("x", "y") / spread("x")).alias("beta"),
-            F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
+    """Each symbol's beta and correlation against `benchmark`, over the latest dates on which both have a return.
+
+    Window frames would redo three long aggregates for every bar, and running sums would lose the precision of returns
+    that barely vary. So tasks work on arrays, and each gets the benchmark's one series, which the calendar bounds.
+    """
+    market = return_series(counted_returns(raw.where(F.col("symbol") == benchmark)))
+    _, market_days, market_returns = oldest_first(market.toArrow())
+
+    def regress(series: pa.RecordBatch) -> pa.RecordBatch:
+        rows, days, returns = oldest_first(series)
+        shared = np.flatnonzero(np.isin(days, market_days))
+        frames = shared[full_frames(rows[shared], shared_days)]
+        x, y = _centred(market_returns[np.searchsorted(market_days, days)[frames]]), _centred(returns[frames])
+        xx, xy, yy = np.vecdot(x, x), np.vecdot(x, y), np.vecdot(y, y)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            beta, correlation = xy / xx, (xy / np.sqrt(xx * yy)).clip(-1, 1)
+        return pa.record_batch(
+            {
+                "symbol": series["symbol"].take(rows[frames[:, -1]]),
+                "date": as_dates(days[frames[:, -1]]),
+                "beta": pa.array(beta, mask=xx == 0),
+                "correlation": pa.array(correlation, mask=xx * yy == 0),
+            }
         )
-    )
+
+    schema = "symbol string, date date, beta double, correlation double"
+    return map_series(return_series(counted_returns(raw)), regress, schema, at_once=8)
 
 
 def momentum_quintiles(raw: DataFrame, look_back_months: int = 6) -> DataFrame:
@@ -160,3 +164,9 @@ def momentum_quintiles(raw: DataFrame, look_back_months: int = 6) -> DataFrame:
         .groupBy("month_start", "quintile")
         .agg(F.max("count").alias("symbols"), median_of("past"), median_of("next"))
     )
+
+
+def _centred(frames: np.ndarray) -> np.ndarray:
+    """Each row less its mean. Taking off its first value beforehand leaves a row of equal values exactly zero."""
+    shifted = frames - frames[:, :1]
+    return shifted - shifted.mean(axis=1, keepdims=True)

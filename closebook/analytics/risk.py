@@ -1,7 +1,7 @@
 """Risk measures within each symbol's own history. Each needs a single shuffle, by symbol."""
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.series import TRADING_DAYS, in_date_order, preceding, volatility
-from closebook.operators.matrices import oldest_first
+from closebook.operators.matrices import as_dates, full_frames, map_series, oldest_first
 from closebook.operators.returns import all_returns, return_series, with_return
 from closebook.schemas import KEY
 
 BASELINE_BARS = 21
-_SYMBOLS_AT_ONCE = 8
 
 
 def unusual_bars(raw: DataFrame, deviations: float = 4, volume_multiple: int = 5) -> DataFrame:
@@ -66,19 +65,10 @@ def value_at_risk(raw: DataFrame, look_back: int = TRADING_DAYS) -> DataFrame:
     A window frame would gather and sort the look-back afresh for every bar; a partial sort over a sliding view of
     the symbol's returns does the same many times faster.
     """
-    tail_size = math.ceil(look_back / 20)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
-                yield _lower_tails(batch.slice(start, _SYMBOLS_AT_ONCE), look_back, tail_size)
-
-    return (
-        return_series(all_returns(raw))
-        .where(F.size("returns") > look_back)
-        .mapInArrow(score, "symbol string, date date, daily_return double, var_95 double, shortfall_95 double")
-        .withColumn("breached", F.col("daily_return") < F.col("var_95"))
-    )
+    series = return_series(all_returns(raw)).where(F.size("returns") > look_back)
+    schema = "symbol string, date date, daily_return double, var_95 double, shortfall_95 double"
+    tails = map_series(series, partial(_lower_tails, look_back=look_back), schema, at_once=8)
+    return tails.withColumn("breached", F.col("daily_return") < F.col("var_95"))
 
 
 def clipped_volatility(raw: DataFrame, deviations: float = 4) -> DataFrame:
@@ -93,17 +83,17 @@ def clipped_volatility(raw: DataFrame, deviations: float = 4) -> DataFrame:
     return series.select("symbol", clip("returns").alias("clipped")).select("symbol", "clipped.*")
 
 
-def _lower_tails(series: pa.RecordBatch, look_back: int, tail_size: int) -> pa.RecordBatch:
+def _lower_tails(series: pa.RecordBatch, look_back: int) -> pa.RecordBatch:
     rows, days, returns = oldest_first(series)
-    starts = np.flatnonzero(rows[:-look_back] == rows[look_back:])
-    look_backs = np.lib.stride_tricks.sliding_window_view(returns, look_back)[starts]
+    frames, tail_size = full_frames(rows, look_back + 1), math.ceil(look_back / 20)
+    look_backs, scored = returns[frames[:, :-1]], frames[:, -1]
     look_backs.partition(tail_size - 1)
     edge = look_backs[:, tail_size - 1]
     return pa.record_batch(
         {
-            "symbol": series["symbol"].take(rows[starts]),
-            "date": pa.array(days[starts + look_back]).cast(pa.date32()),
-            "daily_return": returns[starts + look_back],
+            "symbol": series["symbol"].take(rows[scored]),
+            "date": as_dates(days[scored]),
+            "daily_return": returns[scored],
             "var_95": edge,
             # The mean of equal values can land one rounding step above them.
             "shortfall_95": np.minimum(look_backs[:, :tail_size].mean(axis=1), edge),

@@ -1,13 +1,11 @@
 """The dominant common factor of all symbols' returns."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.matrices import all_days, lengths, return_matrix, summed
+from closebook.operators.matrices import all_days, lengths, map_series, return_matrix, summed
 from closebook.operators.returns import counted_returns, return_series
 from closebook.sources.scratch import checkpointed
 
@@ -31,12 +29,11 @@ def market_factor(raw: DataFrame, basis_width: int | None = None) -> DataFrame:
         return raw.sparkSession.createDataFrame([], f"{_COLUMNS}, explained_share double")
     weights, explained_share = factor
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            loading = return_matrix(batch, days)[0] @ weights
-            yield pa.record_batch({"symbol": batch["symbol"], "return_count": lengths(batch), "loading": loading})
+    def load(batch: pa.RecordBatch) -> pa.RecordBatch:
+        loading = return_matrix(batch, days)[0] @ weights
+        return pa.record_batch({"symbol": batch["symbol"], "return_count": lengths(batch), "loading": loading})
 
-    return series.mapInArrow(load, _COLUMNS).withColumn("explained_share", F.lit(explained_share))
+    return map_series(series, load, _COLUMNS).withColumn("explained_share", F.lit(explained_share))
 
 
 def _leading_factor(series: DataFrame, days: np.ndarray, width: int | None) -> tuple[np.ndarray, float] | None:

@@ -5,15 +5,13 @@ With `z` the squared return over the symbol's mean square, the variance in the s
 searches for many symbols at once: over a grid first, then by ever finer steps from the grid's best point.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.series import TRADING_DAYS
-from closebook.operators.matrices import lengths, step_matrix
+from closebook.operators.matrices import lengths, map_series, step_matrix
 from closebook.operators.returns import counted_returns, has_moved, return_series
 
 MAX_PERSISTENCE = 0.999
@@ -25,14 +23,8 @@ _REFINEMENTS = 10
 
 def garch_volatility(raw: DataFrame, min_returns: int = TRADING_DAYS) -> DataFrame:
     """Per symbol: the maximum-likelihood `alpha` and `beta`, and the next day's annualised volatility."""
-
-    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
-                yield _fit(batch.slice(start, _SYMBOLS_AT_ONCE))
-
     fittable = (F.size("returns") >= min_returns) & has_moved()
-    return return_series(counted_returns(raw)).where(fittable).mapInArrow(fit_batches, _COLUMNS)
+    return map_series(return_series(counted_returns(raw)).where(fittable), _fit, _COLUMNS, _SYMBOLS_AT_ONCE)
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:

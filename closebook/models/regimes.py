@@ -6,7 +6,6 @@ history, later bars included: they describe the past and are no trading signal.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.series import TRADING_DAYS
-from closebook.operators.matrices import oldest_first, step_matrix, summed
+from closebook.operators.matrices import as_dates, map_series, oldest_first, step_matrix, summed
 from closebook.operators.returns import is_counted, return_series, with_return
 from closebook.sources.scratch import checkpointed
 
@@ -39,26 +38,8 @@ class RegimeModel:
 def volatility_regimes(raw: DataFrame, model: RegimeModel | None = None) -> DataFrame:
     """Every bar with its `regime`, the probability of turbulence, and the annualised volatility that this implies."""
     series = checkpointed(observed_series(raw))
-    model = model or fit_regimes(series)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, days, returns = oldest_first(batch)
-            squares, exists, mean_square = _relative_squares(batch)
-            posterior = _forward_backward(model, squares, exists)[0]
-            variance = np.einsum("k,tks->ts", model.variances, posterior) * mean_square
-            yield pa.record_batch(
-                {
-                    "symbol": batch["symbol"].take(rows),
-                    "date": pa.array(days).cast(pa.date32()),
-                    "daily_return": pa.array(returns, mask=np.isnan(returns)),
-                    "turbulent_probability": posterior[:, 1].T[exists.T].clip(0, 1),
-                    "expected_volatility": np.sqrt(TRADING_DAYS * variance).T[exists.T],
-                }
-            )
-
-    regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
-    return series.mapInArrow(label, _COLUMNS).withColumn("regime", regime)
+    labelled = map_series(series, partial(_label, model or fit_regimes(series)), _COLUMNS)
+    return labelled.withColumn("regime", F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm"))
 
 
 def observed_series(raw: DataFrame) -> DataFrame:
@@ -88,6 +69,22 @@ def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_passes: int = 50
     return model
 
 
+def _label(model: RegimeModel, series: pa.RecordBatch) -> pa.RecordBatch:
+    rows, days, returns = oldest_first(series)
+    squares, exists, mean_square = _relative_squares(series)
+    posterior = _forward_backward(model, squares, exists)[0]
+    variance = np.einsum("k,tks->ts", model.variances, posterior) * mean_square
+    return pa.record_batch(
+        {
+            "symbol": series["symbol"].take(rows),
+            "date": as_dates(days),
+            "daily_return": pa.array(returns, mask=np.isnan(returns)),
+            "turbulent_probability": posterior[:, 1].T[exists.T].clip(0, 1),
+            "expected_volatility": np.sqrt(TRADING_DAYS * variance).T[exists.T],
+        }
+    )
+
+
 def _relative_squares(series: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     returns, exists = step_matrix(series)
     mean_square = np.nansum(returns**2, axis=0) / np.maximum(np.isfinite(returns).sum(axis=0), 1)

@@ -1,4 +1,4 @@
-"""Linear algebra over return series, one Arrow batch of symbols at a time.
+"""NumPy over return series, one Arrow batch of symbols at a time.
 
 The input everywhere is `closebook.operators.returns.return_series`: a row per symbol with its `days` and `returns`.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Series = pa.Table | pa.RecordBatch
+_AT_ONCE = 1_000
 
 
 def all_days(series: DataFrame) -> np.ndarray:
@@ -54,16 +55,34 @@ def step_matrix(series: Series) -> tuple[np.ndarray, np.ndarray]:
     return returns, exists
 
 
+def full_frames(rows: np.ndarray, length: int) -> np.ndarray:
+    """For the `rows` of `oldest_first`: the indexes of each stretch of `length` consecutive returns of one symbol."""
+    last_rows = rows[length - 1 :]
+    return np.flatnonzero(rows[: len(last_rows)] == last_rows)[:, None] + np.arange(length)
+
+
+def as_dates(days: np.ndarray) -> pa.Array:
+    """Days since 1970 as dates."""
+    return pa.array(days, pa.int32()).cast(pa.date32())
+
+
 def lengths(series: Series) -> np.ndarray:
     """The number of returns of each symbol."""
     return np.asarray(pc.list_value_length(series["returns"]))
 
 
+def map_series(
+    series: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, at_once: int = _AT_ONCE
+) -> DataFrame:
+    """Apply `compute` to at most `at_once` symbols at a time, which bounds a task's memory."""
+    return series.mapInArrow(lambda batches: map(compute, _pieces(batches, at_once)), schema)
+
+
 def summed(series: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The sum over all batches of a matrix of fixed shape. Each task adds its own up, and Spark adds those by row."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(contribution, batches))
+        total = sum(map(contribution, _pieces(batches, _AT_ONCE)))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"row": np.arange(len(total)), "entries": list(total)})
 
@@ -77,5 +96,9 @@ def summed(series: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarra
     return _flat(totals, "entries").reshape(len(totals), -1 if len(totals) else 0)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+
+
 def _flat(series: Series, name: str) -> np.ndarray:
     return np.asarray(pc.list_flatten(series[name]))

@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import quotient
-from closebook.functions.series import earlier, in_date_order, so_far, trailing, trailing_total
+from closebook.functions.series import earlier, in_date_order, so_far, trailing
 
 # Weights within a block stay below this, which leaves ample room for any price in a double.
 _LARGEST_WEIGHT = 1e250
-# Multiples of 2**-30 below 1 add up exactly in a double for more bars than there are dates.
-_EXACT_STEPS = 2.0**30
 
 
 class Smoothing(NamedTuple):
@@ -36,25 +34,6 @@ def with_preceding_maxima(bars: DataFrame, values: Mapping[str, Column], length:
     ).withColumns({name: F.array_max(F.array(*(F.lag(name, n).over(order) for n in steps_back))) for name in values})
 
 
-def with_trailing_sums(bars: DataFrame, values: Mapping[str, Column], length: int) -> DataFrame:
-    """Add each value's sum over the latest `length` bars. Values must be smaller than 1 in magnitude.
-
-    The difference of two running sums would carry the rounding noise of the whole history. So each value is split
-    into a coarse part, whose running sum is exact, and a remainder too small for its noise to matter.
-    """
-    order, running = in_date_order(), {}
-    for name, value in values.items():
-        coarse = F.rint(value * _EXACT_STEPS) / _EXACT_STEPS
-        running[f"{name}_coarse"] = F.sum(coarse).over(so_far(order))
-        running[f"{name}_rest"] = F.sum(value - coarse).over(so_far(order))
-
-    def total(name: str) -> Column:
-        coarse, rest = (trailing_total(F.col(f"{name}_{part}"), order, length) for part in ("coarse", "rest"))
-        return (coarse + rest).alias(name)
-
-    return bars.withColumns(running).select(*bars.columns, *map(total, values))
-
-
 def with_smoothed(bars: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
     """Add a column for each smoothing, over each symbol in date order.
 

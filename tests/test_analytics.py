@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from closebook.analytics.comovement import comovement_groups, correlated_pairs
+from closebook.analytics.market import rolling_beta
 from closebook.analytics.peers import closest_peers, plan_filters
 from closebook.analytics.portfolios import risk_parity_weights
 from closebook.queries import audits, market, signals
@@ -14,7 +15,7 @@ from closebook.queries.market_sql import COMOVEMENT_GROUPS, CORRELATED_PAIRS, EX
 from closebook.queries.setting import stored_bars
 from closebook.queries.setting_sql import ALL_RETURNS, COUNTED_RETURNS
 from tests.compare import assert_same_rows, in_key_order, run_sql
-from tests.made_up import bars, closes_from, lists
+from tests.made_up import bars, closes_from, lists, price
 
 PRICES = "SELECT symbol, date, high::DOUBLE AS high, low::DOUBLE AS low, close::DOUBLE AS close FROM daily_prices"
 
@@ -60,6 +61,17 @@ def test_clipping_repeats_until_nothing_is_removed(spark, folder):
     assert {row.symbol: row[1:] for row in signals.clipped_volatility(spark, folder).collect()} == expected
 
 
+def test_beta_stays_accurate_for_a_fund_whose_returns_barely_vary(spark):
+    market_returns = np.random.default_rng(0).normal(0, 0.01, 80)
+    closes = {"INDEX": closes_from(market_returns), "FUND": closes_from(np.full(80, 0.001), start=500_000)}
+    stored = (np.array([float(price(close)) for close in series]) for series in closes.values())
+    index, fund = (series[1:] / series[:-1] - 1 for series in stored)
+    found = in_key_order(rolling_beta(bars(spark, **closes), "INDEX").where("symbol = 'FUND'"))
+    expected = [np.corrcoef(index[end - 63 : end], fund[end - 63 : end])[0, 1] for end in range(63, 81)]
+    np.testing.assert_allclose(found.correlation, expected, rtol=1e-9)
+    assert rolling_beta(bars(spark, **closes), "ABSENT").collect() == []
+
+
 def test_quantile_estimates_are_within_their_rank_error(spark, folder):
     returns = in_key_order(run_sql(ALL_RETURNS, folder))
     months = dict(list(returns.change.groupby(returns.date.map(lambda day: day.replace(day=1)))))
