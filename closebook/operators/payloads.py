@@ -135,8 +135,13 @@ def _irregular_series(body: Column) -> Column:
 def _last_entries(series: Column) -> Column:
     """The entries of a decoded map, keeping only the last of a repeated key."""
     entries, keys = F.map_entries(series), F.map_keys(series)
-    last_only = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
+    numbered = F.transform(entries, lambda entry, place: F.struct(entry["key"], place, entry.alias("entry")))
+
+    def last_of_each_key(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: ~entry["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
+
+    all_different = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(all_different, entries).otherwise(using(F.sort_array(numbered)["entry"], last_of_each_key))
 
 
 def _typed_bar(entry: Column) -> Column:

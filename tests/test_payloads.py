@@ -1,11 +1,20 @@
 """Classifying, parsing and landing responses. All bodies are made up, and most are corrupt on purpose."""
 
 import json
+import random
+import re
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from closebook.functions.times import utc_now
-from closebook.operators.payloads import accepted_bars, parse_payloads, with_status
+from closebook.operators.payloads import (
+    BAR_MEMBERS,
+    NOTICE_MEMBERS,
+    SERIES_MEMBER,
+    accepted_bars,
+    parse_payloads,
+    with_status,
+)
 from closebook.sources.landing import land_payloads, read_landed
 from tests.compare import assert_same_rows
 from tests.made_up import payloads, response
@@ -91,6 +100,40 @@ def test_values_are_typed_and_the_last_of_a_repeated_date_counts(spark):
     assert rows == [(" É.B", date(2024, 1, 2), Decimal("-1.0001"), 150, Decimal("0.5"), 2, 2**63 - 1)]
 
 
+def bars_by_the_book(body: str) -> list[tuple] | None:
+    """The bars that Python's own JSON parser and decimals find in a body, or None if it must be rejected."""
+
+    def matched(pattern: str, text: str) -> str:
+        return re.fullmatch(rf"\s*({pattern})\s*", text)[1]
+
+    def typed(day: str, bar: dict) -> tuple:
+        *texts, volume = (bar[member] for member in BAR_MEMBERS.values())
+        prices = [Decimal(matched(r"[-+.\deE]+", text)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for text in texts]
+        if max(map(abs, prices)) >= 10**8 or len(day) != 10:
+            raise ValueError(day)
+        return date.fromisoformat(day), *prices, int(matched(r"[-+]?\d+", volume))
+
+    try:
+        members = json.loads(body, parse_float=str, parse_int=str, parse_constant=int)
+        bars = sorted(typed(day, bar) for day, bar in members.get(SERIES_MEMBER, {}).items())
+    except (ValueError, TypeError, KeyError, AttributeError, ArithmeticError):
+        return None
+    return None if members.keys() & NOTICE_MEMBERS.values() else bars
+
+
+def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
+    rng = random.Random(0)
+    sound = response([("2024-01-03", "7.25"), ("2024-01-02", "1.00005"), ("2024-01-03", 8)], low=1.5, volume=12)
+    sound = '{"Meta Data": {"Note": [1, null, "x"]}, "Notes": true, ' + sound[1:]
+    scraps = [*'{}[]":,\\ -+.e09\n', "", "", "null", "NaN", "{}", '"a":1,']
+    cuts = [(rng.randrange(len(sound) + 1), rng.choice([0, 0, 1, 1, 2, 9, 999])) for _ in range(5_000)]
+    bodies = {sound[:at] + rng.choice(scraps) + sound[at + length :] for at, length in cuts}
+    parsed = parse_payloads(payloads(spark, *(("A", body) for body in bodies))).collect()
+    found = {row.body: None if row.reason else sorted(bar[:6] for bar in row.bars or []) for row in parsed}
+    assert [body for body in bodies if found[body] != bars_by_the_book(body)] == []
+    assert 500 < sum(map(bool, found.values())) < len(found) - 500
+
+
 def test_landing_round_trips_any_symbol_and_body(spark, tmp_path):
     symbols = ["0700", "abc", "ABC", " a b ", "..", "_x", "a/b", "a%20b", "a+b", "a=b", "É𝔸", "{*}:", "é" * 150]
     sent = payloads(spark, *((symbol, f"﻿{symbol}\r\n\x00two\n") for symbol in symbols))
