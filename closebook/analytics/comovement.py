@@ -5,7 +5,7 @@ sampling. So the arithmetic grows with the square of the market, but it is sprea
 qualifying pairs ever become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.components import component_roots, join_locally
-from closebook.operators.returns import counted_returns, return_series
+from closebook.operators.correlation import Links, strong_links
+from closebook.operators.returns import counted_returns, has_moved, return_series
 from closebook.operators.skew import salted_join
 from closebook.operators.tiles import Tile, as_one_cell, block_size, compare_in_tiles
 from closebook.sources.scratch import checkpointed
 
 MIN_CORRELATION = 0.7
 MIN_SHARED_DAYS = 120
-# Below this share of the sum of squares, a variance from the one-pass formula has lost too many digits to trust.
-_CANCELLATION = 1e-4
 
 
 def correlated_pairs(
@@ -33,13 +32,13 @@ def correlated_pairs(
     """Every pair of symbols whose counted returns reach `min_correlation` over enough shared dates."""
 
     def list_pairs(tile: Tile) -> pa.Table:
-        found = [_no_links(), *_links(tile, min_correlation, min_shared_days)]
+        found = [Links(), *strong_links(tile, min_correlation, min_shared_days)]
         ends, other_ends, shared_days, correlation = map(np.concatenate, zip(*found))
         return pa.table(
             {
                 "symbol_a": tile.symbols.take(np.minimum(ends, other_ends)),
                 "symbol_b": tile.symbols.take(np.maximum(ends, other_ends)),
-                "shared_days": shared_days.astype(np.int32),
+                "shared_days": shared_days,
                 "correlation": correlation,
             }
         )
@@ -63,7 +62,7 @@ def comovement_groups(
     def span_links(tile: Tile) -> pa.Table:
         size = len(tile.symbols)
         roots, links = np.arange(size), np.zeros(size, dtype=np.int64)
-        for ends, other_ends, _, _ in _links(tile, min_correlation, min_shared_days):
+        for ends, other_ends, _, _ in strong_links(tile, min_correlation, min_shared_days):
             links += np.bincount(ends, minlength=size) + np.bincount(other_ends, minlength=size)
             join_locally(roots, ends, other_ends)
         return pa.table({"symbol": tile.symbols, "root": tile.symbols.take(roots), "links": links}).filter(links > 0)
@@ -85,39 +84,7 @@ def comovement_groups(
 def _compare_all(
     raw: DataFrame, min_returns: int, block_symbols: int | None, compare: Callable[[Tile], pa.Table], schema: str
 ) -> DataFrame:
-    series = checkpointed(return_series(counted_returns(raw)).where(F.size("returns") >= min_returns))
+    series = checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= min_returns) & has_moved()))
     symbols, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
     block_symbols = block_symbols or block_size(symbols, days or 0, raw.sparkSession.sparkContext.defaultParallelism)
     return compare_in_tiles(as_one_cell(series, symbols), block_symbols, compare, schema)
-
-
-def _links(tile: Tile, min_correlation: float, min_shared_days: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The qualifying pairs of a tile: the indexes of both ends, their shared days and their correlation.
-
-    A missing return is 0, so multiplying by the other side's mask restricts any sum to the shared dates.
-    """
-    right, right_mask = tile.returns[tile.right], tile.present[tile.right].astype(float)
-    right_squares = right**2
-    for rows, columns, due in tile.stripes():
-        x, x_mask = tile.returns[rows], tile.present[rows].astype(float)
-        y, y_mask, others = right[columns].T, right_mask[columns].T, tile.right[columns]
-        days, sum_x, sum_y = x_mask @ y_mask, x @ y_mask, x_mask @ y
-        sum_xx, sum_yy = x**2 @ y_mask, x_mask @ right_squares[columns].T
-        eligible = due & (days >= min_shared_days) & (sum_xx > 0) & (sum_yy > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            spread_x, spread_y = sum_xx - sum_x**2 / days, sum_yy - sum_y**2 / days
-            correlation = (x @ y - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
-        doubtful = eligible & ((spread_x < _CANCELLATION * sum_xx) | (spread_y < _CANCELLATION * sum_yy))
-        for i, j in np.argwhere(doubtful):
-            correlation[i, j] = _two_pass_correlation(tile, rows[i], others[j])
-        i, j = np.nonzero(eligible & (correlation >= min_correlation))
-        yield rows[i], others[j], days[i, j], np.minimum(correlation[i, j], 1)
-
-
-def _no_links() -> tuple[np.ndarray, ...]:
-    return np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0), np.empty(0)
-
-
-def _two_pass_correlation(tile: Tile, one: int, other: int) -> float:
-    shared = tile.returns[[one, other]][:, tile.present[one] & tile.present[other]]
-    return np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).all() else np.nan

@@ -35,23 +35,34 @@ LOAD_REPORTS = TableSpec(_REPORT_COLUMNS, ("symbol", "run_id"), ("symbol",))
 class Warehouse:
     """Both layers, the quarantines and the load reports. Each table is created on first use if it is absent.
 
-    `buckets` sizes new tables; see `closebook.sources.tables.buckets_for`.
+    `buckets` sizes new tables; see `closebook.sources.tables.buckets_for`. Everything lies under `root`, unless a
+    layer is given a location of its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        *,
+        raw_location: str | None = None,
+        analytics_location: str | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.raw_location = raw_location or f"{self.root}/raw/daily_prices"
+        self.analytics_location = analytics_location or f"{self.root}/analytics/price_metrics"
         self._buckets = buckets
 
     @cached_property
     def raw(self) -> Table:
         """Bars as first received. Rows are only ever added."""
-        return self._table("raw/daily_prices", RAW)
+        return Table(self.spark, self.raw_location, RAW, self._buckets)
 
     @cached_property
     def analytics(self) -> Table:
         """Metrics per bar. Rows are added or replaced, and can always be recomputed from `raw`."""
-        return self._table("analytics/price_metrics", ANALYTICS)
+        return Table(self.spark, self.analytics_location, ANALYTICS, self._buckets)
 
     @cached_property
     def accepted_bars(self) -> Table:

@@ -6,15 +6,18 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from closebook.analytics.revisions import version_history
 from closebook.functions.arrays import count_at_most
 from closebook.operators.components import component_roots, join_locally
+from closebook.operators.correlation import strong_links
 from closebook.operators.ordering import exact_medians, with_position
 from closebook.operators.rolling import Smoothing, with_preceding_maxima, with_smoothed
 from closebook.operators.skew import salted_join
+from closebook.operators.tiles import Tile
 from closebook.queries.audits_sql import BAR_VERSION_HISTORY
 from closebook.sources.inputs import Inputs
 from closebook.sources.scratch import new_location, shared_folder
@@ -90,6 +93,28 @@ def test_maxima_from_short_frames_equal_those_of_one_long_frame(spark, length):
     assert [row.most for row in rows] == [max(closes[:i][-length:], default=None) for i in range(len(closes))]
 
 
+@pytest.mark.parametrize(("min_correlation", "min_days"), [(0.7, 120), (0.3, 5), (0.99, 20)])
+def test_a_tile_loses_no_pair_to_holes_drifts_or_outliers(min_correlation, min_days):
+    rng, symbols, days = np.random.default_rng(0), 400, 250
+
+    def per_symbol(*choices: float) -> np.ndarray:
+        return rng.choice(choices, (symbols, 1))
+
+    returns = rng.normal(size=days) + rng.normal(size=(symbols, days)) * per_symbol(0, 0.1, 0.65, 1.5, 9)
+    returns = (returns + per_symbol(0, 0, 0, -3, 3, 500)) * per_symbol(1e-6, 1e-2)
+    returns[:, :3] *= per_symbol(1, 1, 1e5)
+    present = (rng.random(returns.shape) >= per_symbol(0, 0, 0.01, 0.4)) & (np.arange(days) >= per_symbol(0, 12, 125))
+    returns[~present] = 0
+    everyone = np.arange(symbols)
+    tile = Tile(pa.chunked_array([everyone]), returns, present, everyone, everyone, diagonal=True)
+
+    found = {(i, j): value for links in strong_links(tile, min_correlation, min_days) for i, j, _, value in zip(*links)}
+    exact = pd.DataFrame(returns.T).where(present.T).corr(min_periods=min_days).values
+    pairs = list(zip(*np.nonzero(np.triu(exact >= min_correlation, 1))))
+    assert len(pairs) > 1_000 and sorted(found) == pairs
+    np.testing.assert_allclose([found[pair] for pair in pairs], [exact[pair] for pair in pairs], rtol=1e-9)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (200, 200)]

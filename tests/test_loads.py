@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.operators.metrics import price_metrics
-from closebook.plans import loads, merges
+from closebook.plans import loads, maintenance, merges
 from closebook.plans.warehouse import Warehouse
 from closebook.sources.tables import Table
 from tests.compare import assert_same_rows
@@ -23,6 +23,17 @@ def stamps(table: Table, column: str) -> dict[datetime, int]:
     return dict(table.read().groupBy(column).count().collect())
 
 
+def test_setting_up_again_finds_the_layers_where_they_were_put(spark, tmp_path):
+    def warehouse() -> Warehouse:
+        return Warehouse(spark, tmp_path / "root", raw_location=tmp_path / "a", analytics_location=tmp_path / "b")
+
+    assert [table.read().count() for table in maintenance.run_setup(warehouse()).values()] == [0, 0]
+    for _ in range(2):
+        warehouse().adopt(bars(spark, A=[1, 2]))
+    assert [table.read().count() for table in maintenance.run_setup(warehouse()).values()] == [2, 0]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b"]
+
+
 def test_overlapping_loads_with_a_correction_and_a_late_bar_equal_one_full_load(spark, warehouse):
     tracked = lists(spark, "abc", "ABC")
     with_a_hole = payloads(spark, ("Abc", response(DAYS[:4] + DAYS[5:20])))
