@@ -16,7 +16,7 @@ from closebook.operators.universe import list_members
 from closebook.sources.scratch import checkpointed
 
 # A membership is a small row, but each one draws a whole history.
-_MEMBERS_PER_TASK = 10_000
+_MEMBERS_PER_TASK = 500
 _WEIGHT_COLUMNS = pa.schema(
     {
         "list_id": pa.int64(),

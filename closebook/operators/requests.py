@@ -18,7 +18,7 @@ from closebook.operators.skew import salted_join
 from closebook.schemas import BAR_VALUES, KEY, METRIC_VALUES
 
 # A request is a small row but is answered with up to 500, so a task takes far fewer than it would of other rows.
-_REQUESTS_PER_TASK = 20_000
+_REQUESTS_PER_TASK = 2_000
 
 
 def raw_pages(requests: DataFrame, raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def salted_join(
     on: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int = 50_000,
 ) -> DataFrame:
     """Join `facts` to a `lookup` with few rows per key, splitting each hot key over several tasks.
 

@@ -7,6 +7,9 @@ from closebook.functions.symbols import canonical_symbol
 from closebook.operators.ordering import with_position
 from closebook.operators.skew import salted_join
 
+# A payload holds a hundred bars or more, and is parsed in the task that joins it.
+_PAYLOADS_PER_TASK = 500
+
 
 def tracked_symbols(lists: DataFrame) -> DataFrame:
     """Each symbol named by any list, once and in its stored spelling. Only the `symbol` column is needed."""
@@ -27,8 +30,9 @@ def tracked_payloads(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     """The payloads requested for the given symbols, in whatever case the request was typed."""
     requested = payloads.withColumn("requested", canonical_symbol())
     wanted = symbols.select(F.col("symbol").alias("requested"))
-    kept = salted_join(requested, wanted, ["requested"], "left_semi", spread_by=["payload_id"], rows_per_task=10_000)
-    return kept.drop("requested")
+    return salted_join(
+        requested, wanted, ["requested"], "left_semi", spread_by=["payload_id"], rows_per_task=_PAYLOADS_PER_TASK
+    ).drop("requested")
 
 
 def stored_symbols(rows: DataFrame) -> DataFrame:
