@@ -50,52 +50,9 @@ def version_history(lines: DataFrame) -> DataFrame:
     One key may be delivered without limit, so no window spans a key. A range sort cuts the lines into even slices,
     runs are found within each slice, and one row per key and slice then carries the numbering across the cuts.
     """
-    values = F.struct(*BAR_VALUES)
-    sliced = accepted_bar_lines(lines).distinct().repartitionByRange(*KEY, *ARRIVAL_ORDER)
-    by_arrival = Window.partitionBy(*KEY, "slice").orderBy(*ARRIVAL_ORDER)
-    runs = checkpointed(
-        sliced.withColumn("slice", F.spark_partition_id())
-        .withColumns(
-            {
-                "opens_run": ~values.eqNullSafe(F.lag(values).over(by_arrival)),
-                "place": F.row_number().over(by_arrival),
-                "end": F.count("*").over(whole(by_arrival)) + 1,
-            }
-        )
-        .where("opens_run")
-        .select(
-            *KEY,
-            "slice",
-            *BAR_VALUES,
-            F.row_number().over(by_arrival).alias("run"),
-            (F.coalesce(F.lead("place").over(by_arrival), "end") - F.col("place")).alias("deliveries"),
-            F.col("received_at").alias("valid_from"),
-            F.lead("received_at").over(by_arrival).alias("valid_to"),
-        )
-    )
-
-    by_slice = Window.partitionBy(*KEY).orderBy("slice")
-    continues = F.col("first_values").eqNullSafe(F.lag("last_values").over(by_slice)).cast("int")
-    cuts = (
-        runs.groupBy(*KEY, "slice")
-        .agg(
-            F.max("run").alias("runs"),
-            F.min("valid_from").alias("starts_at"),
-            F.min_by(values, "run").alias("first_values"),
-            F.max_by(values, "run").alias("last_values"),
-        )
-        .withColumn("new_versions", F.col("runs") - continues)
-        .select(
-            *KEY,
-            "slice",
-            (F.sum("new_versions").over(so_far(by_slice)) - F.col("runs")).alias("offset"),
-            F.lead("starts_at").over(by_slice).alias("next_starts_at"),
-        )
-        .where((F.col("offset") > 0) | F.col("next_starts_at").isNotNull())
-    )
-    # Only a slice's first and last key can reach into another slice, so `cuts` has at most two rows per slice.
+    runs = checkpointed(_runs_within_slices(accepted_bar_lines(lines).distinct()))
     return (
-        runs.join(F.broadcast(cuts), [*KEY, "slice"], "left")
+        runs.join(F.broadcast(_cut_keys(runs)), [*KEY, "slice"], "left")
         .groupBy(*KEY, (F.col("run") + F.coalesce("offset", F.lit(0))).cast("int").alias("version"), *BAR_VALUES)
         .agg(
             F.sum("deliveries").alias("deliveries"),
@@ -194,6 +151,60 @@ def metrics_as_known(raw: DataFrame) -> DataFrame:
     return measured.where(F.col("own_vintage") == vintage).select(*KEY, *METRIC_VALUES, "known_bars")
 
 
+def _runs_within_slices(lines: DataFrame) -> DataFrame:
+    """One row per run of equal lines, numbered within its key and `slice`. The slices differ between evaluations."""
+    values = F.struct(*BAR_VALUES)
+    sliced = lines.repartitionByRange(*KEY, *ARRIVAL_ORDER)
+    by_arrival = Window.partitionBy(*KEY, "slice").orderBy(*ARRIVAL_ORDER)
+    return (
+        sliced.withColumn("slice", F.spark_partition_id())
+        .withColumns(
+            {
+                "opens_run": ~values.eqNullSafe(F.lag(values).over(by_arrival)),
+                "place": F.row_number().over(by_arrival),
+                "end": F.count("*").over(whole(by_arrival)) + 1,
+            }
+        )
+        .where("opens_run")
+        .select(
+            *KEY,
+            "slice",
+            *BAR_VALUES,
+            F.row_number().over(by_arrival).alias("run"),
+            (F.coalesce(F.lead("place").over(by_arrival), "end") - F.col("place")).alias("deliveries"),
+            F.col("received_at").alias("valid_from"),
+            F.lead("received_at").over(by_arrival).alias("valid_to"),
+        )
+    )
+
+
+def _cut_keys(runs: DataFrame) -> DataFrame:
+    """For each key that spans slices: the versions before each slice, and when its next slice starts.
+
+    Only a slice's first and last key can reach into another, so there are at most two rows per slice.
+    """
+    values = F.struct(*BAR_VALUES)
+    by_slice = Window.partitionBy(*KEY).orderBy("slice")
+    continues = F.col("first_values").eqNullSafe(F.lag("last_values").over(by_slice)).cast("int")
+    return (
+        runs.groupBy(*KEY, "slice")
+        .agg(
+            F.max("run").alias("runs"),
+            F.min("valid_from").alias("starts_at"),
+            F.min_by(values, "run").alias("first_values"),
+            F.max_by(values, "run").alias("last_values"),
+        )
+        .withColumn("new_versions", F.col("runs") - continues)
+        .select(
+            *KEY,
+            "slice",
+            (F.sum("new_versions").over(so_far(by_slice)) - F.col("runs")).alias("offset"),
+            F.lead("starts_at").over(by_slice).alias("next_starts_at"),
+        )
+        .where((F.col("offset") > 0) | F.col("next_starts_at").isNotNull())
+    )
+
+
 def _compare_with_part(bars: DataFrame, in_part: Column) -> DataFrame:
     """Add to each bar its metrics `from_all` bars and `from_part` of them, and `overflow` on either side.
 

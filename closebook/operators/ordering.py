@@ -17,7 +17,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequen
 
     A range sort cuts the rows into even slices whatever the sizes of the groups. A row's position is its place in
     its slice plus the group's rows in earlier slices. Those offsets are broadcast: there is one per slice and one
-    more per group, so `groups` must be few, such as months.
+    more per group, so `groups` must be few and never null, such as months.
     """
     sliced = checkpointed(
         rows.orderBy(*groups, *order).withColumns(
@@ -46,7 +46,7 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     Spark's own median gathers a group in the memory of one task. Here a quantile sketch first brackets the middle.
     A second pass collapses everything below and above the bracket into one row each, so that only a few thousandths
     of a group are ever ordered. `rows` is read twice, and one bracket per group is broadcast, so `groups` must be
-    few, such as dates.
+    few and never null, such as dates.
     """
     margin = 3 / _SKETCH_ACCURACY
     brackets = rows.groupBy(*groups).agg(
