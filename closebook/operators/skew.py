@@ -1,14 +1,55 @@
 """Joins and de-duplication that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key outside the hottest 1,000 holds at most a thousandth of the rows; adaptive execution deals with those.
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 10_000
+from closebook.sources.scratch import checkpointed
+
+# Up to this many hot keys, of 16 bytes each, are broadcast. More are joined by a shuffle.
+_BROADCAST_KEYS = 200_000
+
+
+class SaltedRows:
+    """Rows whose hot keys are counted once, to be split over several tasks in any number of joins.
+
+    Every key with more than `rows_per_task` rows gets as many salts as it needs. A row's salt is drawn from
+    `spread_by` and from its partition, so that identical rows spread too.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_task: int = 50_000):
+        self.facts, self.on, self.spread_by = facts, list(on), list(spread_by)
+        hot = (
+            facts.groupBy(F.xxhash64(*on).alias("key_hash"))
+            .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("salts"))
+            .where(F.col("salts") > 1)
+        )
+        few = hot.limit(_BROADCAST_KEYS + 1).toArrow()
+        if len(few) > _BROADCAST_KEYS:
+            self._hot = checkpointed(hot)
+        else:
+            self._hot = F.broadcast(facts.sparkSession.createDataFrame(few)) if len(few) else None
+
+    def join(self, lookup: DataFrame, how: str) -> DataFrame:
+        """Join to a `lookup` with few rows per key. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+        Only the hot keys' lookup rows are copied for each salt, and without any this is a plain join.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would repeat the copied lookup rows")
+        if self._hot is None:
+            return self.facts.join(lookup, self.on, how)
+        salts = F.coalesce("salts", F.lit(1))
+        drawn = F.pmod(F.hash(*self.spread_by, F.spark_partition_id()), salts)
+        salted = self._with_salts(self.facts).select(*self.facts.columns, drawn.alias("salt"))
+        every = F.explode(F.sequence(F.lit(0), salts - 1))
+        copied = self._with_salts(lookup).select(*lookup.columns, every.alias("salt"))
+        return salted.join(copied, [*self.on, "salt"], how).drop("salt")
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        key = (F.col(name).cast(self.facts.schema[name].dataType.simpleString()) for name in self.on)
+        return rows.join(self._hot, F.xxhash64(*key) == F.col("key_hash"), "left")
 
 
 def salted_join(
@@ -19,27 +60,8 @@ def salted_join(
     spread_by: Sequence[str],
     rows_per_task: int = 50_000,
 ) -> DataFrame:
-    """Join `facts` to a `lookup` with few rows per key, splitting each hot key over several tasks.
-
-    A first pass counts the facts per key. A key with more than `rows_per_task` facts gets a salt, drawn from
-    `spread_by` and from the row's partition so that identical rows spread too. Only the hot keys' lookup rows are
-    copied for each salt, and without any this is a plain join. `how` is `inner`, `left`, `left_semi` or `left_anti`.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    key_hash = F.xxhash64(*on)
-    counts = facts.groupBy(key_hash.alias("key_hash")).count()
-    hot = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hot:
-        return facts.join(lookup, list(on), how)
-
-    hashes = [row["key_hash"] for row in hot]
-    salt_counts = [min(math.ceil(row["count"] / rows_per_task), _MAX_SALTS) for row in hot]
-    salts_by_hash = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(salt_counts))
-    salts = F.when(key_hash.isin(hashes), salts_by_hash[key_hash]).otherwise(1)
-    salted_facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
-    copied_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(copied_lookup, [*on, "salt"], how).drop("salt")
+    """Join `facts` to a `lookup` with few rows per key, splitting each hot key over several tasks."""
+    return SaltedRows(facts, on, spread_by, rows_per_task).join(lookup, how)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
