@@ -12,7 +12,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.frames import let, text_or_empty, texts_of
+from closebook.functions.logic import using
+from closebook.llm.frames import text_or_empty, texts_of
 
 _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.35, 0.25
@@ -139,7 +140,8 @@ def mask_personal_data(
     """
     text = F.col("text")
     spans = personal_spans(text_or_empty(), recognizers, threshold)
-    return docs.withColumn("text", let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text)))
+    masked = using(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))
+    return docs.withColumn("text", masked)
 
 
 def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, threshold: float = 0.5) -> Column:
@@ -168,10 +170,10 @@ def _scored_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
         return F.transform(_running(strides, add), span).cast(_SPANS)
 
     def if_any(matches: Column) -> Column:
-        spans = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        spans = using(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPANS))
 
-    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
+    return using(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
 def _mentions(text: Column, words: str) -> Column:
@@ -190,7 +192,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         starts = F.sequence(F.lit(1), F.size(items), F.lit(_RUNNING_BLOCK))
         return F.transform(starts, lambda start: F.slice(items, start, _RUNNING_BLOCK))
 
-    return F.flatten(F.aggregate(let(values, blocks), F.array().cast("array<array<int>>"), extend))
+    return F.flatten(F.aggregate(using(values, blocks), F.array().cast("array<array<int>>"), extend))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -209,4 +211,4 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, piece), between(F.element_at(reached, -1), F.length(text)))
 
     furthest = _running(spans["end"], F.greatest)
-    return let(F.encode(text, "UTF-32"), lambda wide: let(furthest, lambda reached: rewritten(wide, reached)))
+    return using(F.encode(text, "UTF-32"), lambda wide: using(furthest, lambda reached: rewritten(wide, reached)))
