@@ -108,31 +108,35 @@ class Decoder:
         return "".join(self.feed(ids[at : at + _STEP_TOKENS], at + _STEP_TOKENS >= len(ids)) for at in steps)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Per row: `doc_id`, `n_tokens` and `ids`, an array or, if `packed`, little-endian unsigned 32-bit integers.
 
     The spelling of a special token in a text becomes that token, and none is added. A null or empty text has no ids.
-    Nothing is shuffled.
+    `decoded` adds a column of that name with the text of the ids, from the same task. Nothing is shuffled.
     """
-    encoder, specials = Encoder(vocabulary), vocabulary.specials
+    encoder, decoder, specials = Encoder(vocabulary), Decoder(vocabulary), vocabulary.specials
 
     def word_ids(word: bytes) -> bytes:
         return array("I", [specials[word]]).tobytes() if word in specials else encoder.encode(word)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = lru_cache(_REMEMBERED_WORDS)(word_ids)
-        for chunk in buffers.chunks(batches, "text", 1 << 22):
+        for chunk in buffers.chunks(batches, "text", 1 << 21):
             words, word_offsets = split_words(chunk["text"], specials)
             distinct = pa.array(list(map(remembered, words.dictionary.to_numpy(False))), pa.large_binary())
             data, byte_offsets = buffers.flat_bytes(distinct.take(words.indices))
             ids, offsets = data.view(np.int32), byte_offsets[word_offsets] // 4
+            found = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets)}
             if packed:
-                sequences = buffers.binary_array(ids.astype("<u4"), offsets)
+                found["ids"] = buffers.binary_array(ids.astype("<u4"), offsets)
             else:
-                sequences = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets), "ids": sequences})
+                found["ids"] = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+            if decoded:
+                found["decoded"] = [decoder.decode(sequence) for sequence in np.split(ids, offsets[1:-1])]
+            yield pa.record_batch(found)
 
-    return texts_of(docs).mapInArrow(run, f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}")
+    columns = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
+    return texts_of(docs).mapInArrow(run, f"{columns}, decoded string" if decoded else columns)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

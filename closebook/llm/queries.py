@@ -79,12 +79,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
-    vocabulary = read_vocabulary()
-    return bpe.encode(read_table(spark, sf_dir), vocabulary, packed=True).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    return bpe.encode(read_table(spark, sf_dir), read_vocabulary(), packed=True, decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
