@@ -27,8 +27,9 @@ der die das und ist den von zu mit nicht  el los las que y en del por con para""
 
 # Votes are counted per pattern, and the at most 3 ** rules patterns are fitted in one process.
 _MOST_RULES = 12
-# Beliefs before any vote is seen, and how many documents each is worth.
-_PRIOR_ACCURACY, _PRIOR_GOOD, _PRIOR_DOCUMENTS = 0.8, 0.8, 10
+# Beliefs before any vote is seen, and how many documents each is worth: a rule seldom objects to a good document,
+# and sees only some of the ways to be a bad one.
+_PRIOR_GOOD, _PRIOR_RIGHT, _PRIOR_DOCUMENTS = 0.8, {KEEP: 0.97, REJECT: 0.35}, 10
 # Rules err together more often than the model assumes, so none is believed beyond this, however large the corpus.
 _HIGHEST_ACCURACY = 0.99
 _MOST_STEPS, _SETTLED = 10_000, 1e-7
@@ -142,7 +143,7 @@ def text_signals(texts: DataFrame) -> DataFrame:
 
 def fit_votes(patterns: Mapping[tuple[int, ...], int], rules: int) -> VoteModel:
     """Expectation-maximisation over the number of documents with each pattern of votes."""
-    model = VoteModel(_PRIOR_GOOD, (_PRIOR_ACCURACY,) * rules, (_PRIOR_ACCURACY,) * rules)
+    model = VoteModel(_PRIOR_GOOD, (_PRIOR_RIGHT[KEEP],) * rules, (_PRIOR_RIGHT[REJECT],) * rules)
     patterns = dict(sorted(patterns.items()))
     for _ in range(_MOST_STEPS):
         evidence, good, bad = model.evidence(), {}, {}
@@ -193,7 +194,7 @@ def _words_in_repeats(windows: Column) -> Column:
 def _accuracy(weights: Mapping[tuple[int, ...], float], rule: int, right_vote: int) -> float:
     right = sum(weight for votes, weight in weights.items() if votes[rule] == right_vote)
     cast = sum(weight for votes, weight in weights.items() if votes[rule] != ABSTAIN)
-    return min(_smoothed(right, cast, _PRIOR_ACCURACY), _HIGHEST_ACCURACY)
+    return min(_smoothed(right, cast, _PRIOR_RIGHT[right_vote]), _HIGHEST_ACCURACY)
 
 
 def _smoothed(part: float, total: float, prior: float) -> float:
