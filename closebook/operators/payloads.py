@@ -23,8 +23,11 @@ FAILED_STATUSES = ("malformed", *NOTICE_MEMBERS)
 BAR_FAULTS = ("bad_date", "missing_field", "bad_price", "bad_volume")
 
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-# Rounding a number such as 1e-999999999 would take a cast longer than any job may run.
-_ABSURD_EXPONENT = r"(?U)[eE]-\d{5}"
+_DECIMAL = r"^\s*([-+]?(?:\d++\.?\d*+|\.\d++))(?:[eE]([-+]?\d++))?\s*\z"
+_INTEGER = r"^\s*[-+]?\d++\s*\z"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,}])"
+_MORE_DIGITS_THAN_A_DOUBLE = r":\s*+-?[\d.]{16}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _END_MARK = "end of closebook document"
 _BAR_TEXT = struct_of(**dict.fromkeys(BAR_MEMBERS.values(), StringType()))
@@ -81,12 +84,12 @@ def _computed_once(**columns: Column) -> Column:
 
 
 def _with_series(payloads: DataFrame) -> DataFrame:
-    """Add `status` and `series`, the map from date text to a bar's five texts.
+    """Add `status` and `series`, the entries from date text to a bar's five texts.
 
     One pass over the body settles a well-formed series. Only the remaining bodies, which are mostly short notices,
     are looked at again to tell invalid JSON from valid JSON of another shape.
     """
-    body, response, series = F.col("body"), F.col("response"), F.col("series")
+    body, response, series = F.col("exact_body"), F.col("response"), F.col("series")
     regular = response[SERIES_MEMBER].isNotNull()
     other_members = F.when(~regular & _strict_object(body, StructType()).isNotNull(), F.json_object_keys(body))
 
@@ -98,25 +101,39 @@ def _with_series(payloads: DataFrame) -> DataFrame:
         status = status.when(has(member), name)
     has_series = has(SERIES_MEMBER)
     status = status.when(F.size(series) > 0, "ok").when(series.isNull() & has_series, "malformed").otherwise("empty")
+    entries = F.when(regular, F.map_entries(response[SERIES_MEMBER])).when(has_series, _irregular_series(body))
     return (
-        payloads.withColumn("response", _strict_object(body, _RESPONSE))
+        payloads.withColumn("exact_body", _with_exact_numbers(F.col("body")))
+        .withColumn("response", _strict_object(body, _RESPONSE))
         .withColumn("members", other_members)
-        .withColumn("series", F.when(regular, response[SERIES_MEMBER]).when(has_series, _irregular_series(body)))
+        .withColumn("series", entries)
         .withColumn("status", status)
     )
 
 
+def _member_values(pattern: str) -> str:
+    """A pattern for the next member value of that form, as group 2. Group 1 steps over whole strings to reach it."""
+    return rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{pattern}))*+:\s*+)({pattern})'
+
+
+def _with_exact_numbers(body: Column) -> Column:
+    """Put long bare numbers in quotes, which keeps their digits. `from_json` would read them through a double."""
+    quoted = F.regexp_replace(body, _member_values(_JSON_NUMBER), '$1"$2"')
+    return F.when(body.rlike(_MORE_DIGITS_THAN_A_DOUBLE), quoted).otherwise(body)
+
+
 def _strict_object(text: Column, members: StructType) -> Column:
     """`text` decoded, or null unless it is exactly one valid JSON object that fits `members`.
 
     `from_json` ignores whatever follows the first value. Putting the text in an array before an end mark makes
-    trailing content an error.
+    trailing content an error. The mark is the text's own hash, which the text cannot hold.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    mark = F.sha2(text, 256)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
     schema = struct_of(items=ArrayType(struct_of(members, **{_END_MARK: StringType()})), damage=StringType())
 
     def unframe(frame: Column) -> Column:
-        intact = frame["damage"].isNull() & F.get(frame["items"], 1)[_END_MARK].isNotNull()
+        intact = frame["damage"].isNull() & (F.get(frame["items"], 1)[_END_MARK] == mark)
         return F.when(intact, F.get(frame["items"], 0))
 
     return using(F.from_json(framed, schema, _STRICT_JSON), unframe)
@@ -125,16 +142,23 @@ def _strict_object(text: Column, members: StructType) -> Column:
 def _irregular_series(body: Column) -> Column:
     """The series decoded bar by bar, so that a bar that is not an object spoils only itself.
 
-    Decoding as text would make a string that spells an object look like one, so such a string loses its brace first.
+    Decoded as text, a string that spells an object looks like one. A copy with all strings emptied tells them apart.
     """
-    schema = struct_of(**{SERIES_MEMBER: MapType(StringType(), StringType())})
-    texts = F.from_json(F.regexp_replace(body, r'"\s*\{', '"'), schema)[SERIES_MEMBER]
-    return F.transform_values(texts, lambda _, text: F.from_json(text, _BAR_TEXT))
 
+    def entries(text: Column) -> Column:
+        schema = struct_of(**{SERIES_MEMBER: MapType(StringType(), StringType())})
+        return F.map_entries(F.from_json(text, schema)[SERIES_MEMBER])
+
+    def decoded(entry: Column, shape: Column) -> Column:
+        bar = F.when(shape["value"].startswith("{"), F.from_json(entry["value"], _BAR_TEXT))
+        return F.struct(entry["key"].alias("key"), bar.alias("value"))
+
+    return F.zip_with(entries(body), entries(F.regexp_replace(body, _member_values(_JSON_STRING), '$1""')), decoded)
 
-def _last_entries(series: Column) -> Column:
-    """The entries of a decoded map, keeping only the last of a repeated key."""
-    entries, keys = F.map_entries(series), F.map_keys(series)
+
+def _last_entries(entries: Column) -> Column:
+    """The entries, keeping only the last of a repeated key."""
+    keys = entries["key"]
     numbered = F.transform(entries, lambda entry, place: F.struct(entry["key"], place, entry.alias("entry")))
 
     def last_of_each_key(ordered: Column) -> Column:
@@ -145,17 +169,33 @@ def _last_entries(series: Column) -> Column:
 
 
 def _typed_bar(entry: Column) -> Column:
-    """One series entry as a typed bar, with null for any value that is missing or invalid."""
+    """One series entry as a typed bar, with null for any value that is missing or invalid.
+
+    Nearly all bars hold only digits and points, and for those a plain cast is right.
+    """
     day, text = entry["key"], {name: entry["value"][member] for name, member in BAR_MEMBERS.items()}
 
-    def price(text: Column) -> Column:
-        return F.when(~(text.contains("-") & text.rlike(_ABSURD_EXPONENT)), text.try_cast(PRICE))
+    def typed(numbers: dict[str, Column]) -> Column:
+        return F.struct(
+            F.when(day.rlike(_ISO_DATE), day.try_cast("date")).alias("date"),
+            *(numbers[name].try_cast(PRICE).alias(name) for name in PRICES),
+            numbers["volume"].try_cast("bigint").alias("volume"),
+            any_null(text.values()).alias("incomplete"),
+        )
 
-    return F.struct(
-        F.when(day.rlike(_ISO_DATE), day.try_cast("date")).alias("date"),
-        *(price(text[name]).alias(name) for name in PRICES),
-        text["volume"].try_cast("bigint").alias("volume"),
-        any_null(text.values()).alias("incomplete"),
+    castable = {name: _castable_price(text[name]) for name in PRICES}
+    castable["volume"] = F.when(text["volume"].rlike(_INTEGER), text["volume"])
+    return F.when(F.concat(*text.values()).rlike(r"[^\d.]"), typed(castable)).otherwise(typed(text))
+
+
+def _castable_price(text: Column) -> Column:
+    """The text of a decimal number, or null. Far exponents are settled here, since a cast would take for ever."""
+    mantissa, exponent = F.regexp_extract(text, _DECIMAL, 1), F.regexp_extract(text, _DECIMAL, 2).try_cast("double")
+    far = F.length(mantissa) + PRICE.precision
+    return (
+        F.when(mantissa == "", None)
+        .when(~mantissa.rlike("[1-9]") | (exponent < -far), "0")
+        .when(exponent.isNull() | (exponent <= far), text)
     )
 
 
