@@ -1,5 +1,6 @@
 """The tables that the jobs maintain, under one root folder."""
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from closebook.plans.concurrency import together
 from closebook.schemas import KEY, struct_of
 from closebook.sources.tables import Table, TableSpec
 
+# The sizes of side tables against a layer: few deliveries are refused, and a report has one row for a whole history.
+_QUARANTINE_SHARE, _REPORT_SHARE = 1 / 16, 1 / 256
 _LINE = ("batch_id", "line_no")
 _REPORT_COLUMNS = struct_of(
     run_id=StringType(),
@@ -22,11 +25,13 @@ _REPORT_COLUMNS = struct_of(
 )
 
 RAW = TableSpec(schemas.RAW, KEY, ("symbol",))
-ANALYTICS = TableSpec(schemas.ANALYTICS, KEY, ("symbol",))
+ANALYTICS = TableSpec(schemas.ANALYTICS, KEY, ("symbol",), quarters_of="date")
 ACCEPTED_BARS = TableSpec(struct_of(schemas.DELIVERY_FIELDS, schemas.BARS), _LINE, _LINE)
 REJECTED_PAYLOADS = TableSpec(
     struct_of(schemas.PAYLOADS, reason=StringType(), bad_bars=IntegerType()), ("payload_id",), ("payload_id",)
 )
+UNLANDED_PAYLOADS = TableSpec(struct_of(schemas.PAYLOADS, reason=StringType()), ("payload_id",), ("payload_id",))
+STRAY_FILES = TableSpec(struct_of(path=StringType()), ("path",), ("path",))
 REFUSED_BARS = TableSpec(struct_of(schemas.INCOMING_BARS, reason=StringType()), _LINE, _LINE)
 REFUSED_METRICS = TableSpec(struct_of(schemas.INCOMING_METRICS, reason=StringType()), _LINE, _LINE)
 LOAD_REPORTS = TableSpec(_REPORT_COLUMNS, ("symbol", "run_id"), ("symbol",))
@@ -72,22 +77,32 @@ class Warehouse:
     @cached_property
     def rejected_payloads(self) -> Table:
         """Responses that could not be loaded, untouched, with the reason."""
-        return self._table("quarantine/payloads", REJECTED_PAYLOADS)
+        return self._table("quarantine/payloads", REJECTED_PAYLOADS, _QUARANTINE_SHARE)
 
     @cached_property
     def refused_bars(self) -> Table:
         """All lines of refused batches of bars, with the reason."""
-        return self._table("quarantine/bars", REFUSED_BARS)
+        return self._table("quarantine/bars", REFUSED_BARS, _QUARANTINE_SHARE)
 
     @cached_property
     def refused_metrics(self) -> Table:
         """All lines of refused batches of metrics, with the reason."""
-        return self._table("quarantine/metrics", REFUSED_METRICS)
+        return self._table("quarantine/metrics", REFUSED_METRICS, _QUARANTINE_SHARE)
 
     @cached_property
     def load_reports(self) -> Table:
         """What every run did for each symbol."""
-        return self._table("reports/loads", LOAD_REPORTS)
+        return self._table("reports/loads", LOAD_REPORTS, _REPORT_SHARE)
+
+    @cached_property
+    def unlanded_payloads(self) -> Table:
+        """Responses that could not become landed files, with the reason."""
+        return self._table("reports/unlanded", UNLANDED_PAYLOADS, _REPORT_SHARE)
+
+    @cached_property
+    def stray_files(self) -> Table:
+        """Files in a landing folder whose path gives no symbol, id or fetch time."""
+        return self._table("reports/stray_files", STRAY_FILES, _REPORT_SHARE)
 
     def adopt(self, raw: DataFrame | None = None, analytics: DataFrame | None = None) -> "Warehouse":
         """Take over the rows of layers kept elsewhere until now, with their timestamps. Stored keys are left alone."""
@@ -99,5 +114,6 @@ class Warehouse:
         together(self.spark, *writes)
         return self
 
-    def _table(self, name: str, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", spec, self._buckets)
+    def _table(self, name: str, spec: TableSpec, share: float = 1) -> Table:
+        buckets = math.ceil(share * (self._buckets or self.spark.sparkContext.defaultParallelism))
+        return Table(self.spark, f"{self.root}/{name}", spec, buckets)

@@ -1,21 +1,22 @@
 """Keyed Parquet tables with insert-if-absent and upsert.
 
 Plain Parquet cannot update a row, and overwriting files in place loses data when a job stops halfway. So every
-write goes to a new numbered folder and counts only once Spark has marked it with `_SUCCESS`:
+write goes to a new numbered folder and counts only once it is marked with `_SUCCESS`:
 
-    raw/0000000000-create-64/               an empty table with 64 buckets
-    raw/0000000001-base-64/bucket=0/...     the whole table
-    raw/0000000002-append-64/bucket=5/...   more rows
-    raw/0000000003-rewrite-64/bucket=5/...  the new content of the buckets it holds
+    0000000000-create-64/                           an empty table with 64 buckets
+    0000000001-base-64/bucket=0/period=20243/...    the whole table
+    0000000002-append-64/bucket=5/period=20244/...  more rows
+    0000000003-rewrite-64/bucket=5/period=20244/... the new content of the parts it holds
 
-Rows are hashed into buckets and sorted by key within files, so a small write rewrites few buckets and a read of
-one symbol opens one. A table takes one writer at a time and any number of readers. Nothing is ever deleted here;
-`Table.superseded` lists what a retention job may remove.
+Rows are hashed into buckets, optionally cut by period, and sorted by key within files. So a small write rewrites few
+parts and a read of one symbol opens one bucket. A table takes one writer at a time and any number of readers; a write
+that finds that another has finished meanwhile fails unmarked. Nothing is ever deleted here; `Table.superseded` lists
+what a retention job may remove.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,21 +30,27 @@ from closebook.sources.files import Folder
 _BUCKET_BYTES = 256 << 20
 _SMALLEST_BUCKET_BYTES = 64 << 10
 _MOST_BUCKETS = 50_000
-# Nearly any batch touches every bucket of a table this small, so finding out which ones is not worth a job.
-_FEW_BUCKETS = 16
 _DELTA_ENCODED = (DateType, DecimalType, LongType)
 _SCHEMA_FILE = "_schema.txt"
 _UPSERTED = "_upserted"
 _WRITE_FOLDER = re.compile(r"\d{10}-(create|base|append|rewrite)-(\d+)(?:-([\w-]+))?")
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table during this write, which was left without effect and can be repeated."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, the columns it is unique on, and those among them that choose a row's bucket."""
+    """A table's columns, the columns it is unique on, and those among them that choose a row's bucket.
+
+    `quarters_of` names a date or time in the key by whose calendar quarter each bucket is cut into parts.
+    """
 
     schema: StructType
     key: tuple[str, ...]
     bucket_by: tuple[str, ...]
+    quarters_of: str | None = None
 
 
 class _Write(NamedTuple):
@@ -101,7 +108,7 @@ class Table:
         return rows
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """Whole buckets, among them all that `rows` fall into. `rows` needs only the `bucket_by` columns."""
+        """The parts that `rows` fall into, or their whole buckets if `rows` has only the `bucket_by` columns."""
         return self._read_near(rows, ranges=())
 
     def append(self, rows: DataFrame, label: str | None = None, split_by: Column | None = None) -> DataFrame:
@@ -109,20 +116,21 @@ class Table:
 
         `split_by` keeps separate files for each of its values.
         """
-        return self._scan([self._write(rows, "append", label=label, split_by=split_by)])
+        return self._scan([self._write(rows, "append", self._writes(), label=label, split_by=split_by)])
 
     def insert_absent(self, rows: DataFrame, label: str | None = None, scope: DataFrame | None = None) -> DataFrame:
         """Add those of `rows` whose key is not stored, and return them as written. Keys in `rows` must be unique.
 
         A write that repeats the `label` of a finished one does nothing and returns what that one inserted.
         """
-        key = list(self.spec.key)
+        key, seen = list(self.spec.key), self._writes()
         ordered = [name for name in key if isinstance(self.spec.schema[name].dataType, (DateType, LongType))]
         stored_keys = self._read_near(rows if scope is None else scope, ranges=ordered).select(key)
-        return self.append(rows.join(stored_keys, key, "left_anti"), label)
+        return self._scan([self._write(rows.join(stored_keys, key, "left_anti"), "append", seen, label=label)])
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Insert `rows` or let them replace stored rows whole, and return them as written. Keys must be unique."""
+        seen = self._writes()
         fresh = self.clustered(rows.to(self.spec.schema)).withColumn(_UPSERTED, F.lit(True))
         stored = self.clustered(self.read_around(rows if scope is None else scope))
         precedence = Window.partitionBy(*self.spec.key).orderBy(F.desc(_UPSERTED))
@@ -132,24 +140,27 @@ class Table:
             .where(F.col("precedence") == 1)
         )
         flagged = struct_of(self.spec.schema, **{_UPSERTED: BooleanType()})
-        return self._scan([self._write(merged, "rewrite", schema=flagged)], flagged).where(_UPSERTED).drop(_UPSERTED)
+        written = self._write(merged, "rewrite", seen, schema=flagged)
+        return self._scan([written], flagged).where(_UPSERTED).drop(_UPSERTED)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Fold `rows` into the table: `combine` reduces them, together with the stored rows, to the rows to keep.
 
-        It must keep a row for every `bucket_by` value. Give a `label` if folding the same rows in twice would
+        It must keep a row in every part that it gets. Give a `label` if folding the same rows in twice would
         count them twice: a write that repeats the label of a finished one does nothing.
         """
+        seen = self._writes()
         both = self.read_around(rows).unionByName(rows.to(self.spec.schema))
-        self._write(combine(both), "rewrite", label=label)
+        self._write(combine(both), "rewrite", seen, label=label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(rows, "base")
+        self._write(rows, "base", self._writes())
 
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite the same rows as one sorted file per bucket, optionally with a new bucket count."""
-        self._write(self.read(), "base", buckets=buckets)
+        seen = self._writes()
+        self._write(self.read(), "base", seen, buckets=buckets)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle `rows` into one partition per bucket. Later windows and the write both reuse this shuffle."""
@@ -180,34 +191,36 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, hyphens and underscores: {label!r}")
         return folder
 
-    def _held(self, write: _Write) -> dict[int, str]:
-        return {int(path.rpartition("=")[2]): path for path in self.folder.glob(f"{write.folder}/bucket=*")}
+    def _held(self, write: _Write) -> dict[tuple[int, ...], str]:
+        """The folder of each part in a write, by its bucket and, if the table has them, its period."""
+        paths = self.folder.glob(f"{write.folder}/bucket=*" + ("/period=*" if self.spec.quarters_of else ""))
+        return {tuple(int(name.partition("=")[2]) for name in path.split("/")[1:]): path for path in paths}
 
-    def _current_paths(self, buckets: Iterable[int] | None = None) -> list[str]:
-        """The folders with the current rows of `buckets`, by default of all. Newer writes settle a bucket first."""
-        writes, paths = self._writes(), []
-        unsettled = set(range(writes[-1].buckets) if buckets is None else buckets)
-        for write in reversed(writes):
-            if write.kind == "create" or not unsettled:
+    def _current_paths(self, wanted: set[tuple[int, ...]] | None = None) -> list[str]:
+        """The folders with the current rows of the `wanted` parts or buckets, by default of all."""
+        rewritten, paths = set(), []
+        for write in reversed(self._writes()):
+            if write.kind == "create":
                 break
-            if len(unsettled) == write.buckets:
-                paths.append(write.folder)
-            else:
-                paths += [path for bucket, path in self._held(write).items() if bucket in unsettled]
+            whole = wanted is None and not rewritten
+            held = {} if whole and write.kind != "rewrite" else self._held(write)
+            current = (part for part in held if part not in rewritten)
+            chosen = [held[part] for part in current if wanted is None or part in wanted or part[:1] in wanted]
+            paths += [write.folder] if whole else chosen
             if write.kind == "rewrite":
-                unsettled -= self._held(write).keys()
+                rewritten |= held.keys()
             elif write.kind == "base":
                 break
         return paths
 
     def _read_near(self, rows: DataFrame, ranges: Sequence[str]) -> DataFrame:
-        """Read only the buckets of `rows`, and only as far as `rows` reach in each of the `ranges` columns."""
-        buckets = self.buckets
-        if buckets <= _FEW_BUCKETS or not self._current_paths():
-            return self.read()
+        """Read only the parts of `rows`, and only as far as `rows` reach in each of the `ranges` columns."""
+        latest = self._writes()[-1]
+        if latest.kind == "create":
+            return self._scan([])
         spans = [F.array(F.min(name), F.max(name)) for name in ranges]
-        touched, *bounds = rows.agg(F.collect_set(self._bucket(buckets)), *spans).first()
-        stored = self._scan(self._current_paths(touched))
+        touched, *bounds = rows.agg(F.collect_set(F.struct(*self._parts(rows, latest.buckets).values())), *spans).first()
+        stored = self._scan(self._current_paths(set(map(tuple, touched))))
         for name, (low, high) in zip(ranges, bounds):
             stored = stored.where(F.col(name).between(low, high))
         return stored
@@ -223,11 +236,18 @@ class Table:
         values = (F.col(name).cast(self.spec.schema[name].dataType) for name in self.spec.bucket_by)
         return F.pmod(F.hash(*values), F.lit(buckets))
 
+    def _parts(self, rows: DataFrame, buckets: int) -> dict[str, Column]:
+        """What names a row's part, as far as the columns of `rows` tell."""
+        parts, dated = {"bucket": self._bucket(buckets)}, self.spec.quarters_of
+        if dated in rows.columns:
+            parts["period"] = F.coalesce(10 * F.year(dated) + F.quarter(dated), F.lit(0))
+        return parts
+
     def _file_options(self) -> dict[str, str]:
         """Sorted rows differ little from their neighbours, so delta encoding halves the size that dictionaries give."""
         numbers = [field.name for field in self.spec.schema if isinstance(field.dataType, _DELTA_ENCODED)]
         return {
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "parquet.writer.version": "v2",
             **{f"parquet.enable.dictionary#{name}": "false" for name in numbers},
         }
@@ -236,19 +256,20 @@ class Table:
         self,
         rows: DataFrame,
         kind: str,
+        seen: list[_Write],
         *,
         label: str | None = None,
         buckets: int | None = None,
         split_by: Column | None = None,
         schema: StructType | None = None,
     ) -> str:
-        writes = self._writes()
-        for write in writes:
+        """Write `rows`, which were derived from the table as the writes in `seen` left it."""
+        for write in seen:
             if label is not None and write.label == label:
                 return write.folder
-        buckets = buckets or writes[-1].buckets
+        buckets = buckets or seen[-1].buckets
         folder = self._next_folder(kind, buckets, label)
-        rows, layout = rows.to(schema or self.spec.schema), {"bucket": self._bucket(buckets)}
+        rows, layout = rows.to(schema or self.spec.schema), self._parts(rows, buckets)
         if split_by is None:
             rows = rows.repartition(buckets, *self.spec.bucket_by)
         else:
@@ -261,4 +282,7 @@ class Table:
             .partitionBy(*layout)
             .parquet(self.folder.path(folder))
         )
+        if self._writes() != seen:
+            raise ConcurrentWrite(f"another writer changed {self.folder.location} while {folder} was being written")
+        self.folder.write_text(f"{folder}/_SUCCESS", "")
         return folder

@@ -23,6 +23,7 @@ class ReadDemand(StreamJob):
         struct_of(window_start=TimestampNTZType(), symbol=StringType(), requests=LongType()),
         key=("window_start", "symbol"),
         bucket_by=("symbol",),
+        quarters_of="window_start",
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """Keyed tables: conflicts, stops halfway, pruning and compaction."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from closebook.plans.maintenance import run_compaction
 from closebook.schemas import RAW, struct_of
-from closebook.sources.tables import Table, TableSpec, buckets_for
+from closebook.sources.tables import ConcurrentWrite, Table, TableSpec, buckets_for
 from tests.made_up import frame
 
 SPEC = TableSpec(struct_of(name=StringType(), day=LongType(), value=LongType()), ("name", "day"), ("name",))
@@ -104,5 +105,33 @@ def test_a_large_table_touches_only_the_buckets_concerned(spark, tmp_path):
     assert len({re.search(r"bucket=\d+", path)[0] for path in found.inputFiles()}) == 1
 
 
+def test_an_upsert_of_recent_dates_leaves_older_files_alone(spark, tmp_path):
+    spec = TableSpec(struct_of(name=StringType(), day=DateType(), value=LongType()), ("name", "day"), ("name",), "day")
+    stored = [(f"n{i}", date(2024, month, 1), 0) for i in range(8) for month in range(1, 13)]
+    table = Table(spark, tmp_path, spec, buckets=2)
+    table.append(frame(spark, stored, spec.schema))
+    before = set(table.read().inputFiles())
+    recent = [(name, day, 1) for name, day, _ in stored if day.month == 12]
+    table.upsert(frame(spark, recent, spec.schema))
+    assert {re.search(r"period=\d+", path)[0] for path in before ^ set(table.read().inputFiles())} == {"period=20244"}
+    table.upsert(frame(spark, [("n0", date(2024, 1, 1), 2)], spec.schema))
+    assert sorted(table.read().collect()) == [("n0", date(2024, 1, 1), 2), *((n, d, d.month // 12) for n, d, _ in stored[1:])]
+    assert table.lookup(F.lit("n0")).count() == 12
+
+
+def test_a_write_that_another_overtakes_fails_without_effect(table, monkeypatch):
+    other, read_around = Table(table.spark, table.folder.location, SPEC), table.read_around
+
+    def read_and_be_overtaken(rows):
+        snapshot = read_around(rows)
+        other.upsert(batch(table, ("n0", 1, 7)))
+        return snapshot
+
+    monkeypatch.setattr(table, "read_around", read_and_be_overtaken)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(batch(table, ("n0", 2, 8)))
+    assert rows_of(table) == [("n0", 1, 7), *sorted(STORED)[1:]]
+
+
 def test_bucket_counts_follow_the_size(spark):
     assert [buckets_for(spark, size) for size in (0, 100 << 20, 1 << 40)] == [2, 4, 4096]
