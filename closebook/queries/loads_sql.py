@@ -16,14 +16,25 @@ from closebook.queries.setting_sql import (
 )
 from closebook.schemas import ANALYTICS, METRIC_VALUES, RAW
 
-_FETCHED_BARS = f"""
-SELECT bars.symbol, date, {BAR}, {RUN_AT} AS ingested_at
-FROM ({PAYLOAD_BARS}) bars JOIN price_payloads USING (payload_id)
-WHERE bars.symbol IN ({TRACKED})
-QUALIFY row_number() OVER (PARTITION BY bars.symbol, date ORDER BY fetched_at, payload_id) = 1"""
+
+def _fetched_bars(stamp: str, chosen: str = "true") -> str:
+    return f"""
+    SELECT bars.symbol, date, {BAR}, {stamp} AS ingested_at
+    FROM ({PAYLOAD_BARS}) bars JOIN (FROM price_payloads WHERE {chosen}) USING (payload_id)
+    WHERE bars.symbol IN ({TRACKED})
+    QUALIFY row_number() OVER (PARTITION BY bars.symbol, date ORDER BY fetched_at, payload_id) = 1"""
+
+
+_FETCHED_BARS = _fetched_bars(RUN_AT)
 
 _ANSWERED = f"SELECT upper(symbol) FROM price_payloads ANTI JOIN ({PAYLOAD_QUARANTINE}) USING (payload_id)"
 
+LANDED_BARS_WITH_METRICS = f"""
+WITH stored AS ({inserted(_fetched_bars("fetched_at", "symbol <> ''"))}),
+     answered AS (FROM stored WHERE symbol <> '' AND symbol IN ({_ANSWERED}) AND symbol IN ({TRACKED}))
+SELECT symbol, date, {BAR}, ingested_at, {SIX_METRICS}
+FROM stored LEFT JOIN (SELECT * EXCLUDE (close) FROM ({metrics_of("answered")})) USING (symbol, date)"""
+
 
 def _refreshed(bars: str) -> str:
     return upserted(f"SELECT *, {RUN_AT} AS calculated_at FROM ({metrics_of(f'({bars})')})")

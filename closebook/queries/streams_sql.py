@@ -1,6 +1,6 @@
 """The final results of `closebook.queries.streams` in DuckDB's SQL."""
 
-from closebook.queries.loads_sql import ANSWERED_HISTORIES
+from closebook.queries.loads_sql import ANSWERED_HISTORIES, LANDED_BARS_WITH_METRICS
 from closebook.queries.payloads_sql import PAYLOAD_STATUS
 from closebook.queries.setting_sql import BAR, BY_DATE, is_nan, last, metrics_of, rounded
 
@@ -14,6 +14,8 @@ FROM ({PAYLOAD_STATUS}) JOIN (SELECT * EXCLUDE (symbol) FROM price_payloads) USI
 
 INCREMENTAL_LOAD_STREAM = metrics_of(f"({ANSWERED_HISTORIES})")
 
+LANDED_LOAD_STREAM = LANDED_BARS_WITH_METRICS
+
 STREAM_FIRST_BARS = f"""
 SELECT symbol, date, {BAR}, batch_id, received_at FROM ({_USABLE_LINES})
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at, batch_id, line_no) = 1"""

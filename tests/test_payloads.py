@@ -3,10 +3,9 @@
 import json
 import random
 import re
-from datetime import date, timedelta
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from closebook.functions.times import utc_now
 from closebook.operators.payloads import (
     BAR_MEMBERS,
     NOTICE_MEMBERS,
@@ -15,7 +14,7 @@ from closebook.operators.payloads import (
     parse_payloads,
     with_status,
 )
-from closebook.sources.landing import land_payloads, read_landed
+from closebook.sources.landing import land_payloads, read_landed, unlandable
 from tests.compare import assert_same_rows
 from tests.made_up import payloads, response
 
@@ -42,6 +41,7 @@ STATUSES = {
     **dict.fromkeys([None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "<html>"], ("malformed", None)),
     **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}'], ("malformed", None)),
     **dict.fromkeys([GOOD[:-1], GOOD + "}", GOOD + GOOD, "{},{}", "{}]}", '{"Note": "x"} x'], ("malformed", None)),
+    **{GOOD + ',{"end of closebook document":""}' + end: ("malformed", None) for end in ("", "]}")},
     **{f"{{{SERIES}: {value}}}": ("malformed", None) for value in ("null", "[]", "[{}]", '""', '"{}"', "1")},
 }
 
@@ -53,6 +53,7 @@ REASONS = {
     response([*DAY, ("2024-01-02", "oops")]): ("bad_price", 1),
     response([("2024-01-03", "oops"), ("soon", 1), ("soon", 1), *DAY]): ("bad_date", 2),
     GOOD[:-2] + ', "2024-01-03": 5, "2024-01-04": null, "2024-01-05": [], "2024-01-06": {}}}': ("missing_field", 4),
+    response(DAY, open="{10.5").replace("\n", '"2024-01-02": 5,', 1): ("bad_price", 1),
     response(DAY, close=None, volume="x"): ("missing_field", 1),
     **{
         response([(day, 1)]): ("bad_date", 1)
@@ -60,12 +61,12 @@ REASONS = {
     },
     **{
         response(DAY, open=value): ("bad_price", 1)
-        for value in ("NaN", "Infinity", "1e8", "99999999.99995", "1_0", "1,000", "", "1d", "0x1", "1e-999999999")
+        for value in ("NaN", "Infinity", "1e8", "99999999.99995", "1_0", "1,000", "", "1d", "0x1", "1e999999999", "5\0")
     },
     **{response(DAY, open=value): ("bad_price", 1) for value in (True, [1])},
     **{
         response(DAY, volume=value): ("bad_volume", 1)
-        for value in ("1.5", "1.", 1.0, "1e3", "1_000", "", "9223372036854775808", 2**63, False)
+        for value in ("1.5", "1.", 1.0, "1e3", "1_000", "", "9223372036854775808", 2**63, False, "5\0")
     },
 }
 
@@ -100,6 +101,19 @@ def test_values_are_typed_and_the_last_of_a_repeated_date_counts(spark):
     assert rows == [(" É.B", date(2024, 1, 2), Decimal("-1.0001"), 150, Decimal("0.5"), 2, 2**63 - 1)]
 
 
+def test_prices_keep_their_own_digits_whether_quoted_or_bare(spark):
+    prices = {"1e-00001": "0.1", "1e-10000": "0", "1e-999999999": "0", "0e50": "0", "-15E+1": "-150", "5e-5": "0.0001"}
+    prices |= {"1.00004999999999999999": "1", "99999999.999949999999": "99999999.9999"}
+    cases = {
+        response(DAY, open="?").replace('"?"', spelling): Decimal(value)
+        for text, value in prices.items()
+        for spelling in (text, f'"{text}"')
+    }
+    cases['{"a": "b: 1.00004999999999999999, \\": 1.5}", ' + GOOD[1:]] = Decimal("10.5")
+    parsed = parse_payloads(payloads(spark, *(("A", body) for body in cases))).collect()
+    assert {row.body: row.reason or row.bars[0].open for row in parsed} == cases
+
+
 def bars_by_the_book(body: str) -> list[tuple] | None:
     """The bars that Python's own JSON parser and decimals find in a body, or None if it must be rejected."""
 
@@ -141,5 +155,5 @@ def test_landing_round_trips_any_symbol_and_body(spark, tmp_path):
     landing = str(tmp_path / "landing zone")
     assert [land_payloads(rows, landing) for rows in (sent.union(skipped), sent)] == [len(symbols), 0]
     found = read_landed(spark, landing)
-    assert_same_rows(found.select("payload_id", "symbol", "body"), sent.select("payload_id", "symbol", "body"))
-    assert abs(found.first().fetched_at - utc_now()) < timedelta(minutes=30)
+    assert_same_rows(found.drop("outputsize", "path"), sent.drop("outputsize"))
+    assert [row.reason for row in unlandable(sent.union(skipped)).collect()] == ["no_symbol"] * 2 + ["no_body"] * 2
