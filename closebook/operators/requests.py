@@ -21,6 +21,12 @@ from closebook.schemas import BAR_VALUES, KEY, METRIC_VALUES
 _REQUESTS_PER_TASK = 2_000
 
 
+def only_requested(rows: DataFrame, requests: DataFrame, endpoint: str) -> DataFrame:
+    """The rows of the symbols that any request to `endpoint` names. No other history needs computing or packing."""
+    named = requests.where(F.col("endpoint") == endpoint).select(canonical_symbol().alias("symbol")).distinct()
+    return rows.join(named, "symbol", "left_semi")
+
+
 def raw_pages(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """The page of bars for every valid request to the `raw` endpoint."""
     return _pages(requests.where(F.col("endpoint") == "raw"), raw, BAR_VALUES)

@@ -1,14 +1,17 @@
 """Reading the layers: single pages, the whole request log, and exports."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators import metrics, reads, requests, universe
 from closebook.operators.metrics import WindowSetting
 from closebook.operators.reads import Page
-from closebook.plans import exports
-from closebook.queries.setting import stored_bars
+from closebook.plans import exports, loads, serving
+from closebook.plans.warehouse import Warehouse
+from closebook.queries.setting import RUN_TIME, copied_warehouse, stored_bars
 from closebook.sources.inputs import Inputs
 from closebook.sources.scratch import new_location
 
@@ -32,6 +35,21 @@ def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return universe.stored_symbols(stored_bars(spark, folder))
 
 
+def load_then_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily load, then read the symbol list and a page of each layer knowing only the tables' location."""
+    inputs = Inputs(spark, folder)
+    loaded = copied_warehouse(inputs)
+    loads.run_daily_load(inputs.payloads(), inputs.read("tracked_symbols"), loaded, RUN_TIME)
+    warehouse = Warehouse(spark, loaded.root)
+    answers = {
+        "symbols": serving.symbol_list(warehouse).select("position", "symbol"),
+        "raw": serving.raw_page(warehouse, Page("zqxi", limit=10)),
+        "metrics": serving.metrics_page(warehouse, Page("zqxi", start=date(2024, 1, 1))),
+    }
+    named = (rows.select(F.lit(endpoint).alias("endpoint"), "*") for endpoint, rows in answers.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+
+
 def missing_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The tracked symbols for which a layer has no rows."""
     read = Inputs(spark, folder).read
@@ -51,13 +69,15 @@ def custom_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def raw_pages_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every logged request for bars."""
     read = Inputs(spark, folder).read
-    return requests.raw_pages(read("read_requests"), read("daily_prices"))
+    wanted = requests.only_requested(read("daily_prices"), read("read_requests"), "raw")
+    return requests.raw_pages(read("read_requests"), wanted)
 
 
 def metric_pages_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every logged request for metrics, freshly computed from whole histories."""
     read = Inputs(spark, folder).read
-    return requests.metric_pages(read("read_requests"), metrics.price_metrics(read("daily_prices")))
+    wanted = requests.only_requested(read("daily_prices"), read("read_requests"), "metrics")
+    return requests.metric_pages(read("read_requests"), metrics.price_metrics(wanted))
 
 
 def read_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `closebook.queries.reads` in DuckDB's SQL."""
 
-from closebook.queries.loads_sql import PRICE_METRICS
+from closebook.queries.loads_sql import DAILY_LOAD, INGEST_PRICES, PRICE_METRICS
 from closebook.queries.setting_sql import BAR, BY_DATE, TRACKED, last
 from closebook.schemas import METRIC_VALUES, PRICES
 
@@ -37,6 +37,16 @@ ORDER BY date DESC LIMIT 500 OFFSET 5"""
 
 LIST_SYMBOLS = "SELECT symbol, row_number() OVER (ORDER BY symbol) AS position FROM daily_prices GROUP BY symbol"
 
+LOAD_THEN_READ = f"""
+WITH loaded AS ({INGEST_PRICES})
+(SELECT 'symbols' AS endpoint, row_number() OVER (ORDER BY symbol) AS position, symbol FROM loaded GROUP BY symbol)
+UNION ALL BY NAME
+(SELECT 'raw' AS endpoint, row_number() OVER (ORDER BY date DESC) AS position, symbol, date, {_PUBLIC_BAR}
+ FROM loaded WHERE symbol = 'ZQXI' ORDER BY date DESC LIMIT 10)
+UNION ALL BY NAME
+(SELECT 'metrics' AS endpoint, row_number() OVER (ORDER BY date DESC) AS position, symbol, date, {_PUBLIC_METRICS}
+ FROM ({DAILY_LOAD}) WHERE symbol = 'ZQXI' AND date >= '2024-01-01' ORDER BY date DESC LIMIT 100)"""
+
 MISSING_SYMBOLS = """
 SELECT symbol, symbol NOT IN (SELECT symbol FROM daily_prices) AS missing_raw,
        symbol NOT IN (SELECT symbol FROM stored_metrics) AS missing_metrics, count(DISTINCT list_id) AS lists
