@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.analytics.quota import quota_audit
 from closebook.functions.symbols import canonical_symbol
 from closebook.operators.payloads import accepted_bars, parse_payloads, with_status
 from closebook.plans.loads import run_quarantine
@@ -43,3 +44,8 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(inputs, "price_payloads")
     run_quarantine(inputs.payloads(), warehouse)
     return warehouse.rejected_payloads.read().select("payload_id", "symbol", "fetched_at", "reason", "bad_bars")
+
+
+def fetch_quota_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each fetch kept the service's spacing and allowances, and whether it was refused for quota."""
+    return quota_audit(Inputs(spark, folder).payloads())

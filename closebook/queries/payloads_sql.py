@@ -69,3 +69,17 @@ PAYLOAD_BARS = f"""
 SELECT payload_id, upper(symbol) AS symbol, date, {BAR}
 FROM ({_CHECKED_ENTRIES}) JOIN price_payloads USING (payload_id)
 WHERE payload_id NOT IN (SELECT payload_id FROM ({PAYLOAD_QUARANTINE}))"""
+
+_COUNTED_CALLS = """
+SELECT payload_id, fetched_at,
+       (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (ORDER BY fetched_at, payload_id))) / 1e6 AS gap_seconds,
+       (SELECT count(*) FROM price_payloads earlier
+        WHERE earlier.fetched_at > calls.fetched_at - INTERVAL 60 SECONDS
+          AND (earlier.fetched_at, earlier.payload_id) <= (calls.fetched_at, calls.payload_id)) AS minute_calls,
+       row_number() OVER (PARTITION BY fetched_at::DATE ORDER BY fetched_at, payload_id) AS day_calls
+FROM price_payloads calls"""
+
+FETCH_QUOTA_AUDIT = f"""
+SELECT counted.*, coalesce(gap_seconds, 12) >= 12 AND minute_calls <= 5 AND day_calls <= 25 AS within_limits,
+       status IN ('rate_limit', 'api_limit') AS quota_refusal
+FROM ({_COUNTED_CALLS}) counted JOIN ({PAYLOAD_STATUS}) USING (payload_id)"""
