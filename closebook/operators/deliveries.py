@@ -10,9 +10,11 @@ from pyspark.sql.types import DecimalType
 from closebook.functions.logic import any_null, any_of
 from closebook.functions.numbers import fits
 from closebook.functions.symbols import canonical_symbol, is_storable_symbol
-from closebook.operators.skew import first_per_key, last_per_key, salted_join
+from closebook.operators.skew import SaltedRows, first_per_key, last_per_key
 from closebook.schemas import ARRIVAL_ORDER, BAR_VALUES, KEY, METRIC_TYPES, METRIC_VALUES, PRICE, PRICES
 
+Lines = DataFrame | SaltedRows
+
 BAR_FAULTS = ("missing_field", "bad_symbol", "bad_price")
 _AFTER_ALL_LINES = 2**31
 _PRICE_TYPES = dict.fromkeys(PRICES, PRICE)
@@ -68,24 +70,29 @@ def refused_metric_batches(lines: DataFrame) -> DataFrame:
     return _first_faults(faulty.unionByName(repeated))
 
 
-def refused_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:
+def by_batch(lines: Lines) -> SaltedRows:
+    """The lines with their large batches counted. Pass the result to several steps to count only once."""
+    return lines if isinstance(lines, SaltedRows) else SaltedRows(lines, ["batch_id"], spread_by=["line_no"])
+
+
+def refused_lines(lines: Lines, refused: DataFrame) -> DataFrame:
     """Every line of the refused batches, once and as delivered, with its batch's `reason`."""
-    return salted_join(lines, refused, ["batch_id"], "inner", spread_by=["line_no"]).distinct()
+    return by_batch(lines).join(refused, "inner").distinct()
 
 
-def accepted_bar_lines(lines: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+def accepted_bar_lines(lines: Lines, refused: DataFrame | None = None) -> DataFrame:
     """The lines of accepted batches as typed bars. Copies of a line are kept."""
-    return _typed(_accepted(lines, refused_bar_batches(lines) if refused is None else refused), _PRICE_TYPES)
+    return _typed(_accepted_bars(by_batch(lines), refused), _PRICE_TYPES)
 
 
-def first_delivered_bars(lines: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+def first_delivered_bars(lines: Lines, refused: DataFrame | None = None) -> DataFrame:
     """Rows for the raw table: the first accepted delivery of each key, stamped with its arrival."""
-    accepted = _accepted(lines, refused_bar_batches(lines) if refused is None else refused)
+    accepted = _accepted_bars(by_batch(lines), refused)
     first = _typed(first_per_key(accepted, KEY, ARRIVAL_ORDER), _PRICE_TYPES)
     return first.select(*KEY, *BAR_VALUES, F.col("received_at").alias("ingested_at"))
 
 
-def last_delivered_metrics(lines: DataFrame, refused: DataFrame) -> DataFrame:
+def last_delivered_metrics(lines: Lines, refused: DataFrame) -> DataFrame:
     """Rows for the analytics table: the last accepted delivery of each key, stamped with its arrival."""
     last = _typed(last_per_key(_accepted(lines, refused), KEY, ARRIVAL_ORDER), _METRIC_VALUE_TYPES)
     return last.select(*KEY, *METRIC_VALUES, F.col("received_at").alias("calculated_at"))
@@ -112,9 +119,12 @@ def _first_faults(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("fault").isNotNull()).groupBy("batch_id").agg(F.min_by("fault", "line_no").alias("reason"))
 
 
-def _accepted(lines: DataFrame, refused: DataFrame) -> DataFrame:
-    kept = salted_join(lines, refused.select("batch_id"), ["batch_id"], "left_anti", spread_by=["line_no"])
-    return kept.withColumn("symbol", canonical_symbol())
+def _accepted_bars(lines: SaltedRows, refused: DataFrame | None) -> DataFrame:
+    return _accepted(lines, refused_bar_batches(lines.facts) if refused is None else refused)
+
+
+def _accepted(lines: Lines, refused: DataFrame) -> DataFrame:
+    return by_batch(lines).join(refused.select("batch_id"), "left_anti").withColumn("symbol", canonical_symbol())
 
 
 def _typed(lines: DataFrame, types: dict[str, DecimalType]) -> DataFrame:

@@ -17,14 +17,15 @@ log = logging.getLogger(__name__)
 
 def run_bar_validation(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Stage accepted batches as typed bars and quarantine the others. Returns the verdict on each batch."""
+    batches = deliveries.by_batch(lines)
     verdicts = checkpointed(deliveries.bar_batch_verdicts(lines))
     refused = verdicts.where(~F.col("accepted")).select("batch_id", "reason")
 
     def quarantine() -> None:
-        warehouse.refused_bars.insert_absent(deliveries.refused_lines(lines, refused), scope=lines)
+        warehouse.refused_bars.insert_absent(deliveries.refused_lines(batches, refused), scope=lines)
 
     def stage() -> None:
-        warehouse.accepted_bars.insert_absent(deliveries.accepted_bar_lines(lines, refused).distinct(), scope=lines)
+        warehouse.accepted_bars.insert_absent(deliveries.accepted_bar_lines(batches, refused).distinct(), scope=lines)
 
     if strict and (example := refused.first()):
         quarantine()
@@ -35,12 +36,13 @@ def run_bar_validation(lines: DataFrame, warehouse: Warehouse, strict: bool = Fa
 
 def run_bar_merge(lines: DataFrame, warehouse: Warehouse) -> int:
     """Add delivered bars to the raw layer, where the first write of a key wins. Returns the number inserted."""
+    batches = deliveries.by_batch(lines)
     with cached(deliveries.refused_bar_batches(lines)) as refused:
-        bars = deliveries.first_delivered_bars(lines, refused)
+        bars = deliveries.first_delivered_bars(batches, refused)
         inserted, _ = together(
             warehouse.spark,
             lambda: warehouse.raw.insert_absent(bars, scope=_delivered_keys(lines)).count(),
-            lambda: warehouse.refused_bars.insert_absent(deliveries.refused_lines(lines, refused), scope=lines),
+            lambda: warehouse.refused_bars.insert_absent(deliveries.refused_lines(batches, refused), scope=lines),
         )
     log.info("inserted %d delivered bars", inserted)
     return inserted
@@ -48,12 +50,13 @@ def run_bar_merge(lines: DataFrame, warehouse: Warehouse) -> int:
 
 def run_metric_merge(lines: DataFrame, warehouse: Warehouse) -> int:
     """Upsert delivered metrics, where the last write replaces a row whole. Returns the number upserted."""
+    batches = deliveries.by_batch(lines)
     with cached(deliveries.refused_metric_batches(lines)) as refused:
-        metrics = deliveries.last_delivered_metrics(lines, refused)
+        metrics = deliveries.last_delivered_metrics(batches, refused)
         upserted, _ = together(
             warehouse.spark,
             lambda: warehouse.analytics.upsert(metrics, scope=_delivered_keys(lines)).count(),
-            lambda: warehouse.refused_metrics.insert_absent(deliveries.refused_lines(lines, refused), scope=lines),
+            lambda: warehouse.refused_metrics.insert_absent(deliveries.refused_lines(batches, refused), scope=lines),
         )
     log.info("upserted %d delivered metric rows", upserted)
     return upserted

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from closebook import schemas
 from closebook.operators.metrics import price_metrics
 from closebook.operators.payloads import accepted_bars, parse_payloads
+from closebook.operators.skew import SaltedRows
 from closebook.plans.loads import run_refresh
+from closebook.plans.merges import run_bar_merge
 from closebook.queries import audits, market, reads, signals
 from closebook.queries.setting import stored_bars
+from closebook.sources.inputs import Inputs
 from tests.made_up import bars, lists
 
 
@@ -86,3 +89,16 @@ def test_a_refresh_shuffles_each_layer_once(spark, as_on_a_cluster, warehouse, m
     run_refresh(lists(spark, "A"), warehouse, datetime(2025, 1, 2))
     symbol_list_shuffles = 2
     assert shuffles(plans[0]) <= 2 + symbol_list_shuffles
+
+
+def test_a_merge_counts_its_batches_once(spark, warehouse, awkward_folder, monkeypatch):
+    counts, count = [], SaltedRows.__init__
+    monkeypatch.setattr(SaltedRows, "__init__", lambda *given, **named: counts.append(count(*given, **named)))
+    run_bar_merge(Inputs(spark, awkward_folder).read("incoming_bars"), warehouse)
+    assert len(counts) == 1 and warehouse.refused_bars.buckets == 1
+
+
+@pytest.mark.parametrize("run", [reads.raw_pages_bulk, reads.metric_pages_bulk], ids=lambda run: run.__name__)
+def test_bulk_pages_drop_unrequested_symbols_before_any_other_work(spark, sample_folder, run):
+    below_the_join = plan_of(run(spark, sample_folder)).partition("LeftSemi")[2]
+    assert "close" in below_the_join and not re.search("Window|collect_list", below_the_join)
