@@ -91,6 +91,6 @@ def _equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
         step = np.linalg.solve(correlation + np.diag(x**-2), gradient)
         decrement = math.sqrt(max(gradient @ step, 0))
         x -= step / (1 + decrement)
-        if decrement < 1e-9:
-            break
-    return x / deviations / (x / deviations).sum()
+        if decrement < 1e-7:
+            return x / deviations / (x / deviations).sum()
+    raise ArithmeticError(f"the weights of a list of {len(x)} symbols did not settle")

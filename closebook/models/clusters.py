@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 FEATURES = ("annual_return", "volatility", "liquidity")
 MIN_RETURNS = 60
 _RESTARTS = 20
+_MOST_PASSES = 1_000
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,9 @@ def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
         return [row["point"] for row in different]
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     for seed in range(_RESTARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MOST_PASSES, tol=1e-3).fit(vectors)
+        if model.summary.numIter >= _MOST_PASSES:
+            raise ArithmeticError(f"k-means did not settle in {_MOST_PASSES} passes")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return [centre.tolist() for centre in model.clusterCenters()]
     raise ArithmeticError(f"k-means left a cluster empty in each of {_RESTARTS} attempts")

@@ -10,21 +10,17 @@ from closebook.operators.returns import counted_returns, return_series
 from closebook.sources.scratch import checkpointed
 
 _COLUMNS = "symbol string, return_count int, loading double"
-_BASIS_ENTRIES = 2_000_000
-_TOLERANCE = 1e-11
-_MAX_PASSES = 500
 
 
-def market_factor(raw: DataFrame, basis_width: int | None = None) -> DataFrame:
+def market_factor(raw: DataFrame) -> DataFrame:
     """Each symbol's loading in the leading left singular vector of the symbols-by-dates matrix of counted returns.
 
-    The matrix is tall, so the work is done on its short side: subspace iteration finds the factor's value per date
-    from sums over the symbols. A basis of bounded size is all that leaves the executors, and for up to five years
-    of dates it spans them all, so that one pass is exact.
+    The matrix is tall, so the work is done on its short side: one pass sums the dates-by-dates matrix of products,
+    whose size the calendar bounds, and its leading eigenvector is the factor's value per date.
     """
     series = checkpointed(return_series(counted_returns(raw)))
     days = all_days(series)
-    factor = _leading_factor(series, days, basis_width) if len(days) else None
+    factor = _leading_factor(series, days) if len(days) else None
     if factor is None:
         return raw.sparkSession.createDataFrame([], f"{_COLUMNS}, explained_share double")
     weights, explained_share = factor
@@ -36,29 +32,20 @@ def market_factor(raw: DataFrame, basis_width: int | None = None) -> DataFrame:
     return map_series(series, load, _COLUMNS).withColumn("explained_share", F.lit(explained_share))
 
 
-def _leading_factor(series: DataFrame, days: np.ndarray, width: int | None) -> tuple[np.ndarray, float] | None:
+def _leading_factor(series: DataFrame, days: np.ndarray) -> tuple[np.ndarray, float] | None:
     """The weights per date that turn a symbol's returns into its loading, and the factor's share of all squares.
 
     There is no factor if every return is zero.
     """
-    width = min(len(days), width or max(1, _BASIS_ENTRIES // len(days)))
-    basis = np.eye(width) if width == len(days) else np.random.default_rng(0).standard_normal((len(days), width))
-    for _ in range(_MAX_PASSES):
-        if width < len(days):
-            basis = np.linalg.qr(basis).Q
 
-        def contribution(batch: pa.RecordBatch, basis: np.ndarray = basis) -> np.ndarray:
-            returns = return_matrix(batch, days)[0]
-            return np.vstack([returns.sum(axis=0), (returns**2).sum(axis=0), (returns @ basis).T @ returns])
-
-        sums = summed(series, contribution)
-        day_totals, all_squares, image = sums[0], sums[1].sum(), sums[2:].T
-        if all_squares == 0:
-            return None
-        values, vectors = np.linalg.eigh(basis.T @ image)
-        value, factor = values[-1], basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - value * factor) <= _TOLERANCE * value:
-            sign = 1 if day_totals @ factor >= 0 else -1
-            return sign * factor / np.sqrt(value), float(value / all_squares)
-        basis = image
-    raise ArithmeticError(f"the leading factor did not settle in {_MAX_PASSES} passes; use a wider basis")
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        returns = return_matrix(batch, days)[0]
+        return np.vstack([returns.sum(axis=0), returns.T @ returns])
+
+    sums = summed(series, contribution)
+    day_totals, products = sums[0], sums[1:]
+    if not products.any():
+        return None
+    values, vectors = np.linalg.eigh(products)
+    sign = 1 if day_totals @ vectors[:, -1] >= 0 else -1
+    return sign * vectors[:, -1] / np.sqrt(values[-1]), float(values[-1] / products.trace())

@@ -24,7 +24,6 @@ from closebook.sources.scratch import checkpointed
 log = logging.getLogger(__name__)
 
 MOVE_HORIZONS = {"week": 5, "month": 21, "quarter": 63}
-MIN_EXAMPLES = 100
 # Added before taking logarithms or dividing, because a halted symbol has no volatility at all.
 _VOLATILITY_FLOOR = 0.02
 _RIDGE = 1e-4
@@ -45,7 +44,10 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Forecast:
-    """The scored examples from the cutoff on, the model, and how well it did on them."""
+    """The scored examples from the cutoff on, the model, and how well it did on them.
+
+    `quality` also tells the number of `training_examples`, and whether a model could be `fitted` to them.
+    """
 
     scored: DataFrame
     model: LinearModel
@@ -56,7 +58,8 @@ def forecast_volatility(raw: DataFrame, cutoff: date) -> Forecast:
     """Forecast the volatility of the next 21 returns from the size of moves over four horizons (after Corsi, 2009).
 
     The regression is on logarithms, so it estimates the median, which is what minimises absolute error. `quality`
-    holds the mean absolute errors of the model, of the training mean, and of repeating recent volatility.
+    holds the mean absolute errors of the model, of the training mean, and of repeating recent volatility. Without any
+    training example, the forecast is the last month's size of moves.
     """
     order, moves, count = in_date_order(), F.col("moves_so_far"), F.col("return_no")
 
@@ -87,14 +90,15 @@ def forecast_volatility(raw: DataFrame, cutoff: date) -> Forecast:
     training = examples.where(F.col("known_on") < cutoff)
     size, mean_actual = training.agg(F.count("*"), F.avg("actual")).first()
     model = LinearModel(0.0, {"month": 1.0})
-    if size >= MIN_EXAMPLES:
-        model = _fit(LinearRegression(solver="normal"), training, list(mean_moves), log_of(F.col("actual")))
+    if size:
+        ridge = LinearRegression(solver="normal", regParam=_RIDGE + 1 / size)
+        model = _fit(ridge, training, list(mean_moves), log_of(F.col("actual")))
 
     predicted = F.greatest(F.exp(model.score()) - _VOLATILITY_FLOOR, F.lit(0.0))
     scored = examples.where(F.col("date") >= cutoff).select(*KEY, "recent", "actual", predicted.alias("predicted"))
     guesses = {"model_error": F.col("predicted"), "mean_error": F.lit(mean_actual), "recent_error": F.col("recent")}
     errors = scored.agg(*(F.avg(F.abs(guess - F.col("actual"))).alias(name) for name, guess in guesses.items()))
-    forecast = Forecast(scored, model, errors.first().asDict())
+    forecast = Forecast(scored, model, errors.first().asDict() | {"training_examples": size, "fitted": size > 0})
     log.info("volatility forecast from %s on: %s", cutoff, forecast.quality)
     return forecast
 
@@ -103,7 +107,8 @@ def forecast_direction(raw: DataFrame, cutoff: date) -> Forecast:
     """Estimate the probability that a symbol's next counted return is positive, by logistic regression.
 
     Its features are the latest returns and their averages in units of recent volatility, and whether trading seems
-    halted. `quality` holds the area under the ROC curve.
+    halted. `quality` holds the area under the ROC curve. Unless training has both outcomes, every probability is
+    their smoothed share.
     """
     order, change = in_date_order(), F.col("daily_return")
     month, unchanged = trailing(order, VOLATILITY_BARS), (change == 0).cast("double")
@@ -134,12 +139,14 @@ def forecast_direction(raw: DataFrame, cutoff: date) -> Forecast:
     training = examples.where(F.col("known_on") < cutoff)
     ups, others = training.agg(F.count_if("went_up"), F.count_if(~F.col("went_up"))).first()
     model = LinearModel(math.log((ups + 1) / (others + 1)), {})
-    if min(ups, others) >= MIN_EXAMPLES / 2:
-        model = _fit(LogisticRegression(regParam=_RIDGE), training, [*moves, *halts], F.col("went_up").cast("double"))
+    if fitted := min(ups, others) > 0:
+        ridge = LogisticRegression(regParam=_RIDGE + 1 / (ups + others))
+        model = _fit(ridge, training, [*moves, *halts], F.col("went_up").cast("double"))
 
     probability = 1 / (1 + F.exp(-model.score()))
     scored = examples.where(F.col("date") >= cutoff).select(*KEY, "went_up", probability.alias("probability"))
-    forecast = Forecast(scored, model, {"area_under_roc": area_under_roc(scored, "went_up", "probability")})
+    area = area_under_roc(scored, "went_up", "probability")
+    forecast = Forecast(scored, model, {"area_under_roc": area, "training_examples": ups + others, "fitted": fitted})
     log.info("direction forecast from %s on: %s", cutoff, forecast.quality)
     return forecast
 

@@ -47,10 +47,10 @@ def observed_series(raw: DataFrame) -> DataFrame:
     return return_series(with_return(raw).withColumn("daily_return", F.when(is_counted(), F.col("daily_return"))))
 
 
-def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_passes: int = 50) -> RegimeModel:
+def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_passes: int = 500) -> RegimeModel:
     """Baum-Welch over `observed_series`. Each pass is one Spark job that returns ten sums.
 
-    It stops when the log likelihood gains less than `tolerance` per return.
+    It stops when the log likelihood gains less than `tolerance` per return, and raises if that never happens.
     """
     model, previous = RegimeModel(), -np.inf
     for _ in range(max_passes):
@@ -65,6 +65,8 @@ def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_passes: int = 50
         if likelihood - previous < tolerance * returns:
             break
         previous = likelihood
+    else:
+        raise ArithmeticError(f"the regimes did not settle in {max_passes} passes")
     log.info("fitted %s", model)
     return model
 

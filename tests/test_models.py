@@ -38,10 +38,6 @@ def test_the_factor_is_the_leading_singular_vector(spark, folder):
     assert_leading_factor(models.market_factor(spark, folder), folder)
 
 
-def test_a_narrow_basis_reaches_the_same_factor(spark, sample_folder):
-    assert_leading_factor(market_factor(stored_bars(spark, sample_folder), basis_width=16), sample_folder)
-
-
 def test_a_market_that_never_moves_has_no_factor(spark):
     assert market_factor(bars(spark, A=[5, 5, 5], B=[1])).collect() == []
 
@@ -81,7 +77,7 @@ def test_the_volatility_forecast_beats_both_baselines(spark, data_dir):
     found = in_key_order(forecast.scored)
     np.testing.assert_allclose(found[["recent", "actual"]], later[["recent", "actual"]], atol=1e-6)
     errors = [np.abs(guess - found.actual).mean() for guess in (found.predicted, mean_actual, found.recent)]
-    assert list(forecast.quality.values()) == pytest.approx(errors)
+    assert [forecast.quality[f"{name}_error"] for name in ("model", "mean", "recent")] == pytest.approx(errors)
     assert errors[0] < min(errors[1:]) and found.predicted.between(0, 100).all()
 
 
@@ -109,8 +105,26 @@ def test_forecasts_do_not_see_later_bars(spark, awkward_folder, forecast):
 
 @pytest.mark.parametrize("forecast", [forecast_volatility, forecast_direction])
 def test_forecasts_are_given_without_any_training_examples(spark, forecast):
-    guesses = forecast(bars(spark, FLAT=[5] * 50, RAMP=range(50, 100)), date(2020, 1, 1)).scored.toPandas().iloc[:, -1]
-    assert len(guesses) and guesses.between(0, 1).all()
+    unfitted = forecast(bars(spark, FLAT=[5] * 50, RAMP=range(50, 100)), date(2020, 1, 1))
+    guesses = unfitted.scored.toPandas().iloc[:, -1]
+    assert len(guesses) and guesses.between(0, 1).all() and not unfitted.quality["fitted"]
+
+
+@pytest.mark.parametrize(
+    ("forecast", "bars_before", "examples"),
+    [(forecast_volatility, 43, 1), (forecast_volatility, 45, 3), (forecast_direction, 24, 2)],
+)
+def test_forecasts_are_fitted_to_however_few_examples(spark, forecast, bars_before, examples):
+    zigzag = np.random.default_rng(0).uniform(0.005, 0.02, 80) * (-1) ** np.arange(80)
+    found = forecast(bars(spark, A=closes_from(zigzag)), weekdays(81)[bars_before])
+    assert found.quality["fitted"] and found.quality["training_examples"] == examples and len(found.model.weights) >= 4
+    assert found.scored.toPandas().iloc[:, -1].between(0, 1).all()
+
+
+def test_regimes_that_do_not_settle_are_an_error(spark):
+    raw = bars(spark, A=closes_from(np.random.default_rng(0).normal(0, 0.01, 80)))
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        fit_regimes(observed_series(raw), max_passes=1)
 
 
 def test_segments_are_settled_and_tight(spark, folder):
