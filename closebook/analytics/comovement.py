@@ -2,7 +2,8 @@
 
 Each pair is judged on exactly the dates that it shares and none may be missed, which rules out hashing or
 sampling. So the arithmetic grows with the square of the market, but it is spread evenly over tiles and only
-qualifying pairs ever become rows.
+qualifying pairs ever become rows. Blocks hold symbols of similar date spans, and two blocks whose spans cannot
+share enough dates never meet.
 """
 
 from collections.abc import Callable
@@ -12,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.numbers import quotient
 from closebook.operators.components import component_roots, join_locally
 from closebook.operators.correlation import Links, strong_links
+from closebook.operators.matrices import all_days
+from closebook.operators.ordering import with_position
 from closebook.operators.returns import counted_returns, has_moved, return_series
 from closebook.operators.skew import salted_join
-from closebook.operators.tiles import Tile, as_one_cell, block_size, compare_in_tiles
+from closebook.operators.tiles import Tile, block_size, compare_in_tiles
 from closebook.sources.scratch import checkpointed
 
 MIN_CORRELATION = 0.7
@@ -81,10 +85,28 @@ def comovement_groups(
     return sized.select("symbol", "group_symbol", "group_size", "links")
 
 
+def overlapping_spans(firsts: np.ndarray, lasts: np.ndarray, days: np.ndarray, least: int) -> list[np.ndarray]:
+    """For each span of days, the spans with which it has at least `least` of the sorted `days` in common."""
+    starts, ends = np.searchsorted(days, firsts), np.searchsorted(days, lasts, "right")
+    return [np.flatnonzero(np.minimum(ends, end) - np.maximum(starts, start) >= least) for start, end in zip(starts, ends)]
+
+
 def _compare_all(
     raw: DataFrame, min_returns: int, block_symbols: int | None, compare: Callable[[Tile], pa.Table], schema: str
 ) -> DataFrame:
     series = checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= min_returns) & has_moved()))
     symbols, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
     block_symbols = block_symbols or block_size(symbols, days or 0, raw.sparkSession.sparkContext.defaultParallelism)
-    return compare_in_tiles(as_one_cell(series, symbols), block_symbols, compare, schema)
+    first, last = F.array_min("days"), F.array_max("days")
+    blocked = with_position(series, [first + last, "symbol"])
+    blocked = blocked.withColumn("block", quotient(F.col("position") - 1, block_symbols))
+    spans = blocked.groupBy("block").agg(F.min(first).alias("first"), F.max(last).alias("last")).toArrow().sort_by("block")
+    partners = overlapping_spans(np.asarray(spans["first"]), np.asarray(spans["last"]), all_days(series), min_returns)
+    schedule = pa.table({"block": spans["block"], "partners": pa.array(partners, pa.list_(pa.int64()))})
+    tiles = (
+        blocked.join(raw.sparkSession.createDataFrame(schedule), "block")
+        .withColumn("partner", F.explode("partners"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .withColumns({"on_left": F.col("block") == F.col("low"), "on_right": F.col("block") == F.col("high")})
+    )
+    return compare_in_tiles(tiles, ["low", "high"], compare, schema)

@@ -1,117 +1,174 @@
 """Each symbol's closest peers by the cosine of their return histories.
 
-A large market is searched through random filters (Becker, Ducas, Gama and Laarhoven, 2016). A symbol passes a
-filter when its unit vector projects far along that filter's Gaussian direction. Similar symbols tend to pass the
-same ones, so only those that share a filter are compared, and the work grows clearly slower than the number of
-pairs. While comparing everything is the cheaper way, that is done instead and the result is exact.
+Symbols are divided into cells around learned centres. The market's common direction is taken out first, since it
+would draw everything into a few cells. Each symbol is then compared, by its true cosine, with the residents of the
+cells nearest to it. How many cells that takes is measured: for a sample of symbols the true peers are found by brute
+force. With about the square root of the market as cells, the share of pairs compared falls as the market grows.
 """
 
+import logging
 import math
-from collections.abc import Iterator
-from statistics import NormalDist
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.matrices import all_days, return_matrix
+from closebook.operators.matrices import all_days, map_series, return_matrix
 from closebook.operators.returns import counted_returns, has_moved, return_series
-from closebook.operators.skew import salted_join
-from closebook.operators.tiles import Tile, as_one_cell, block_size, compare_in_tiles
+from closebook.operators.tiles import Tile, compare_in_tiles
 from closebook.sources.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 MIN_RETURNS = 60
-_FILTERS_AT_ONCE = 1_024
-# Filtering shuffles more and meets a common market factor, so it has to promise this much less arithmetic.
-_FILTER_HANDICAP = 4
+_FITTING_PASSES = 10
 
 
-class FilterPlan(NamedTuple):
-    """How far a symbol must project to pass a filter, how many filters there are, and the dot products per symbol."""
+@dataclass(frozen=True)
+class PeerSearch:
+    """What to find, and how. Every symbol is indexed and searched; the two samples only shape the index.
 
-    threshold: float
-    filters: int
-    cost: float
+    The centres are fitted on at most `fitted_symbols`. At most `trial_symbols` get their true peers, and enough
+    cells are probed to find the share `recall` of those. A task holds two blocks of about `block_symbols`.
+    """
 
+    peers: int = 5
+    min_similarity: float = 0.5
+    recall: float = 0.97
+    fitted_symbols: int = 10_000
+    trial_symbols: int = 1_000
+    block_symbols: int = 4_000
 
-def closest_peers(
-    raw: DataFrame,
-    peers: int = 5,
-    min_similarity: float = 0.5,
-    recall: float = 0.95,
-    exhaustive: bool | None = None,
-    block_symbols: int | None = None,
-) -> DataFrame:
-    """Up to `peers` other symbols for each, with their true similarity.
 
-    Even a pair that only just reaches `min_similarity` is found with probability `recall`, whatever the data.
-    `exhaustive` forces or forbids comparing everything.
-    """
-    series = checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= MIN_RETURNS) & has_moved()))
-    symbols, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
-    plan = plan_filters(symbols, min_similarity, recall)
-    if exhaustive is None:
-        exhaustive = symbols / 2 <= plan.cost * _FILTER_HANDICAP
+@dataclass(frozen=True)
+class PeerIndex:
+    """A unit `centre` per cell over `days`, and the number of cells that each symbol `probes`."""
+
+    days: np.ndarray
+    centres: np.ndarray
+    probes: int = 1
+
+    def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
+        """All cells for each vector, nearest first. A symbol resides in the first."""
+        return np.argsort(-(vectors @ self.centres.T).round(12), axis=1, kind="stable")
+
+
+def closest_peers(raw: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
+    """Up to `search.peers` other symbols for each, with their `position` and true `similarity`."""
+    series = comparable_series(raw)
+    if series.isEmpty():
+        return raw.sparkSession.createDataFrame([], "symbol string, peer string, position int, similarity double")
     candidates = compare_in_tiles(
-        as_one_cell(series, symbols) if exhaustive else _in_filter_cells(series, plan),
-        block_symbols or block_size(symbols, days or 0, raw.sparkSession.sparkContext.defaultParallelism),
-        lambda tile: _best_in_tile(tile, peers, min_similarity),
+        _in_tiles(series, build_index(series, search), search.block_symbols),
+        ["cell", "visitor_block", "resident_block"],
+        lambda tile: _best_in_tile(tile, search.peers, search.min_similarity),
         "symbol string, peer string, similarity double",
     )
     by_similarity = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
     return (
-        candidates.repartition("symbol")
-        .groupBy("symbol", "peer")
+        candidates.groupBy("symbol", "peer")
         .agg(F.max("similarity").alias("similarity"))
         .select("symbol", "peer", F.row_number().over(by_similarity).alias("position"), "similarity")
-        .where(F.col("position") <= peers)
+        .where(F.col("position") <= search.peers)
     )
 
 
-def plan_filters(symbols: int, similarity: float, recall: float) -> FilterPlan:
-    """The cheapest filters under which two symbols of that similarity share one with probability `recall`."""
-    if not (0 < similarity < 1 and 0 < recall < 1):
-        raise ValueError("similarity and recall must lie strictly between 0 and 1")
-    normal, step, plans = NormalDist(), 0.01, []
-    for threshold in np.arange(2, 6, 0.1).tolist():
-        projections = np.arange(threshold + step / 2, threshold + 4, step).tolist()
-        both_pass = step * sum(
-            normal.pdf(x) * normal.cdf((similarity * x - threshold) / math.sqrt(1 - similarity**2)) for x in projections
-        )
-        filters = math.ceil(math.log(1 - recall) / math.log1p(-both_pass))
-        plans.append(FilterPlan(threshold, filters, filters * (1 + symbols * normal.cdf(-threshold) ** 2 / 2)))
-    return min(plans, key=lambda plan: plan.cost)
+def comparable_series(raw: DataFrame) -> DataFrame:
+    """The return series that are long enough and not all zero."""
+    return checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= MIN_RETURNS) & has_moved()))
+
+
+def build_index(series: DataFrame, search: PeerSearch) -> PeerIndex:
+    """Fit the centres by spherical k-means, and measure how many of them must be probed."""
+    symbols, days = series.count(), all_days(series)
+    vectors = _unit_rows(return_matrix(_drawn(series, symbols, search.fitted_symbols, "fit"), days)[0])
+    market = _unit_rows(vectors.sum(axis=0, keepdims=True))
+    vectors = _unit_rows(vectors - vectors @ market.T @ market)
+    centres = vectors[: math.ceil(math.sqrt(2 * symbols))].copy()
+    for _ in range(_FITTING_PASSES):
+        np.add.at(centres, np.argmax(vectors @ centres.T, axis=1), vectors)
+        centres = _unit_rows(centres)
+
+    index = PeerIndex(days, centres)
+    depths = _depths_of_true_peers(series, _drawn(series, symbols, search.trial_symbols, "trial"), index, search)
+    if len(depths):
+        index = replace(index, probes=int(np.quantile(depths, search.recall, method="higher")))
+        log.info("%d of %d cells hold %.3f of true peers", index.probes, len(centres), np.mean(depths <= index.probes))
+    return index
+
+
+def _drawn(series: DataFrame, symbols: int, count: int, purpose: str) -> pa.Table:
+    draw = F.pmod(F.xxhash64("symbol", F.lit(purpose)), F.lit(2**53)) / 2**53
+    return series.where(draw < (count + 5 * math.sqrt(count) + 20) / symbols).orderBy(draw).limit(count).toArrow()
 
 
-def _in_filter_cells(series: DataFrame, plan: FilterPlan) -> DataFrame:
-    """A copy of each series for every filter that it passes."""
-    days = all_days(series)
+def _depths_of_true_peers(series: DataFrame, trial: pa.Table, index: PeerIndex, search: PeerSearch) -> np.ndarray:
+    """For each true peer of a trial symbol: how many of that symbol's nearest cells it takes to reach the peer."""
+    names, queries = trial["symbol"].combine_chunks(), _unit_rows(return_matrix(trial, index.days)[0])
+    depth_of_cell = (np.argsort(index.nearest_cells(queries), axis=1) + 1).astype(np.int32)
 
-    def passed_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _unit_rows(return_matrix(batch, days)[0]).astype(np.float32)
-            for first in range(0, plan.filters, _FILTERS_AT_ONCE):
-                shape = len(days), min(_FILTERS_AT_ONCE, plan.filters - first)
-                directions = np.random.default_rng(first).standard_normal(shape, dtype=np.float32)
-                rows, filters = np.nonzero(vectors @ directions > plan.threshold)
-                yield pa.record_batch({"symbol": batch["symbol"].take(rows), "cell": filters + first})
+    def best_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = _unit_rows(return_matrix(batch, index.days)[0])
+        itself = np.arange(len(names))[:, None] == np.asarray(pc.index_in(batch["symbol"], names).fill_null(-1))
+        cosines = np.where(itself, -np.inf, queries @ vectors.T)
+        best = np.argsort(-cosines, axis=1)[:, : search.peers]
+        query, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) >= search.min_similarity)
+        peer = best[query, place]
+        depth = depth_of_cell[query, index.nearest_cells(vectors)[peer, 0]]
+        return pa.record_batch({"query": query, "similarity": cosines[query, peer], "depth": depth})
 
-    passed = checkpointed(series.mapInArrow(passed_filters, "symbol string, cell bigint"))
-    sizes = passed.groupBy("cell").agg(F.count("*").alias("cell_size")).where(F.col("cell_size") > 1)
-    return salted_join(passed, sizes, ["cell"], "inner", spread_by=["symbol"]).join(series, "symbol")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("similarity"), "depth"))
+    found = map_series(series, best_in_batch, "query bigint, similarity double, depth int").withColumn("rank", rank)
+    return np.asarray(found.where(F.col("rank") <= search.peers).toArrow()["depth"])
+
+
+def _in_tiles(series: DataFrame, index: PeerIndex, block_symbols: int) -> DataFrame:
+    """Visitors on the left and residents on the right, in tiles of bounded size however crowded a cell is.
+
+    One row of block counts is broadcast per cell, and the fitted sample bounds the cells.
+    """
+
+    def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells = index.nearest_cells(_unit_rows(return_matrix(batch, index.days)[0]))[:, : index.probes]
+        return pa.record_batch({"symbol": batch["symbol"], "cells": cells.tolist()})
+
+    probed = checkpointed(map_series(series, probe, "symbol string, cells array<bigint>"))
+    visits, resides = probed.select("symbol", F.posexplode("cells").alias("depth", "cell")), F.col("depth") == 0
+    blocks = visits.groupBy("cell").agg(
+        F.ceil(F.count("*") / block_symbols).alias("visitor_blocks"),
+        F.ceil(F.count_if(resides) / block_symbols).alias("resident_blocks"),
+    )
+    visits = visits.join(F.broadcast(blocks.where("resident_blocks > 0")), "cell")
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("symbol"), f"{own}_blocks").alias(f"{own}_block")
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+        return rows.select("symbol", "cell", own_block, every_other, F.lit(own == "visitor").alias("visiting"))
+
+    return (
+        placed(visits, "visitor", "resident")
+        .unionByName(placed(visits.where(resides), "resident", "visitor"))
+        .repartition("symbol")
+        .groupBy("symbol", "cell", "visitor_block", "resident_block")
+        .agg(F.max("visiting").alias("on_left"), F.max(~F.col("visiting")).alias("on_right"))
+        .join(series, "symbol")
+    )
 
 
 def _best_in_tile(tile: Tile, peers: int, min_similarity: float) -> pa.Table:
     vectors = _unit_rows(tile.returns)
-    right = vectors[tile.right]
+    right, on_both_sides = vectors[tile.right], np.zeros(len(vectors), bool)
+    on_both_sides[np.intersect1d(tile.left, tile.right)] = True
     symbol, peer, similarity = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
     for rows, columns, due in tile.stripes():
-        cosines = vectors[rows] @ right[columns].T
-        i, j = np.nonzero(due & (cosines >= min_similarity))
+        cosines, others = vectors[rows] @ right[columns].T, tile.right[columns]
+        met_in_reverse = on_both_sides[rows, None] & on_both_sides[others] & (rows[:, None] >= others)
+        i, j = np.nonzero(due & ~met_in_reverse & (cosines >= min_similarity))
         # Rounding off the last digits lets equal histories tie, whichever tile computed them.
-        ends, other_ends, found = rows[i], tile.right[columns][j], np.minimum(cosines[i, j].round(13), 1)
+        ends, other_ends, found = rows[i], others[j], np.minimum(cosines[i, j].round(13), 1)
         symbol, peer = np.concatenate([symbol, ends, other_ends]), np.concatenate([peer, other_ends, ends])
         similarity = np.concatenate([similarity, found, found])
         order = np.lexsort((peer, -similarity, symbol))
@@ -121,4 +178,4 @@ def _best_in_tile(tile: Tile, peers: int, min_similarity: float) -> pa.Table:
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)

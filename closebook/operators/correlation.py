@@ -9,6 +9,7 @@ from closebook.operators.tiles import Tile
 
 # Below this share of the sum of squares, a variance from the one-pass formula has lost too many digits to trust.
 _CANCELLATION = 1e-4
+_PAIRS_AT_ONCE = 2_048
 
 
 class Links(NamedTuple):
@@ -20,29 +21,72 @@ class Links(NamedTuple):
     correlation: np.ndarray = np.empty(0)
 
 
+class _Side(NamedTuple):
+    returns: np.ndarray
+    squares: np.ndarray
+    mask: np.ndarray
+
+
 def strong_links(tile: Tile, min_correlation: float, min_shared_days: int) -> Iterator[Links]:
     """Every pair of the tile that reaches both minimums.
 
-    A missing return is 0, so multiplying by the other side's mask restricts any sum to the shared dates.
+    All pairs are screened in single precision. Only the symbols of surviving pairs meet again in double precision.
     """
-    right, right_mask = tile.returns[tile.right], tile.present[tile.right].astype(float)
-    right_squares = right**2
+    rough_right = _side(tile, tile.right, np.float32)
     for rows, columns, due in tile.stripes():
-        x, x_mask = tile.returns[rows], tile.present[rows].astype(float)
-        y, y_mask, others = right[columns].T, right_mask[columns].T, tile.right[columns]
-        days, sum_x, sum_y = x_mask @ y_mask, x @ y_mask, x_mask @ y
-        sum_xx, sum_yy = x**2 @ y_mask, x_mask @ right_squares[columns].T
-        eligible = due & (days >= min_shared_days) & (sum_xx > 0) & (sum_yy > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            spread_x, spread_y = sum_xx - sum_x**2 / days, sum_yy - sum_y**2 / days
-            correlation = (x @ y - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
-        doubtful = eligible & ((spread_x < _CANCELLATION * sum_xx) | (spread_y < _CANCELLATION * sum_yy))
-        for i, j in np.argwhere(doubtful):
-            correlation[i, j] = _two_pass_correlation(tile, rows[i], others[j])
-        i, j = np.nonzero(eligible & (correlation >= min_correlation))
-        yield Links(rows[i], others[j], days[i, j].astype(np.int32), np.minimum(correlation[i, j], 1))
-
-
-def _two_pass_correlation(tile: Tile, one: int, other: int) -> float:
-    shared = tile.returns[[one, other]][:, tile.present[one] & tile.present[other]]
-    return np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).all() else np.nan
+        rough = _side(tile, rows, np.float32), _Side(*(part[columns] for part in rough_right))
+        hopeful = due & _may_correlate(*rough, min_correlation, min_shared_days)
+        some_rows, some_columns = hopeful.any(axis=1), hopeful.any(axis=0)
+        rows, others = rows[some_rows], tile.right[columns][some_columns]
+        i, j = np.nonzero(hopeful[some_rows][:, some_columns])
+        exact = _moments(_side(tile, rows, np.float64), _side(tile, others, np.float64))
+        days, sum_xx, sum_yy, spread_x, spread_y, joint = (moment[i, j] for moment in exact)
+        ends, other_ends = rows[i], others[j]
+
+        trusted = (spread_x > _CANCELLATION * sum_xx) & (spread_y > _CANCELLATION * sum_yy)
+        correlation, doubtful = joint / np.sqrt(np.where(trusted, spread_x * spread_y, 1)), np.flatnonzero(~trusted)
+        for start in range(0, len(doubtful), _PAIRS_AT_ONCE):
+            part = doubtful[start : start + _PAIRS_AT_ONCE]
+            correlation[part] = _two_pass_correlations(tile, ends[part], other_ends[part])
+        strong = correlation >= min_correlation
+        yield Links(ends[strong], other_ends[strong], days[strong].astype(np.int32), np.minimum(correlation[strong], 1))
+
+
+def _side(tile: Tile, rows: np.ndarray, precision: type) -> _Side:
+    returns = tile.returns[rows].astype(precision, copy=False)
+    return _Side(returns, returns**2, tile.present[rows].astype(precision))
+
+
+def _moments(x: _Side, y: _Side) -> tuple[np.ndarray, ...]:
+    """Over each pair's shared dates: their number, both sums of squares, and the three centred sums of products.
+
+    A missing return is 0, so multiplying by the other side's mask restricts any sum to the shared dates.
+    """
+    days, sum_x, sum_y = x.mask @ y.mask.T, x.returns @ y.mask.T, x.mask @ y.returns.T
+    sum_xx, sum_yy, count = x.squares @ y.mask.T, x.mask @ y.squares.T, np.maximum(days, 1)
+    joint = x.returns @ y.returns.T - sum_x * sum_y / count
+    return days, sum_xx, sum_yy, sum_xx - sum_x**2 / count, sum_yy - sum_y**2 / count, joint
+
+
+def _may_correlate(x: _Side, y: _Side, min_correlation: float, min_shared_days: int) -> np.ndarray:
+    """False only for pairs that cannot qualify, however the rounding fell.
+
+    A sum of n products errs by at most about n half-epsilons of their absolute sum. By Cauchy-Schwarz, each centred
+    sum then errs by at most three times that share of the root of the two sums of squares. The slack allows four.
+    """
+    days, sum_xx, sum_yy, spread_x, spread_y, joint = _moments(x, y)
+    eligible = (days >= min_shared_days) & (sum_xx > 0) & (sum_yy > 0)
+    slack = 2 * (x.returns.shape[1] + 8) * np.finfo(np.float32).eps
+    least_x, least_y = np.maximum(spread_x - slack * sum_xx, 0), np.maximum(spread_y - slack * sum_yy, 0)
+    most_joint = joint + slack * np.sqrt(sum_xx) * np.sqrt(sum_yy)
+    return eligible & ((most_joint >= min_correlation * np.sqrt(least_x) * np.sqrt(least_y)) | (min_correlation < 0))
+
+
+def _two_pass_correlations(tile: Tile, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """NaN where either side's shared returns are all equal."""
+    shared = tile.present[ends] & tile.present[other_ends]
+    both = tile.returns[np.stack([ends, other_ends])]
+    both -= both.max(axis=2, where=shared, initial=-np.inf, keepdims=True)
+    x, y = (both - both.mean(axis=2, where=shared, keepdims=True)) * shared
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))

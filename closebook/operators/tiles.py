@@ -1,17 +1,16 @@
 """Compare many return series with each other without ever making a row per pair.
 
-This is a blocked matrix product. The symbols of a *cell* are hashed into blocks of bounded size, and each pair of
-blocks is a *tile* that one task multiplies out, passing on only the few pairs that it was looking for.
+This is a blocked matrix product. Symbols are dealt into blocks of bounded size, and two blocks that must meet are a
+*tile* that one task multiplies out, passing on only the few pairs that it was looking for.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebook.operators.matrices import return_matrix
 
@@ -47,27 +46,15 @@ def block_size(symbols: int, days: int, cores: int) -> int:
     return max(1, min(busy_cores, _BLOCK_ENTRIES // max(days, 1)))
 
 
-def as_one_cell(series: DataFrame, symbols: int) -> DataFrame:
-    """Put all of the `symbols` series into one cell, so that every two of them meet."""
-    return series.withColumns({"cell": F.lit(0), "cell_size": F.lit(symbols)})
-
-
 def compare_in_tiles(
-    series: DataFrame, block_symbols: int, compare: Callable[[Tile], pa.Table], schema: str
+    series: DataFrame, tile: Sequence[str], compare: Callable[[Tile], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply `compare` to tiles in which every two series with the same `cell` meet once. `cell_size` counts them."""
-    blocks = F.ceil(F.col("cell_size") / block_symbols)
+    """Apply `compare` to the series that agree on the columns `tile`. Each is `on_left`, `on_right` or both."""
 
-    def compare_blocks(key: tuple, rows: pa.Table) -> pa.Table:
-        _, low, high = (part.as_py() for part in key)
+    def compare_blocks(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("symbol")
-        left, right = (np.flatnonzero(np.asarray(rows["block"]) == block) for block in (low, high))
-        return compare(Tile(rows["symbol"], *return_matrix(rows), left, right, low == high))
+        left, right = (np.flatnonzero(np.asarray(rows[side])) for side in ("on_left", "on_right"))
+        return compare(Tile(rows["symbol"], *return_matrix(rows), left, right, np.array_equal(left, right)))
 
-    return (
-        series.withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("cell", "low", "high")
-        .applyInArrow(compare_blocks, schema)
-    )
+    needed = series.select(*tile, "on_left", "on_right", "symbol", "days", "returns")
+    return needed.groupBy(*tile).applyInArrow(compare_blocks, schema)

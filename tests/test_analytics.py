@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from closebook.analytics.comovement import comovement_groups, correlated_pairs
+from closebook.analytics.comovement import comovement_groups, correlated_pairs, overlapping_spans
 from closebook.analytics.market import rolling_beta
-from closebook.analytics.peers import closest_peers, plan_filters
+from closebook.analytics.peers import PeerSearch, build_index, closest_peers, comparable_series
 from closebook.analytics.portfolios import risk_parity_weights
 from closebook.queries import audits, market, signals
 from closebook.queries.audits_sql import EXACT_DISTINCT_BARS
@@ -121,11 +121,33 @@ def test_many_tiles_give_the_same_pairs_groups_and_peers(spark, sample_folder):
     raw = stored_bars(spark, sample_folder)
     assert_same_rows(correlated_pairs(raw, block_symbols=4), run_sql(CORRELATED_PAIRS, sample_folder))
     assert_same_rows(comovement_groups(raw, block_symbols=4), run_sql(COMOVEMENT_GROUPS, sample_folder))
-    assert_same_rows(closest_peers(raw, block_symbols=4), run_sql(EXACT_PEERS, sample_folder))
+    assert_same_rows(closest_peers(raw, PeerSearch(recall=1, block_symbols=2)), run_sql(EXACT_PEERS, sample_folder))
 
 
-def test_a_small_market_gets_its_exact_peers(spark, folder):
-    assert_same_rows(market.similar_symbols(spark, folder), run_sql(EXACT_PEERS, folder))
+def assert_nearly_all_true_peers(spark, folder: str) -> None:
+    found = {row[:2]: row.similarity for row in market.similar_symbols(spark, folder).collect()}
+    true = {(row["symbol"], row["peer"]) for row in run_sql(EXACT_PEERS, folder).to_pylist()}
+    assert len(true & found.keys()) >= 0.97 * len(true) > 0
+    returns = run_sql(COUNTED_RETURNS, folder).to_pandas().pivot(index="date", columns="symbol", values="change")
+    units = returns.fillna(0) / np.sqrt((returns**2).sum())
+    assert found == pytest.approx({(symbol, peer): units[symbol] @ units[peer] for symbol, peer in found})
+
+
+def test_small_markets_get_their_peers(spark, folder):
+    assert_nearly_all_true_peers(spark, folder)
+
+
+def test_the_largest_market_gets_its_peers(spark, data_dir):
+    assert_nearly_all_true_peers(spark, str(data_dir / "sf0.1"))
+
+
+def test_only_spans_that_share_too_few_days_are_skipped(spark):
+    partners = overlapping_spans(np.array([0, 10, 12]), np.array([18, 30, 40]), np.arange(0, 50, 2), least=5)
+    assert [found.tolist() for found in partners] == [[0, 1], [0, 1, 2], [1, 2]]
+    closes = closes_from(np.random.default_rng(0).normal(0, 0.01, 20))
+    spans = "symbol = 'A' AND date <= '2024-01-15' OR symbol = 'B' AND date >= '2024-01-08' OR date >= '2024-01-09' AND symbol = 'C'"
+    pairs = correlated_pairs(bars(spark, A=closes, B=closes, C=closes).where(spans), min_shared_days=5, block_symbols=1)
+    assert sorted(row[:3] for row in pairs.collect()) == [("A", "B", 5), ("B", "C", 14)]
 
 
 def test_returns_that_are_all_equal_correlate_with_nothing(spark):
@@ -140,14 +162,23 @@ def test_a_large_group_of_copies_is_counted_in_full(spark):
     assert groups.groupBy("group_symbol", "group_size", "links").count().collect() == [("S000", 700, 699, 700)]
 
 
-def test_random_filters_find_peers_that_barely_qualify(spark):
+def test_peers_that_barely_qualify_are_found_with_centres_from_a_small_sample(spark):
     rng = np.random.default_rng(0)
     returns = np.repeat(rng.normal(0, 0.011, (100, 250)), 2, axis=0) + rng.normal(0, 0.01, (200, 250))
     raw = bars(spark, **{f"S{i:03}": closes_from(series) for i, series in enumerate(returns)})
-    exact, filtered = ({row[:2]: row[3] for row in closest_peers(raw, exhaustive=on).collect()} for on in (True, False))
-    assert len(exact) > 100 and len(filtered) >= 0.9 * len(exact)
-    assert filtered == pytest.approx({pair: exact[pair] for pair in filtered})
-
-
-def test_filtering_grows_much_slower_than_the_market():
-    assert plan_filters(10**8, 0.5, 0.95).cost < 40 * plan_filters(10**6, 0.5, 0.95).cost
+    searches = PeerSearch(recall=1), PeerSearch(fitted_symbols=50, trial_symbols=80)
+    exact, sampled = ({row[:2]: row[3] for row in closest_peers(raw, search).collect()} for search in searches)
+    assert len(exact) > 100 and len(sampled) >= 0.9 * len(exact)
+    assert sampled == pytest.approx({pair: exact[pair] for pair in sampled})
+
+
+def test_the_share_of_cells_probed_falls_as_a_market_with_a_common_factor_grows(spark):
+    def share(symbols: int) -> float:
+        rng = np.random.default_rng(0)
+        sectors = np.repeat(rng.normal(0, 0.01, (symbols // 10, 100)), 10, axis=0)
+        returns = rng.normal(0, 0.007, 100) + sectors + rng.normal(0, 0.008, sectors.shape)
+        raw = bars(spark, **{f"S{i}": closes_from(series) for i, series in enumerate(returns)})
+        index = build_index(comparable_series(raw), PeerSearch())
+        return index.probes / len(index.centres)
+
+    assert share(1_600) < 0.6 * share(100) < 0.3

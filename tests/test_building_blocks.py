@@ -115,6 +115,24 @@ def test_a_tile_loses_no_pair_to_holes_drifts_or_outliers(min_correlation, min_d
     np.testing.assert_allclose([found[pair] for pair in pairs], [exact[pair] for pair in pairs], rtol=1e-9)
 
 
+def test_screening_keeps_a_pair_that_only_just_qualifies():
+    rng, both = np.random.default_rng(0), np.arange(2)
+    for drift in np.repeat([0, 3, 50], 30):
+        returns = rng.normal(size=750) + rng.normal(drift, 0.6, (2, 750))
+        tile = Tile(pa.chunked_array([both]), returns, np.ones((2, 750), bool), both, both, diagonal=True)
+        bounds = np.corrcoef(returns)[0, 1] + np.array([-1e-10, 1e-10])
+        assert [len(next(strong_links(tile, bound, 120)).ends) for bound in bounds] == [1, 0]
+
+
+@pytest.mark.parametrize("broadcast_keys", [10, 10_000])
+def test_every_hot_key_is_split_however_many_there_are(spark, as_on_a_cluster, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("closebook.operators.skew._BROADCAST_KEYS", broadcast_keys)
+    facts = spark.range(60_000).withColumn("key", F.col("id") % 1_500)
+    joined = salted_join(facts, spark.range(1_500).toDF("key"), ["key"], "inner", spread_by=["id"], rows_per_task=4)
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == 60_000 and tasks.groupby("key").task.nunique().min() > 1
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (200, 200)]
