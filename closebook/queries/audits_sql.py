@@ -142,12 +142,19 @@ WITH gaps AS ({TRADING_GAPS}), needs AS (
     SELECT symbol, sessions_behind,
            (SELECT coalesce(sum(sessions), 0) FROM gaps WHERE gaps.symbol = t.symbol)::BIGINT AS gap_sessions,
            (SELECT count(DISTINCT request_id) FROM read_requests r WHERE upper(r.symbol) = t.symbol) AS requests
-    FROM ({TRACKED}) t LEFT JOIN ({SYMBOL_FRESHNESS}) USING (symbol) WHERE length(symbol) <= 10)
-SELECT symbol,
+    FROM ({TRACKED}) t LEFT JOIN ({SYMBOL_FRESHNESS}) USING (symbol)), reasoned AS (
+    SELECT *, CASE WHEN sessions_behind > 0 THEN 'behind'
+                   WHEN gap_sessions > 0 THEN 'gaps'
+                   WHEN length(symbol) BETWEEN 1 AND 10 AND symbol = trim(symbol, E' \\t\\r\\n') THEN 'never_stored'
+                   ELSE 'list_error' END AS reason
+    FROM needs WHERE sessions_behind IS DISTINCT FROM 0 OR gap_sessions > 0)
+SELECT symbol, reason,
+       CASE WHEN reason <> 'list_error'
+            THEN row_number() OVER (ORDER BY reason = 'list_error', requests DESC, symbol) END AS priority,
        CASE WHEN sessions_behind <= 100 AND symbol NOT IN (SELECT symbol FROM gaps WHERE outputsize = 'full')
-            THEN 'compact' ELSE 'full' END AS outputsize,
+            THEN 'compact' WHEN reason <> 'list_error' THEN 'full' END AS outputsize,
        sessions_behind, gap_sessions, requests
-FROM needs WHERE sessions_behind IS DISTINCT FROM 0 OR gap_sessions > 0"""
+FROM reasoned"""
 
 
 def _ratios_fit(larger: tuple[str, str], smaller: tuple[str, str]) -> str:
@@ -167,7 +174,8 @@ WHERE older > 0 AND previous_close > 0 AND close > 0 AND newer > 0 AND direction
 SPLIT_ADJUSTED_BARS = f"""
 WITH splits AS ({SUSPECTED_SPLITS})
 SELECT symbol, date, open / shares_now AS open, high / shares_now AS high, low / shares_now AS low,
-       close / shares_now AS close, volume * shares_now AS volume, shares_now
+       close / shares_now AS close,
+       if(shares_now = 1, volume, TRY_CAST(round(volume * shares_now) AS BIGINT)) AS volume, shares_now
 FROM (SELECT *, (SELECT coalesce(product(CASE direction WHEN 'forward' THEN factor ELSE 1 / factor END), 1)
                  FROM splits WHERE splits.symbol = bar.symbol AND splits.date > bar.date) AS shares_now
       FROM daily_prices bar)"""
