@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from closebook.operators.skew import salted_join
 from closebook.sources.scratch import checkpointed
 
+# A salt only copies one pair of ids, so the edges of a hub can be cut finely.
+_EDGES_PER_SALT = 100
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From a two-column table of links, each `node` with the least node of its component as `root`.
@@ -37,13 +40,13 @@ def _least_neighbours(edges: DataFrame, of: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the least of itself and its neighbours."""
-    joined = salted_join(edges, _least_neighbours(edges, "smaller"), ["smaller"], "left", spread_by=["larger"])
+    joined = salted_join(edges, _least_neighbours(edges, "smaller"), ["smaller"], "left", ["larger"], _EDGES_PER_SALT)
     return joined.select("larger", F.coalesce("least", "smaller").alias("smaller")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
-    joined = salted_join(edges, _least_neighbours(edges, "larger"), ["larger"], "inner", spread_by=["smaller"])
+    joined = salted_join(edges, _least_neighbours(edges, "larger"), ["larger"], "inner", ["smaller"], _EDGES_PER_SALT)
     moved = F.when(F.col("smaller") == F.col("least"), F.col("larger")).otherwise(F.col("smaller"))
     return joined.select(moved.alias("larger"), F.col("least").alias("smaller")).distinct()
 
