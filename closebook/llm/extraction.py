@@ -5,8 +5,9 @@ sequence of blocks, so a one-word paragraph is kept for its neighbours and a lon
 """
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, compress
+from itertools import accumulate, batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ _WORD_SLOTS = 32
 _TITLED_SHARE = 0.2
 # Larger pages are not drawn for training, which bounds the sample's bytes too.
 _SAMPLED_BYTES, _SAMPLED_BLOCKS = 1 << 18, 200
+_PAGES_AT_ONCE = 200
 
 LabelledPage = tuple[list[Block], list[bool]]
 
@@ -40,13 +42,15 @@ def fit_block_labeller(
     share = 2 * sample_pages / max(pages.count(), 1)
     draw = F.pmod(F.xxhash64(F.lit(seed), "html"), F.lit(1 << 53)) / (1 << 53)
     drawn = pages.select("html").where((F.octet_length("html") <= _SAMPLED_BYTES) & (draw < share)).distinct()
-    sample = [page_blocks(row.html) for row in drawn.orderBy(draw).take(sample_pages)]
+    sample = [row.html for row in drawn.orderBy(draw).take(sample_pages)]
 
-    writer = PageWriter([word for block in chain(*sample) for word in block.text.split()], seed)
-    examples = [*map(labelled_by_landmark, sample), *(labelled_by_mark(writer.page()) for _ in range(layouts))]
-    blocks, labels = zip(*(example for example in examples if example and 0 < len(example[0]) <= _SAMPLED_BLOCKS))
-    vectors, lengths = block_vectors(blocks)
-    return SequenceLabeller(vectors.shape[1], seed=seed).fit(vectors, np.concatenate(labels), lengths, steps)
+    examples = (page for page in _examples(sample, layouts, seed) if page and 0 < len(page[0]) <= _SAMPLED_BLOCKS)
+    parts = []
+    for some in batched(examples, _PAGES_AT_ONCE):
+        blocks, labels = zip(*some)
+        parts.append((*block_vectors(blocks), np.concatenate(labels)))
+    vectors, lengths, labels = map(np.concatenate, zip(*parts))
+    return SequenceLabeller(vectors.shape[1], seed=seed).fit(vectors, labels, lengths, steps)
 
 
 def extract_main_text(pages: DataFrame, labeller: SequenceLabeller) -> DataFrame:
@@ -101,6 +105,15 @@ def block_vectors(pages: Sequence[list[Block]]) -> tuple[np.ndarray, np.ndarray]
     return np.hstack(parts, dtype=np.float32), np.array([len(page) for page in pages])
 
 
+def _examples(sample: list[str], layouts: int, seed: int) -> Iterator[LabelledPage | None]:
+    words = []
+    for blocks in map(page_blocks, sample):
+        words += map(sys.intern, chain.from_iterable(block.text.split() for block in blocks))
+        yield labelled_by_landmark(blocks)
+    writer = PageWriter(words, seed)
+    yield from (labelled_by_mark(writer.page()) for _ in range(layouts))
+
+
 def _measures(blocks: list[Block]) -> Iterator[list[float]]:
     """Per block: its size and links, the levels closed and opened before it, and what the elements around it hold."""
     plain = [0, *accumulate(len(block.text) - block.linked_chars for block in blocks)]
