@@ -45,7 +45,7 @@ class Sensitivity:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `contaminated`, `n_items` found, and the best one's `item_id`, `score`, `similarity`.
+    """Per row: `doc_id`, `contaminated`, `n_items` found, and the best one's `item_id`, `score`, `similarity`.
 
     `benchmark` has `item_id` and `text`. Case and punctuation are ignored. Equal scores go to the least id. A clean
     document has no item and scores 0. Null and empty texts on either side match nothing, and neither does an empty
@@ -147,8 +147,8 @@ def _segments(items: DataFrame, surprise: np.ndarray, seed_bits: float) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in buffers.chunks(batches, "text"):
             words, offsets = _words(chunk["text"])
-            texts = enumerate(np.split(words, offsets[1:-1]))
-            found = [(row, *segment) for row, text in texts if len(text) >= _SEED_WORDS for segment in segments_of(text)]
+            texts, usable = np.split(words, offsets[1:-1]), np.flatnonzero(np.diff(offsets) >= _SEED_WORDS)
+            found = [(row, *segment) for row in usable for segment in segments_of(texts[row])]
             if found:
                 rows, queries, seeds = map(list, zip(*found))
                 yield pa.record_batch({"item_id": chunk["item_id"].take(rows), "query": queries, "seeds": seeds})

@@ -126,7 +126,8 @@ class _Page:
         parent, (hints, hidden) = self._current, _read_attributes(attributes) if attributes else (0, False)
         own = PATH_BIT.get(tag, 0) | (0 if tag in ("html", "body") else hints)
         unseen = parent.unseen or tag in _UNSEEN_TAGS or hidden and tag != "body"
-        element = Element(tag, parent, own, parent.path | own, parent.depth + (tag in _BLOCKS), unseen, len(self._blocks))
+        depth = parent.depth + (tag in _BLOCKS)
+        element = Element(tag, parent, own, parent.path | own, depth, unseen, len(self._blocks))
         element.furniture = element if own & _FURNITURE else parent.furniture
         element.box = element if tag in _BLOCKS else parent.box
         self._current = element

@@ -67,7 +67,8 @@ class SequenceLabeller:
                 d_kept * enter * (1 - fresh * fresh),
             )
             d_gates[at] = d_step = np.concatenate(parts, axis=2)
-            earlier[at], d_hidden[:, running], d_cell[:, running] = hidden, d_step @ weights["recur"].mT, d_kept * forget
+            earlier[at] = hidden
+            d_hidden[:, running], d_cell[:, running] = d_step @ weights["recur"].mT, d_kept * forget
 
         d_embedded = (from_output[0] + (d_gates @ weights["read"].mT).sum(axis=0)) * (embedded > 0)
         return {

@@ -74,7 +74,8 @@ class PageWriter:
         for _ in range(count):
             pause = self._some(broken * self._named, self._advert, self._sidebar, self._form, self._notice, named=True)
             inside, after = self._pick((pause, ""), ("", pause + self._some(broken / 2, self._menu)))
-            part = self._some(varied, self._subheading) + self._paragraph(tag) + inside + self._some(varied, self._display)
+            part = self._some(varied, self._subheading) + self._paragraph(tag) + inside
+            part += self._some(varied, self._display)
             parts.append((self._box(part, None, "section") if sections else part) + after)
         return "".join(parts)
 
@@ -119,7 +120,8 @@ class PageWriter:
         return self._box(self._filler("notice", 50) + button, "notice", self._pick("div", "div", "div", "dialog"))
 
     def _advert(self) -> str:
-        return self._box(self._filler("advert", 35) + self._pick("", "", f"<a href=/>{self._prose(1, 6)}</a>"), "advert")
+        pitch = self._filler("advert", 35) + self._pick("", "", f"<a href=/>{self._prose(1, 6)}</a>")
+        return self._box(pitch, "advert")
 
     def _form(self) -> str:
         fields = f"<label>{self._prose(1, 4)}</label><input><button>{self._prose(1, 2)}</button>"

@@ -55,7 +55,7 @@ RULES = (
     Rule("spelled_words", keep="n_letterless < 0.1 * n_words", reject="n_letterless > 0.2 * n_words"),
     Rule("capitals", keep="n_capital_runs < 0.1 * n_words", reject="n_capital_runs > 0.3 * n_words"),
     Rule("mark_runs", keep="n_mark_runs < 0.05 * n_words", reject="n_mark_runs > 0.2 * n_words"),
-    Rule("word_length", keep="word_chars / n_words BETWEEN 4 AND 8", reject="word_chars / n_words NOT BETWEEN 3 AND 10"),
+    Rule("word_size", keep="word_chars / n_words BETWEEN 4 AND 8", reject="word_chars / n_words NOT BETWEEN 3 AND 10"),
     Rule("repeated_lines", keep="n_dup_lines = 0", reject="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", keep="n_repeat_words < 0.2 * n_words", reject="n_repeat_words > 0.4 * n_words"),
     Rule("vocabulary", keep="n_distinct_words > 4 * sqrt(n_words)", reject="n_distinct_words < 2 * sqrt(n_words)"),

@@ -90,7 +90,8 @@ def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = (F.length(data) + 1).cast("bigint").alias("size")
     described = read_table(spark, sf_dir).select("doc_id", "source", size, F.crc32(data).alias("text_crc32"))
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(described, shards=8).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+    placed = assign_shards(described, shards=8)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -158,6 +158,7 @@ def _partial_scores(texts: DataFrame, words: pa.Table, grams: pa.Table, depth: i
             found, gram_offsets = _grams(split, depth)
             places = gram_index.get_indexer(found)
             rare_words, rare_grams = np.flatnonzero(counts < 0), np.flatnonzero(places < 0)
+            spellings = pa.array([tokens[at] for at in rare_words], pa.binary())
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -167,7 +168,7 @@ def _partial_scores(texts: DataFrame, words: pa.Table, grams: pa.Table, depth: i
                     "n_known": np.add.reduceat(counts > 0, token_offsets[:-1]),
                     "word_log10": np.add.reduceat(np.log10(np.where(counts < 0, 1, counts + 0.5)), token_offsets[:-1]),
                     "score": np.add.reduceat(gram_log10[places], gram_offsets[:-1]),
-                    "rare_words": _lists(pa.array([tokens[at] for at in rare_words], pa.binary()), rare_words, token_offsets),
+                    "rare_words": _lists(spellings, rare_words, token_offsets),
                     "rare_grams": _lists(pa.array(found[rare_grams]), rare_grams, gram_offsets),
                 }
             )

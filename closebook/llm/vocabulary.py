@@ -40,8 +40,9 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     hidden = sorted(set(range(256)) - set(_PRINTABLE))
     as_latin_1 = {256 + place: byte for place, byte in enumerate(hidden)}
     ids, specials = model["vocab"], {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-    pieces = {number: piece for piece, number in specials.items()}
-    pieces |= {number: name.translate(as_latin_1).encode("latin-1") for name, number in ids.items() if number not in pieces}
+    ordinary = ((name, number) for name, number in ids.items() if name.encode() not in specials)
+    pieces = {number: name.translate(as_latin_1).encode("latin-1") for name, number in ordinary}
+    pieces |= {number: piece for piece, number in specials.items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     return Vocabulary([pieces.get(number, b"") for number in range(max(pieces) + 1)], merges, specials)

@@ -19,8 +19,8 @@ def spans_in(spark, texts, **settings):
 
 def test_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
-    parts = [CARD, "a@b.c", "_", "@", ".", "-", " ", "+", "1", "00", "255", "256", "10.0.0.1", "+1 (555) 010-9999", "😀", "\n"]
-    texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000255.00.0.1", "1.2.3.99999999999999999999", "order " + CARD]
+    parts = [CARD, "a@b.c", *"_@.- +1", "00", "255", "256", "10.0.0.1", "+1 (555) 010-9999", "😀", "\n"]
+    texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000255.00.0.1", "1.2.3." + "9" * 20, "order " + CARD]
     texts += ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1_500)]
     found = [[(s.kind, s.start, s.end) for s in spans] for spans in spans_in(spark, texts, recognizers=CERTAIN)]
     assert found == list(map(brute_force.certain_spans, texts))

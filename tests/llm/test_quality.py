@@ -15,7 +15,8 @@ from tests.llm.made_up import by_id, documents, prose
 
 
 def test_counts_of_odd_texts_equal_brute_force(spark):
-    texts = [None, "", " \t\n\x0b\x0c\r", "one", "a a", "a a a", "a a a a", "a b c x a b c y A b c", "x\n\nx\n \n \nx\r\ny"]
+    texts = [None, "", " \t\n\x0b\x0c\r", "one", "a a", "a a a", "a a a a", "a b c x a b c y A b c"]
+    texts += ["x\n\nx\n \n \nx\r\ny"]
     texts += ["😀 é\u00a0é #*$%&|<>!", "ab c d a bc d", prose(60_000, 1), "spam " * 30_000]
     rated = by_id(rate_quality(documents(spark, texts)))
     assert [tuple(row[name] for name in COUNTS) for row in rated] == list(map(brute_force.quality_counts, texts))

@@ -35,15 +35,15 @@ def assert_equals_brute_force(spark, texts, length, **settings):
 
 
 def test_odd_texts_equal_brute_force(spark):
-    just_enough, too_short, cut = (prose(99, seed).replace("é", "e")[:size] for seed, size in enumerate((200, 199, 300)))
-    texts = [None, "", "short", "short", just_enough, f"<{just_enough}>", too_short, f"<{too_short}>", "a" * 200]
+    enough, too_short, cut = (prose(99, seed).replace("é", "e")[:size] for seed, size in enumerate((200, 199, 300)))
+    texts = [None, "", "short", "short", enough, f"<{enough}>", too_short, f"<{too_short}>", "a" * 200]
     texts += ["b" * 201, "é" * 5_000, cut, cut[:150], cut[150:], prose(70, 4) * 2, prose(60_000, 5), prose(900, 6)]
-    assert_equals_brute_force(spark, [*texts, edited(texts[-1], 12, 0), f"è{just_enough}é", f"é{just_enough}è"], 200)
+    assert_equals_brute_force(spark, [*texts, edited(texts[-1], 12, 0), f"è{enough}é", f"é{enough}è"], 200)
 
 
 def test_splitting_the_buckets_of_a_hot_passage_changes_nothing(spark):
     passage = prose(60, 0)
-    texts = [f"{prose(40, seed)} {passage[seed % 7 * 20 : 400 - seed % 5 * 30]} {prose(30, -seed)}" for seed in range(1, 60)]
+    texts = [f"{prose(40, n)} {passage[n % 7 * 20 : 400 - n % 5 * 30]} {prose(30, 99 + n)}" for n in range(1, 60)]
     assert_equals_brute_force(spark, texts, 200, bucket_pieces=2)
 
 

@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose
 
-TEXTS = [None, "", " \n", "The  cat\tsat", "the cat sat", "É😀 \0", "ab " * 80, *(prose(25, seed) for seed in range(5))]
+TEXTS = [None, "", " \n", "The  cat\tsat", "the cat sat", "É😀 \0", "ab " * 80, *(prose(25, n) for n in range(5))]
 
 
 @pytest.mark.parametrize("depth, broadcast_rows", [(0, 1_000), (2, 0), (4, 40)])
