@@ -88,7 +88,8 @@ def comovement_groups(
 def overlapping_spans(firsts: np.ndarray, lasts: np.ndarray, days: np.ndarray, least: int) -> list[np.ndarray]:
     """For each span of days, the spans with which it has at least `least` of the sorted `days` in common."""
     starts, ends = np.searchsorted(days, firsts), np.searchsorted(days, lasts, "right")
-    return [np.flatnonzero(np.minimum(ends, end) - np.maximum(starts, start) >= least) for start, end in zip(starts, ends)]
+    overlaps = (np.minimum(ends, end) - np.maximum(starts, start) for start, end in zip(starts, ends))
+    return [np.flatnonzero(common >= least) for common in overlaps]
 
 
 def _compare_all(
@@ -100,7 +101,8 @@ def _compare_all(
     first, last = F.array_min("days"), F.array_max("days")
     blocked = with_position(series, [first + last, "symbol"])
     blocked = blocked.withColumn("block", quotient(F.col("position") - 1, block_symbols))
-    spans = blocked.groupBy("block").agg(F.min(first).alias("first"), F.max(last).alias("last")).toArrow().sort_by("block")
+    spans = blocked.groupBy("block").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    spans = spans.toArrow().sort_by("block")
     partners = overlapping_spans(np.asarray(spans["first"]), np.asarray(spans["last"]), all_days(series), min_returns)
     schedule = pa.table({"block": spans["block"], "partners": pa.array(partners, pa.list_(pa.int64()))})
     tiles = (

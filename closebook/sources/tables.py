@@ -219,7 +219,8 @@ class Table:
         if latest.kind == "create":
             return self._scan([])
         spans = [F.array(F.min(name), F.max(name)) for name in ranges]
-        touched, *bounds = rows.agg(F.collect_set(F.struct(*self._parts(rows, latest.buckets).values())), *spans).first()
+        part = F.struct(*self._parts(rows, latest.buckets).values())
+        touched, *bounds = rows.agg(F.collect_set(part), *spans).first()
         stored = self._scan(self._current_paths(set(map(tuple, touched))))
         for name, (low, high) in zip(ranges, bounds):
             stored = stored.where(F.col(name).between(low, high))

@@ -145,7 +145,8 @@ def test_only_spans_that_share_too_few_days_are_skipped(spark):
     partners = overlapping_spans(np.array([0, 10, 12]), np.array([18, 30, 40]), np.arange(0, 50, 2), least=5)
     assert [found.tolist() for found in partners] == [[0, 1], [0, 1, 2], [1, 2]]
     closes = closes_from(np.random.default_rng(0).normal(0, 0.01, 20))
-    spans = "symbol = 'A' AND date <= '2024-01-15' OR symbol = 'B' AND date >= '2024-01-08' OR date >= '2024-01-09' AND symbol = 'C'"
+    spans = "symbol = 'A' AND date <= '2024-01-15' OR symbol = 'B' AND date >= '2024-01-08'"
+    spans += " OR symbol = 'C' AND date >= '2024-01-09'"
     pairs = correlated_pairs(bars(spark, A=closes, B=closes, C=closes).where(spans), min_shared_days=5, block_symbols=1)
     assert sorted(row[:3] for row in pairs.collect()) == [("A", "B", 5), ("B", "C", 14)]
 

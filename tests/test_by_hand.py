@@ -53,7 +53,8 @@ def test_list_errors_are_not_planned_as_fetches(run):
 
 def test_splits_are_undone_in_whole_shares(run):
     rows = run(audits.split_adjusted_bars, daily_prices=stored(A=[20, 20, 10, 10], B=[1, 1, 4, 4]))
-    assert [row[5:] for row in rows] == [(10, 202, 2)] * 2 + [(10, 101, 1)] * 2 + [(4, 25, 0.25)] * 2 + [(4, 101, 1)] * 2
+    assert [row[5:] for row in rows[:4]] == [(10, 202, 2)] * 2 + [(10, 101, 1)] * 2
+    assert [row[5:] for row in rows[4:]] == [(4, 25, 0.25)] * 2 + [(4, 101, 1)] * 2
 
 
 def test_exported_bars_come_back_without_internal_columns(run):
@@ -61,7 +62,8 @@ def test_exported_bars_come_back_without_internal_columns(run):
 
 
 def test_refused_metric_batches_name_their_first_fault(run):
-    lines = [(1, 1, "A", 1.0), (2, 1, "a", 1.0), (2, 2, "A", 2.0), (3, 1, "B", 1e8), (3, 2, None, 1.0), (4, 1, "C", NAN)]
+    lines = [(1, 1, "A", 1.0), (2, 1, "a", 1.0), (2, 2, "A", 2.0)]
+    lines += [(3, 1, "B", 1e8), (3, 2, None, 1.0), (4, 1, "C", NAN)]
     sent = [(batch, line, STORED_AT, symbol, DAYS[0], close, *[NAN] * 6) for batch, line, symbol, close in lines]
     refused = run(loads.refused_metric_batches, incoming_metrics=[*sent, sent[0]])
     assert refused == [(2, "repeated_key"), (3, "bad_number"), (4, "missing_field")]
@@ -69,7 +71,8 @@ def test_refused_metric_batches_name_their_first_fault(run):
 
 def test_a_late_bar_changes_the_rows_after_it(run):
     late = [(1, 1, STORED_AT, "A", DAYS[1], *[20.0] * 4, 1), (2, 1, STORED_AT, "B", DAYS[0], *[5.0] * 4, 1)]
-    found = run(audits.late_bar_impact, daily_prices=stored(A=[10, None, 10, 10], B=[None, 5, 5, 5, 5]), incoming_bars=late)
+    bars = stored(A=[10, None, 10, 10], B=[None, 5, 5, 5, 5])
+    found = run(audits.late_bar_impact, daily_prices=bars, incoming_bars=late)
     assert found == [("A", 1, DAYS[1], 2, DAYS[3], False), ("B", 1, DAYS[0], 2, DAYS[2], True)]
 
 

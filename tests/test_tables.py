@@ -115,7 +115,8 @@ def test_an_upsert_of_recent_dates_leaves_older_files_alone(spark, tmp_path):
     table.upsert(frame(spark, recent, spec.schema))
     assert {re.search(r"period=\d+", path)[0] for path in before ^ set(table.read().inputFiles())} == {"period=20244"}
     table.upsert(frame(spark, [("n0", date(2024, 1, 1), 2)], spec.schema))
-    assert sorted(table.read().collect()) == [("n0", date(2024, 1, 1), 2), *((n, d, d.month // 12) for n, d, _ in stored[1:])]
+    others = [(name, day, day.month // 12) for name, day, _ in stored[1:]]
+    assert sorted(table.read().collect()) == [("n0", date(2024, 1, 1), 2), *others]
     assert table.lookup(F.lit("n0")).count() == 12
 
 
