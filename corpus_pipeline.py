@@ -39,8 +39,9 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's `doc_id`, `n_tokens` and token `ids`."""
-    return bpe.encode(docs, read_vocabulary())
+    """Every document's `doc_id`, `n_tokens` and token `ids`, with a digest of the text that they decode to."""
+    encoded = bpe.encode(docs, read_vocabulary(), decoded=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
