@@ -175,6 +175,8 @@ class Table:
 
     def _declare_columns(self) -> None:
         declared = self.spec.schema.simpleString()
+        if self.spec.quarters_of:
+            declared += f" by quarter of {self.spec.quarters_of}"
         if not self.folder.exists(_SCHEMA_FILE):
             self.folder.write_text(_SCHEMA_FILE, declared)
         elif (found := self.folder.read_text(_SCHEMA_FILE)) != declared:

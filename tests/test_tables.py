@@ -44,6 +44,12 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path):
         Table(spark, tmp_path, TableSpec(RAW, ("symbol",), ("symbol",)))
 
 
+def test_a_table_that_is_cut_another_way_is_refused(spark, tmp_path):
+    Table(spark, tmp_path, TableSpec(RAW, ("symbol", "date"), ("symbol",)))
+    with pytest.raises(ValueError, match="by quarter of date"):
+        Table(spark, tmp_path, TableSpec(RAW, ("symbol", "date"), ("symbol",), quarters_of="date"))
+
+
 def test_the_first_write_wins_an_insert(table):
     inserted = table.insert_absent(batch(table, ("n1", 2, 99), ("n1", 3, 99), ("new", 1, 99)))
     assert sorted(inserted.collect()) == [("n1", 3, 99), ("new", 1, 99)]
