@@ -5,13 +5,14 @@ source evenly along one order, which is cut into equal parts. Both orders are ra
 much-repeated row is spread over many tasks. Only Spark's own functions are used.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import quotient
 from closebook.llm.frames import staged, whole_row
 from closebook.operators.ordering import with_position
-from closebook.operators.skew import salted_join
+
+_ROWS_PER_SALT = 10_000
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, source: str = "source") -> DataFrame:
@@ -30,8 +31,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, source: str =
         F.monotonically_increasing_id().alias("copy"),
     )
     ranked = with_position(staged(drawn, "draws"), ["source", "draw", "copy"]).select("row", "source", "position")
-    sources = ranked.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    sized = salted_join(ranked, staged(sources, "sources"), ["source"], "inner", ["position"])
+    sized = _with_source_extent(ranked)
 
     # Without a phase of its own, every source of one row would land in the same shard.
     phase = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / (1 << 30)
@@ -48,3 +48,18 @@ def write_shards(docs: DataFrame, location: str, shards: int = 8, seed: int = 0,
     """Write a new Parquet folder `shard=<n>` per shard. Its files, in the order of their names, go by `slot`."""
     placed = assign_shards(docs, shards, seed, source).sortWithinPartitions("shard", "slot")
     placed.write.partitionBy("shard").parquet(location)
+
+
+def _with_source_extent(ranked: DataFrame) -> DataFrame:
+    """Add the `first` position and the `size` of each row's source.
+
+    A source's positions are consecutive, so stretches of them salt the join, with as many salts as it needs.
+    """
+
+    def salt(position: Column) -> Column:
+        return quotient(position, _ROWS_PER_SALT)
+
+    sources = ranked.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    salts = F.sequence(salt(F.col("first")), salt(F.col("first") + F.col("size") - 1))
+    copied = staged(sources.withColumn("salt", F.explode(salts)), "sources")
+    return ranked.withColumn("salt", salt(F.col("position"))).join(copied, ["source", "salt"])

@@ -1,7 +1,10 @@
 """The pipeline from documents to token ids, and what all runs have in common."""
 
+import re
+
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 import corpus_pipeline
 from closebook.llm import bpe, queries
@@ -49,3 +52,17 @@ def test_empty_tables_give_no_rows(spark, sample_folder, tmp_path, run):
     for table in ("documents", "pages", "benchmark"):
         queries.read_table(spark, sample_folder, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "run", [queries.quality_ratings, queries.personal_data_spans, queries.shard_places], ids=lambda run: run.__name__
+)
+def test_runs_made_of_built_in_functions_need_neither_arrow_nor_python_workers(spark, sample_folder, monkeypatch, run):
+    def refuse(*arguments, **options):
+        raise AssertionError("rows left the JVM")
+
+    for method in ("toArrow", "toPandas", "mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(spark.range(0)), method, refuse)
+    monkeypatch.setattr(SparkSession, "createDataFrame", refuse)
+    plan = run(spark, sample_folder)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)

@@ -39,6 +39,12 @@ def test_only_the_seed_decides_the_order(docs):
     assert order(docs.repartition(5), 1) == order(docs, 1) != order(docs, 2)
 
 
+def test_splitting_sources_over_many_salts_changes_no_place(docs, as_on_a_cluster, monkeypatch):
+    whole = assign_shards(docs).orderBy("shard", "slot").collect()
+    monkeypatch.setattr("closebook.llm.sharding._ROWS_PER_SALT", 7)
+    assert assign_shards(docs).orderBy("shard", "slot").collect() == whole
+
+
 def test_fewer_rows_than_shards(docs):
     placed = assign_shards(docs.limit(3)).collect()
     assert len({row.shard for row in placed}) == 3 and {row.slot for row in placed} == {0}
