@@ -3,7 +3,6 @@
 import codecs
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 
 from closebook.llm import buffers
 from closebook.llm.frames import texts_of
-from closebook.llm.vocabulary import Vocabulary, split_words
+from closebook.llm.vocabulary import Vocabulary, remembering, split_words
 
 _STEP_BYTES = 256
 _STEP_TOKENS = 1 << 16
-_REMEMBERED_WORDS = 1 << 18
 
 
 def sufficient_lookahead(vocabulary: Vocabulary) -> int:
@@ -120,7 +118,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, decode
         return array("I", [specials[word]]).tobytes() if word in specials else encoder.encode(word)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered = lru_cache(_REMEMBERED_WORDS)(word_ids)
+        remembered = remembering(word_ids)
         for chunk in buffers.chunks(batches, "text", 1 << 21):
             words, word_offsets = split_words(chunk["text"], specials)
             distinct = pa.array(list(map(remembered, words.dictionary.to_numpy(False))), pa.large_binary())

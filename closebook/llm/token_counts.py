@@ -2,7 +2,6 @@
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +9,9 @@ from pyspark.sql import DataFrame
 
 from closebook.llm import buffers
 from closebook.llm.frames import texts_of
-from closebook.llm.vocabulary import Vocabulary, split_words
+from closebook.llm.vocabulary import Vocabulary, remembering, split_words
 
 _ROOT, _NOWHERE = 0, -1
-_REMEMBERED_WORDS = 1 << 18
 
 
 class LongestMatchAutomaton:
@@ -74,7 +72,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     automaton, specials = LongestMatchAutomaton(vocabulary.pieces), vocabulary.specials
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_in = lru_cache(_REMEMBERED_WORDS)(automaton.count)
+        pieces_in = remembering(automaton.count)
         for chunk in buffers.chunks(batches, "text", 1 << 22):
             words, offsets = split_words(chunk["text"], specials)
             pieces = np.fromiter(map(pieces_in, words.dictionary.to_numpy(False)), np.int64)[words.indices.to_numpy()]

@@ -3,7 +3,9 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,7 @@ _SPACE, _APOSTROPHE = b" '"
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # Bytes that a tokenizer file writes as themselves. The others stand, in order, for the code points from 256 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1 << 18, 64
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,12 @@ def split_words(texts: pa.Array, specials: dict[bytes, int]) -> tuple[pa.Diction
     return buffers.binary_array(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
 
+def remembering[Result](of_word: Callable[[bytes], Result]) -> Callable[[bytes], Result]:
+    """`of_word` with a memory of recent words. Long ones seldom recur and are left out, which bounds its bytes."""
+    recall = lru_cache(_REMEMBERED_WORDS)(of_word)
+    return lambda word: recall(word) if len(word) <= _REMEMBERED_WORD_BYTES else of_word(word)
+
+
 def _special_spans(texts: pa.Array, offsets: np.ndarray, specials: dict[bytes, int]) -> np.ndarray:
     pattern = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
     data = memoryview(buffers.flat_bytes(texts)[0])

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models
 
 from closebook.llm import bpe, queries
 from closebook.llm.token_counts import LongestMatchAutomaton, count_tokens
-from closebook.llm.vocabulary import Vocabulary, read_vocabulary, split_words
+from closebook.llm.vocabulary import Vocabulary, read_vocabulary, remembering, split_words
 from tests.llm.made_up import by_id, documents, prose
 
 PARTS = [*"'''   \n\tsretvmldS1é!", "<|endoftext|>", "\u00a0", "\u3000", "\x1c", "\x85", "漢", "😀", "½", "\u0301", "\0"]
@@ -91,6 +91,14 @@ def test_decoding_one_id_at_a_time_equals_the_library_on_broken_sequences(vocabu
         assert text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_only_short_words_are_remembered():
+    worked_out, long_word = [], b"x" * 10_000
+    of_word = remembering(worked_out.append)
+    for word in (b"short", long_word) * 2:
+        of_word(word)
+    assert worked_out == [b"short", long_word, long_word]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
