@@ -27,6 +27,8 @@ _SEGMENT_WORDS = 64
 _CELL_WORDS, _MARGIN_WORDS = 64, 96
 _COUNTER_BITS, _FILTER_BITS = 18, 26
 _PAIRS_AT_ONCE = 512
+# A character of Chinese or Japanese, which are written without spaces, or else one of their punctuation marks.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity =
 
     `benchmark` has `item_id` and `text`. Case and punctuation are ignored. Equal scores go to the least id. A clean
     document has no item and scores 0. Null and empty texts on either side match nothing, and neither does an empty
-    benchmark. Items that share an id count once.
+    benchmark. Items that share an id count once. Each Chinese or Japanese character counts as a word.
     """
     best = F.min(F.struct(-F.col("score"), "item_id", -F.col("similarity"), "score", "similarity")).alias("best")
     leaks = _leaks(docs, benchmark, sensitivity).groupBy("key")
@@ -106,7 +108,7 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words, which end at white space and at ASCII, Latin-1 and general punctuation."""
-    data, offsets = buffers.flat_bytes(pc.utf8_lower(texts))
+    data, offsets = buffers.flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 "))
     in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     latin, general = np.flatnonzero(data[:-1] == 0xC2), np.flatnonzero(data[:-2] == 0xE2)
     in_word[latin[:, None] + np.arange(2)] = False

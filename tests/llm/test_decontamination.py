@@ -38,6 +38,17 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark):
     assert found[0][1:] == found[1][1:] == (True, 2, 1, 80, 1.0) and found[-1][1:] == (False, 0, None, 0, 0.0)
 
 
+def test_items_are_found_in_text_without_spaces(spark):
+    def characters(count: int, seed: int) -> str:
+        return "".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x5600, count)))
+
+    item = characters(40, 0)
+    retold = f"{item[:9]}，{item[9:18]}の{item[19:30]}。{item[32:]}"
+    texts = [characters(300, 1) + inner + characters(300, 2) for inner in (item, retold, item[:5])]
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark, [(1, f"「{item}」")])))
+    assert [row.contaminated for row in found] == [True, True, False] and found[0].similarity == 1
+
+
 def test_an_item_in_most_documents_is_dropped_with_repeated_rows_and_null_ids(spark):
     item = prose(20, 1)
     texts = [f"{prose(9, seed)} {item}" for seed in range(2, 3_000)] + [item, item, item, prose(50, 0), prose(50, -5)]
