@@ -21,6 +21,26 @@ _SUPPORT, _DOUBT = 0.35, 0.25
 _DOUBTING_WORDS = "version|build|order|invoice|serial|sku|isbn|tracking|part"
 _RUNNING_BLOCK = 256
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double>>"
+# The countries whose international bank account numbers have each length (ISO 13616).
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -62,6 +82,13 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
+def _account_pattern() -> str:
+    """Where the country is known its length ends the number, so that a following `BIC` or amount is not taken in."""
+    known = (rf"(?:{codes})(?:\x20?[A-Z0-9]){{{length - 2}}}" for length, codes in _ACCOUNT_LENGTHS.items())
+    other = r"[A-Z0-9]{4}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join(known)}|{other})\b"
+
+
 def _is_account(match: Column) -> Column:
     account = F.replace(match, F.lit(" "))
     return (F.length(account) >= 15) & passes_mod_97(account)
@@ -100,9 +127,17 @@ CERTAIN = (
 )
 RECOGNIZERS = (
     *CERTAIN,
+    # An expiry date or a security code after a card lengthens its run of digits, which then fails as a whole.
+    Recognizer(
+        "payment_card",
+        r"[2-6](?<![0-9]{2})[0-9]{3}(?:[\x20-]?[0-9]{4}){3}(?=[\x20-][0-9])",
+        lambda match: passes_luhn(_digits(match)),
+        0.4,
+        f"{CERTAIN[2].context}|exp|expiry|expires|cvv|cvc",
+    ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _account_pattern(),
         _is_account,
         0.7,
         "iban|account|bank|transfer|compte|konto|cuenta",

@@ -50,6 +50,19 @@ def test_checksums_confirm_and_context_decides(spark):
     assert supported > bare > doubted
 
 
+def test_what_follows_a_number_does_not_hide_it(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC GEBABEBB": "[IBAN] BIC GEBABEBB",
+        "ES9121000418450200051332 100 EUR": "[IBAN] 100 EUR",
+        f"AT61 1904 3002 3457 3201 {IBAN}": "[IBAN] [IBAN]",
+        f"Visa {CARD} 12/29": "Visa [PAYMENT_CARD] 12/29",
+        f"{CARD} 123 (CVV)": "[PAYMENT_CARD] 123 (CVV)",
+        f"readings {CARD} 1200 1300": f"readings {CARD} 1200 1300",
+        f"Visa {CARD[:-1]}2 1200 1300": f"Visa {CARD[:-1]}2 1200 1300",
+    }
+    assert [row.text for row in by_id(mask_personal_data(documents(spark, list(cases))))] == list(cases.values())
+
+
 def test_masking_keeps_every_row_and_all_other_text(spark):
     cases = {
         None: None,
