@@ -129,18 +129,16 @@ class Table:
         return self._scan([self._write(rows.join(stored_keys, key, "left_anti"), "append", seen, label=label)])
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
-        """Insert `rows` or let them replace stored rows whole, and return them as written. Keys must be unique."""
+        """Insert `rows` or let them replace stored rows whole, and return them as written. Keys must be unique.
+
+        Replaced rows drop out of the sort that the files need anyway, so no join and no further sort is spent on them.
+        """
         seen = self._writes()
         fresh = self.clustered(rows.to(self.spec.schema)).withColumn(_UPSERTED, F.lit(True))
         stored = self.clustered(self.read_around(rows if scope is None else scope))
-        precedence = Window.partitionBy(*self.spec.key).orderBy(F.desc(_UPSERTED))
-        merged = (
-            fresh.unionByName(stored.withColumn(_UPSERTED, F.lit(False)))
-            .withColumn("precedence", F.row_number().over(precedence))
-            .where(F.col("precedence") == 1)
-        )
+        both = fresh.unionByName(stored.withColumn(_UPSERTED, F.lit(False)))
         flagged = struct_of(self.spec.schema, **{_UPSERTED: BooleanType()})
-        written = self._write(merged, "rewrite", seen, schema=flagged)
+        written = self._write(both, "rewrite", seen, schema=flagged, first_by=F.desc(_UPSERTED))
         return self._scan([written], flagged).where(_UPSERTED).drop(_UPSERTED)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
@@ -208,7 +206,7 @@ class Table:
             held = {} if whole and write.kind != "rewrite" else self._held(write)
             current = (part for part in held if part not in rewritten)
             chosen = [held[part] for part in current if wanted is None or part in wanted or part[:1] in wanted]
-            paths += [write.folder] if whole else chosen
+            paths += [write.folder] if whole or len(chosen) == len(held) > 0 else chosen
             if write.kind == "rewrite":
                 rewritten |= held.keys()
             elif write.kind == "base":
@@ -265,8 +263,12 @@ class Table:
         buckets: int | None = None,
         split_by: Column | None = None,
         schema: StructType | None = None,
+        first_by: Column | None = None,
     ) -> str:
-        """Write `rows`, which were derived from the table as the writes in `seen` left it."""
+        """Write `rows`, which were derived from the table as the writes in `seen` left it.
+
+        With `first_by`, only the row of each key that comes first in that order is written.
+        """
         for write in seen:
             if label is not None and write.label == label:
                 return write.folder
@@ -278,13 +280,12 @@ class Table:
         else:
             layout["part"] = split_by
             rows = rows.repartition(max(buckets, self.spark.sparkContext.defaultParallelism), *layout.values())
-        (
-            rows.withColumns(layout)
-            .sortWithinPartitions(*layout, *self.spec.key)
-            .write.options(**self._file_options())
-            .partitionBy(*layout)
-            .parquet(self.folder.path(folder))
-        )
+        rows, file_order = rows.withColumns(layout), [*layout, *self.spec.key]
+        if first_by is not None:
+            precedence = F.row_number().over(Window.partitionBy(*file_order).orderBy(first_by))
+            rows = rows.withColumn("precedence", precedence).where("precedence = 1").drop("precedence")
+        writer = rows.sortWithinPartitions(*file_order).write.options(**self._file_options())
+        writer.partitionBy(*layout).parquet(self.folder.path(folder))
         if self._writes() != seen:
             raise ConcurrentWrite(f"another writer changed {self.folder.location} while {folder} was being written")
         self.folder.write_text(f"{folder}/_SUCCESS", "")

@@ -26,6 +26,18 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def written_plans(monkeypatch) -> list[str]:
+    """A list that gets the plan of every Parquet write from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def test_the_metrics_take_three_columns_one_shuffle_and_one_sort(spark, sample_folder):
     plan = plan_of(price_metrics(stored_bars(spark, sample_folder)))
     assert (shuffles(plan), plan.count("Sort ["), "Python" in plan) == (1, 1, False)
@@ -79,18 +91,19 @@ def test_top_rows_are_cut_before_their_shuffle(spark, sample_folder, run):
 def test_a_refresh_shuffles_each_layer_once(spark, as_on_a_cluster, warehouse, monkeypatch):
     warehouse.adopt(bars(spark, A=[1, 2]))
     run_refresh(lists(spark, "A"), warehouse, datetime(2025, 1, 1))
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans = written_plans(monkeypatch)
     run_refresh(lists(spark, "A"), warehouse, datetime(2025, 1, 2))
     symbol_list_shuffles = 2
     assert shuffles(plans[0]) <= 2 + symbol_list_shuffles
 
 
+def test_an_upsert_needs_no_join_and_only_the_sort_of_its_files(spark, as_on_a_cluster, warehouse, monkeypatch):
+    run_refresh(lists(spark, "A"), warehouse.adopt(bars(spark, A=[1, 2])), datetime(2025, 1, 1))
+    plans = written_plans(monkeypatch)
+    warehouse.analytics.upsert(warehouse.analytics.read())
+    assert (shuffles(plans[0]), plans[0].count("Sort ["), "Join" in plans[0]) == (2, 1, False)
+
+
 def test_a_merge_counts_its_batches_once(spark, warehouse, awkward_folder, monkeypatch):
     counts, count = [], SaltedRows.__init__
     monkeypatch.setattr(SaltedRows, "__init__", lambda *given, **named: counts.append(count(*given, **named)))
