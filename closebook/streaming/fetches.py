@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
@@ -55,7 +55,11 @@ class FetchHealth(StreamJob):
 
 
 class FailureBursts(StreamJob):
-    """Groups each symbol's failed fetches into incidents, in any arrival order. A late failure may join two."""
+    """Groups each symbol's failed fetches into incidents, in any arrival order. A late failure may join two.
+
+    An increment reads and rewrites only the quarters of its own failures. A burst that runs over the turn of a
+    quarter is therefore stored as one row on each side, and `result` joins those.
+    """
 
     MAX_GAP = timedelta(minutes=5)
     ATTEMPTS = 3
@@ -63,6 +67,7 @@ class FailureBursts(StreamJob):
         struct_of(symbol=_TEXT, first_failed_at=_TIME, last_failed_at=_TIME, failures=_COUNT, quota_failures=_COUNT),
         key=("symbol", "first_failed_at"),
         bucket_by=("symbol",),
+        quarters_of="first_failed_at",
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -79,13 +84,19 @@ class FailureBursts(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        self.table("bursts", self.BURSTS).merge(rows, self._chain, label)
+        quarter = F.trunc("first_failed_at", "quarter")
+        with cached(rows) as failures:
+            self.table("bursts", self.BURSTS).merge(failures, lambda bursts: self._chain(bursts, quarter), label)
 
     def result(self) -> DataFrame:
-        return self.table("bursts", self.BURSTS).read().withColumn("exhausted", F.col("failures") >= self.ATTEMPTS)
+        stored = self.table("bursts", self.BURSTS).read()
+        since, until = F.col("first_failed_at") - self.MAX_GAP, F.col("last_failed_at") + self.MAX_GAP
+        inside = F.trunc(since, "quarter").eqNullSafe(F.trunc(until, "quarter"))
+        bursts = stored.where(inside).unionByName(self._chain(stored.where(~inside), F.lit(0)))
+        return bursts.withColumn("exhausted", F.col("failures") >= self.ATTEMPTS)
 
-    def _chain(self, bursts: DataFrame) -> DataFrame:
-        """Join bursts that lie within the gap of each other.
+    def _chain(self, bursts: DataFrame, period: Column) -> DataFrame:
+        """Join bursts of one `period` that lie within the gap of each other.
 
         Those that start in the same gap-wide slot always belong together. Summing them first leaves a symbol at
         most one row per slot to put in order, however often it failed.
@@ -96,15 +107,16 @@ class FailureBursts(StreamJob):
             F.sum("failures").alias("failures"),
             F.sum("quota_failures").alias("quota_failures"),
         ]
-        by_start = Window.partitionBy("symbol").orderBy("first_failed_at")
+        by_start = Window.partitionBy("symbol", "period").orderBy("first_failed_at")
         reach = F.max("last_failed_at").over(earlier(by_start)) + self.MAX_GAP
         return (
-            bursts.groupBy("symbol", time_slot(F.col("first_failed_at"), self.MAX_GAP))
+            bursts.groupBy("symbol", period.alias("period"), time_slot(F.col("first_failed_at"), self.MAX_GAP))
             .agg(*totals)
             .withColumn("opens", F.col("first_failed_at") > reach)
             .withColumn("burst", F.count_if("opens").over(so_far(by_start)))
-            .groupBy("symbol", "burst")
+            .groupBy("symbol", "period", "burst")
             .agg(*totals)
+            .drop("period", "burst")
         )
 
 
