@@ -1,6 +1,7 @@
 """Joins and de-duplication that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ class SaltedRows:
         else:
             self._hot = F.broadcast(facts.sparkSession.createDataFrame(few)) if len(few) else None
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "SaltedRows":
+        """These rows after a costly `step` that keeps their keys, so that it need not run for counting them."""
+        changed = copy(self)
+        changed.facts = step(self.facts)
+        return changed
+
     def join(self, lookup: DataFrame, how: str) -> DataFrame:
         """Join to a `lookup` with few rows per key. `how` is `inner`, `left`, `left_semi` or `left_anti`.
 

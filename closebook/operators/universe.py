@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.symbols import canonical_symbol
 from closebook.operators.ordering import with_position
-from closebook.operators.skew import salted_join
+from closebook.operators.payloads import parse_payloads
+from closebook.operators.skew import SaltedRows
 
-# A payload holds a hundred bars or more, and is parsed in the task that joins it.
+# A payload holds a hundred bars or more.
 _PAYLOADS_PER_TASK = 500
 
 
@@ -26,13 +27,19 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(symbols.select("symbol"), "symbol", "left_semi")
 
 
-def tracked_payloads(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The payloads requested for the given symbols, in whatever case the request was typed."""
+def parse_tracked(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
+    """`parse_payloads` of those requested, in whatever case, for the `symbols` that `tracked_symbols` gave.
+
+    Only rejected payloads keep their `body`. The others are parsed where they are read, so just their bars move.
+    """
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return parse_payloads(rows).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
     requested = payloads.withColumn("requested", canonical_symbol())
-    wanted = symbols.select(F.col("symbol").alias("requested"))
-    return salted_join(
-        requested, wanted, ["requested"], "left_semi", spread_by=["payload_id"], rows_per_task=_PAYLOADS_PER_TASK
-    ).drop("requested")
+    parsed = SaltedRows(requested, ["requested"], ["payload_id"], _PAYLOADS_PER_TASK).transform(parse)
+    # The optimizer would move a semi-join back below the parsing.
+    return parsed.join(symbols.select(F.col("symbol").alias("requested")), "inner").drop("requested")
 
 
 def stored_symbols(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.operators.metrics import price_metrics
 from closebook.operators.payloads import accepted_bars, parse_payloads
 from closebook.operators.skew import SaltedRows
+from closebook.operators.universe import parse_tracked, tracked_symbols
 from closebook.plans.loads import run_refresh
 from closebook.plans.merges import run_bar_merge
 from closebook.queries import audits, market, reads, signals
@@ -78,6 +80,22 @@ def test_parsing_neither_shuffles_nor_leaves_the_jvm(spark, sample_folder):
     assert not [line for line in plan.splitlines() if "Filter " in line and re.search("from_json|JsonToStructs", line)]
 
 
+def test_tracked_payloads_are_parsed_before_their_salted_shuffle(spark, as_on_a_cluster):
+    bar = '{"1. open": 1, "2. high": 1, "3. low": 1, "4. close": 1, "5. volume": 1}'
+    good = f'{{"Time Series (Daily)": {{"2024-12-02": {bar}}}}}'
+    responses = [("hot", good)] * 1_200 + [("A", "not JSON"), ("UNLISTED", good), (None, good)]
+    payloads = spark.createDataFrame(
+        [(number, *response) for number, response in enumerate(responses)],
+        "payload_id bigint, symbol string, body string",
+    )
+    parsed = parse_tracked(payloads, tracked_symbols(lists(spark, "HOT", "hot", "A")))
+    above_the_join, _, below_the_join = plan_of(parsed).partition("SortMergeJoin")
+    assert "from_json" not in above_the_join and "from_json" in below_the_join
+    assert "salt" in below_the_join.splitlines()[0]
+    counts = parsed.groupBy("symbol", "reason", "body", F.array_size("bars")).count()
+    assert set(counts.collect()) == {("hot", None, None, 1, 1_200), ("A", "malformed", "not JSON", None, 1)}
+
+
 def test_a_page_filters_in_the_scan_and_sorts_only_its_top(spark, sample_folder):
     plan = plan_of(reads.get_raw_prices(spark, sample_folder))
     assert "EqualTo(symbol,ZQXI)" in plan and "TakeOrderedAndProject" in plan and shuffles(plan) == 0
