@@ -97,7 +97,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows held now. Later writes do not change the result."""
-        return self._scan(self._current_paths())
+        return self._scan(self._current_paths(self._writes()))
 
     def lookup(self, *values: Column) -> DataFrame:
         """The rows whose `bucket_by` columns equal the literal `values`, read from their bucket alone."""
@@ -109,7 +109,7 @@ class Table:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The parts that `rows` fall into, or their whole buckets if `rows` has only the `bucket_by` columns."""
-        return self._read_near(rows, ranges=())
+        return self._read_near(rows, self._writes())
 
     def append(self, rows: DataFrame, label: str | None = None, split_by: Column | None = None) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as written.
@@ -125,7 +125,7 @@ class Table:
         """
         key, seen = list(self.spec.key), self._writes()
         ordered = [name for name in key if isinstance(self.spec.schema[name].dataType, (DateType, LongType))]
-        stored_keys = self._read_near(rows if scope is None else scope, ranges=ordered).select(key)
+        stored_keys = self._read_near(rows if scope is None else scope, seen, ranges=ordered).select(key)
         return self._scan([self._write(rows.join(stored_keys, key, "left_anti"), "append", seen, label=label)])
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
@@ -134,8 +134,9 @@ class Table:
         Replaced rows drop out of the sort that the files need anyway, so no join and no further sort is spent on them.
         """
         seen = self._writes()
-        fresh = self.clustered(rows.to(self.spec.schema)).withColumn(_UPSERTED, F.lit(True))
-        stored = self.clustered(self.read_around(rows if scope is None else scope))
+        buckets = seen[-1].buckets
+        fresh = self.clustered(rows.to(self.spec.schema), buckets).withColumn(_UPSERTED, F.lit(True))
+        stored = self.clustered(self._read_near(rows if scope is None else scope, seen), buckets)
         both = fresh.unionByName(stored.withColumn(_UPSERTED, F.lit(False)))
         flagged = struct_of(self.spec.schema, **{_UPSERTED: BooleanType()})
         written = self._write(both, "rewrite", seen, schema=flagged, first_by=F.desc(_UPSERTED))
@@ -148,7 +149,7 @@ class Table:
         count them twice: a write that repeats the label of a finished one does nothing.
         """
         seen = self._writes()
-        both = self.read_around(rows).unionByName(rows.to(self.spec.schema))
+        both = self._read_near(rows, seen).unionByName(rows.to(self.spec.schema))
         self._write(combine(both), "rewrite", seen, label=label)
 
     def replace(self, rows: DataFrame) -> None:
@@ -158,16 +159,17 @@ class Table:
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite the same rows as one sorted file per bucket, optionally with a new bucket count."""
         seen = self._writes()
-        self._write(self.read(), "base", seen, buckets=buckets)
+        self._write(self._scan(self._current_paths(seen)), "base", seen, buckets=buckets)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Shuffle `rows` into one partition per bucket. Later windows and the write both reuse this shuffle."""
-        return rows.repartition(self.buckets, *self.spec.bucket_by)
+        return rows.repartition(buckets or self.buckets, *self.spec.bucket_by)
 
     def superseded(self) -> list[str]:
         """Folders of finished writes that new reads no longer use."""
-        current = set(self._current_paths())
-        others = [write for write in self._writes() if write.folder not in current]
+        seen = self._writes()
+        current = set(self._current_paths(seen))
+        others = [write for write in seen if write.folder not in current]
         written = [path for write in others for path in self._held(write).values()]
         return [self.folder.path(path) for path in written if path not in current]
 
@@ -196,11 +198,14 @@ class Table:
         paths = self.folder.glob(f"{write.folder}/bucket=*" + ("/period=*" if self.spec.quarters_of else ""))
         return {tuple(int(name.partition("=")[2]) for name in path.split("/")[1:]): path for path in paths}
 
-    def _current_paths(self, wanted: set[tuple[int, ...]] | None = None) -> list[str]:
-        """The folders with the current rows of the `wanted` parts or buckets, by default of all."""
+    def _current_paths(self, seen: list[_Write], wanted: set[tuple[int, ...]] | None = None) -> list[str]:
+        """The folders with the rows of the `wanted` parts or buckets, by default of all, after the writes in `seen`.
+
+        Writes are opened from the latest back, and only until every wanted part has been found rewritten.
+        """
         rewritten, paths = set(), []
-        for write in reversed(self._writes()):
-            if write.kind == "create":
+        for write in reversed(seen):
+            if write.kind == "create" or wanted is not None and wanted <= rewritten:
                 break
             whole = wanted is None and not rewritten
             held = {} if whole and write.kind != "rewrite" else self._held(write)
@@ -213,15 +218,15 @@ class Table:
                 break
         return paths
 
-    def _read_near(self, rows: DataFrame, ranges: Sequence[str]) -> DataFrame:
+    def _read_near(self, rows: DataFrame, seen: list[_Write], ranges: Sequence[str] = ()) -> DataFrame:
         """Read only the parts of `rows`, and only as far as `rows` reach in each of the `ranges` columns."""
-        latest = self._writes()[-1]
+        latest = seen[-1]
         if latest.kind == "create":
             return self._scan([])
         spans = [F.array(F.min(name), F.max(name)) for name in ranges]
         part = F.struct(*self._parts(rows, latest.buckets).values())
         touched, *bounds = rows.agg(F.collect_set(part), *spans).first()
-        stored = self._scan(self._current_paths(set(map(tuple, touched))))
+        stored = self._scan(self._current_paths(seen, set(map(tuple, touched))))
         for name, (low, high) in zip(ranges, bounds):
             stored = stored.where(F.col(name).between(low, high))
         return stored
@@ -276,7 +281,7 @@ class Table:
         folder = self._next_folder(kind, buckets, label)
         rows, layout = rows.to(schema or self.spec.schema), self._parts(rows, buckets)
         if split_by is None:
-            rows = rows.repartition(buckets, *self.spec.bucket_by)
+            rows = self.clustered(rows, buckets)
         else:
             layout["part"] = split_by
             rows = rows.repartition(max(buckets, self.spark.sparkContext.defaultParallelism), *layout.values())

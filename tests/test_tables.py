@@ -127,18 +127,28 @@ def test_an_upsert_of_recent_dates_leaves_older_files_alone(spark, tmp_path):
 
 
 def test_a_write_that_another_overtakes_fails_without_effect(table, monkeypatch):
-    other, read_around = Table(table.spark, table.folder.location, SPEC), table.read_around
+    other, read_near = Table(table.spark, table.folder.location, SPEC), table._read_near
 
-    def read_and_be_overtaken(rows):
-        snapshot = read_around(rows)
+    def read_and_be_overtaken(rows, seen):
+        snapshot = read_near(rows, seen)
         other.upsert(batch(table, ("n0", 1, 7)))
         return snapshot
 
-    monkeypatch.setattr(table, "read_around", read_and_be_overtaken)
+    monkeypatch.setattr(table, "_read_near", read_and_be_overtaken)
     with pytest.raises(ConcurrentWrite):
         table.upsert(batch(table, ("n0", 2, 8)))
     assert rows_of(table) == [("n0", 1, 7), *sorted(STORED)[1:]]
 
 
+def test_an_upsert_lists_no_more_folders_as_earlier_writes_pile_up(table, monkeypatch):
+    glob, listings = table.folder.glob, []
+    monkeypatch.setattr(table.folder, "glob", lambda pattern: listings[-1].append(pattern) or glob(pattern))
+    for value in range(4):
+        listings.append([])
+        table.upsert(batch(table, ("n0", 1, value)))
+    assert list(map(len, listings)) == [4, 4, 4, 4]
+    assert rows_of(table) == [("n0", 1, 3), *sorted(STORED)[1:]]
+
+
 def test_bucket_counts_follow_the_size(spark):
     assert [buckets_for(spark, size) for size in (0, 100 << 20, 1 << 40)] == [2, 4, 4096]
