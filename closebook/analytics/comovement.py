@@ -6,21 +6,19 @@ qualifying pairs ever become rows. Blocks hold symbols of similar date spans, an
 share enough dates never meet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.numbers import quotient
 from closebook.operators.components import component_roots, join_locally
 from closebook.operators.correlation import Links, strong_links
 from closebook.operators.matrices import all_days
-from closebook.operators.ordering import with_position
 from closebook.operators.returns import counted_returns, has_moved, return_series
 from closebook.operators.skew import salted_join
-from closebook.operators.tiles import Tile, block_size, compare_in_tiles
+from closebook.operators.tiles import Tile, block_size, compare_in_tiles, in_blocks
 from closebook.sources.scratch import checkpointed
 
 MIN_CORRELATION = 0.7
@@ -35,10 +33,10 @@ def correlated_pairs(
 ) -> DataFrame:
     """Every pair of symbols whose counted returns reach `min_correlation` over enough shared dates."""
 
-    def list_pairs(tile: Tile) -> pa.Table:
+    def list_pairs(tile: Tile) -> Iterator[pa.Table]:
         found = [Links(), *strong_links(tile, min_correlation, min_shared_days)]
         ends, other_ends, shared_days, correlation = map(np.concatenate, zip(*found))
-        return pa.table(
+        yield pa.table(
             {
                 "symbol_a": tile.symbols.take(np.minimum(ends, other_ends)),
                 "symbol_b": tile.symbols.take(np.maximum(ends, other_ends)),
@@ -63,13 +61,13 @@ def comovement_groups(
     everything is linked never turns into pairs.
     """
 
-    def span_links(tile: Tile) -> pa.Table:
+    def span_links(tile: Tile) -> Iterator[pa.Table]:
         size = len(tile.symbols)
         roots, links = np.arange(size), np.zeros(size, dtype=np.int64)
         for ends, other_ends, _, _ in strong_links(tile, min_correlation, min_shared_days):
             links += np.bincount(ends, minlength=size) + np.bincount(other_ends, minlength=size)
             join_locally(roots, ends, other_ends)
-        return pa.table({"symbol": tile.symbols, "root": tile.symbols.take(roots), "links": links}).filter(links > 0)
+        yield pa.table({"symbol": tile.symbols, "root": tile.symbols.take(roots), "links": links}).filter(links > 0)
 
     schema = "symbol string, root string, links bigint"
     linked = checkpointed(_compare_all(raw, min_shared_days, block_symbols, span_links, schema))
@@ -93,22 +91,18 @@ def overlapping_spans(firsts: np.ndarray, lasts: np.ndarray, days: np.ndarray, l
 
 
 def _compare_all(
-    raw: DataFrame, min_returns: int, block_symbols: int | None, compare: Callable[[Tile], pa.Table], schema: str
+    raw: DataFrame,
+    min_returns: int,
+    block_symbols: int | None,
+    compare: Callable[[Tile], Iterator[pa.Table]],
+    schema: str,
 ) -> DataFrame:
     series = checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= min_returns) & has_moved()))
-    symbols, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
-    block_symbols = block_symbols or block_size(symbols, days or 0, raw.sparkSession.sparkContext.defaultParallelism)
+    days, cores = all_days(series), raw.sparkSession.sparkContext.defaultParallelism
+    block_symbols = block_symbols or block_size(series.count(), series.agg(F.max(F.size("days"))).first()[0] or 0, cores)
     first, last = F.array_min("days"), F.array_max("days")
-    blocked = with_position(series, [first + last, "symbol"])
-    blocked = blocked.withColumn("block", quotient(F.col("position") - 1, block_symbols))
+    blocked = in_blocks(series, [first + last, "symbol"], block_symbols)
     spans = blocked.groupBy("block").agg(F.min(first).alias("first"), F.max(last).alias("last"))
     spans = spans.toArrow().sort_by("block")
-    partners = overlapping_spans(np.asarray(spans["first"]), np.asarray(spans["last"]), all_days(series), min_returns)
-    schedule = pa.table({"block": spans["block"], "partners": pa.array(partners, pa.list_(pa.int64()))})
-    tiles = (
-        blocked.join(raw.sparkSession.createDataFrame(schedule), "block")
-        .withColumn("partner", F.explode("partners"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .withColumns({"on_left": F.col("block") == F.col("low"), "on_right": F.col("block") == F.col("high")})
-    )
-    return compare_in_tiles(tiles, ["low", "high"], compare, schema)
+    partners = overlapping_spans(np.asarray(spans["first"]), np.asarray(spans["last"]), days, min_returns)
+    return compare_in_tiles(blocked, len(spans), days, lambda rows: partners[rows["block"][0].as_py()], compare, schema)

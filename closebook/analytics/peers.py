@@ -4,10 +4,12 @@ Symbols are divided into cells around learned centres. The market's common direc
 would draw everything into a few cells. Each symbol is then compared, by its true cosine, with the residents of the
 cells nearest to it. How many cells that takes is measured: for a sample of symbols the true peers are found by brute
 force. With about the square root of the market as cells, the share of pairs compared falls as the market grows.
+Series lie in blocks by their own cell and carry a bitmap of the cells that they probe, so none is copied per probe.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.matrices import all_days, map_series, return_matrix
+from closebook.operators.matrices import all_days, from_bitmaps, map_series, return_matrix, to_bitmaps
 from closebook.operators.returns import counted_returns, has_moved, return_series
-from closebook.operators.tiles import Tile, compare_in_tiles
+from closebook.operators.tiles import Tile, block_size, compare_in_tiles, in_blocks
 from closebook.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ class PeerSearch:
     """What to find, and how. Every symbol is indexed and searched; the two samples only shape the index.
 
     The centres are fitted on at most `fitted_symbols`. At most `trial_symbols` get their true peers, and enough
-    cells are probed to find the share `recall` of those. A task holds two blocks of about `block_symbols`.
+    cells are probed to find the share `recall` of those. A task holds two blocks of at most `block_symbols`.
     """
 
     peers: int = 5
@@ -61,17 +63,10 @@ def closest_peers(raw: DataFrame, search: PeerSearch = PeerSearch()) -> DataFram
     series = comparable_series(raw)
     if series.isEmpty():
         return raw.sparkSession.createDataFrame([], "symbol string, peer string, position int, similarity double")
-    candidates = compare_in_tiles(
-        _in_tiles(series, build_index(series, search), search.block_symbols),
-        ["cell", "visitor_block", "resident_block"],
-        lambda tile: _best_in_tile(tile, search.peers, search.min_similarity),
-        "symbol string, peer string, similarity double",
-    )
-    by_similarity = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
+    position = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer"))
     return (
-        candidates.groupBy("symbol", "peer")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("symbol", "peer", F.row_number().over(by_similarity).alias("position"), "similarity")
+        _candidates(series, build_index(series, search), search)
+        .select("symbol", "peer", position.alias("position"), "similarity")
         .where(F.col("position") <= search.peers)
     )
 
@@ -125,50 +120,59 @@ def _depths_of_true_peers(series: DataFrame, trial: pa.Table, index: PeerIndex,
     return np.asarray(found.where(F.col("rank") <= search.peers).toArrow()["depth"])
 
 
-def _in_tiles(series: DataFrame, index: PeerIndex, block_symbols: int) -> DataFrame:
-    """Visitors on the left and residents on the right, in tiles of bounded size however crowded a cell is.
-
-    One row of block counts is broadcast per cell, and the fitted sample bounds the cells.
-    """
+def _candidates(series: DataFrame, index: PeerIndex, search: PeerSearch) -> DataFrame:
+    """Each symbol's best peers in every tile, which has a bounded size however crowded a cell is."""
 
     def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        cells = index.nearest_cells(_unit_rows(return_matrix(batch, index.days)[0]))[:, : index.probes]
-        return pa.record_batch({"symbol": batch["symbol"], "cells": cells.tolist()})
-
-    probed = checkpointed(map_series(series, probe, "symbol string, cells array<bigint>"))
-    visits, resides = probed.select("symbol", F.posexplode("cells").alias("depth", "cell")), F.col("depth") == 0
-    blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_symbols).alias("visitor_blocks"),
-        F.ceil(F.count_if(resides) / block_symbols).alias("resident_blocks"),
+        cells = index.nearest_cells(_unit_rows(return_matrix(batch, index.days)[0]))
+        probed = np.zeros(cells.shape, dtype=bool)
+        np.put_along_axis(probed, cells[:, : index.probes], True, axis=1)
+        return pa.record_batch({"symbol": batch["symbol"], "home": cells[:, 0], "probed": to_bitmaps(probed)})
+
+    placed = checkpointed(map_series(series, probe, "symbol string, home bigint, probed binary"))
+    fitting = block_size(placed.count(), len(index.days), series.sparkSession.sparkContext.defaultParallelism)
+    blocked = in_blocks(placed, ["home", "symbol"], min(search.block_symbols, fitting))
+    spans = blocked.groupBy("block").agg(F.min("home").alias("first"), F.max("home").alias("last"))
+    firsts, lasts = map(np.asarray, spans.toArrow().sort_by("block").select(["first", "last"]).columns)
+
+    def visited_blocks(rows: pa.Table) -> np.ndarray:
+        cells = np.flatnonzero(from_bitmaps(rows["probed"]).any(axis=0))
+        return np.flatnonzero(np.searchsorted(cells, firsts) < np.searchsorted(cells, lasts, "right"))
+
+    return compare_in_tiles(
+        series.join(blocked, "symbol"),
+        len(firsts),
+        index.days,
+        visited_blocks,
+        lambda tile: [_best_in_tile(tile, search.peers, search.min_similarity)],
+        "symbol string, peer string, similarity double",
     )
-    visits = visits.join(F.broadcast(blocks.where("resident_blocks > 0")), "cell")
 
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("symbol"), f"{own}_blocks").alias(f"{own}_block")
-        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return rows.select("symbol", "cell", own_block, every_other, F.lit(own == "visitor").alias("visiting"))
 
-    return (
-        placed(visits, "visitor", "resident")
-        .unionByName(placed(visits.where(resides), "resident", "visitor"))
-        .repartition("symbol")
-        .groupBy("symbol", "cell", "visitor_block", "resident_block")
-        .agg(F.max("visiting").alias("on_left"), F.max(~F.col("visiting")).alias("on_right"))
-        .join(series, "symbol")
-    )
+def _similar_pairs(tile: Tile, min_similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Once each, the similar pairs of which one symbol probes the other's cell: both ends and their cosine."""
+    vectors = _unit_rows(tile.returns)
+    homes, probed = np.asarray(tile.details["home"]), from_bitmaps(tile.details["probed"])
+    directions = [(tile.left, tile.right)] + ([] if tile.diagonal else [(tile.right, tile.left)])
+    for guests, hosts in directions:
+        for cell in np.unique(homes[hosts]):
+            visit = replace(tile, left=guests[probed[guests, cell]], right=hosts[homes[hosts] == cell], diagonal=False)
+            residents = vectors[visit.right]
+            for rows, _, _ in visit.stripes():
+                cosines = vectors[rows] @ residents.T
+                i, j = np.nonzero(cosines >= min_similarity)
+                ends, other_ends = rows[i], visit.right[j]
+                due = (ends < other_ends) | ~probed[other_ends, homes[ends]]
+                yield ends[due], other_ends[due], cosines[i, j][due]
 
 
 def _best_in_tile(tile: Tile, peers: int, min_similarity: float) -> pa.Table:
-    vectors = _unit_rows(tile.returns)
-    right, on_both_sides = vectors[tile.right], np.zeros(len(vectors), bool)
-    on_both_sides[np.intersect1d(tile.left, tile.right)] = True
     symbol, peer, similarity = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-    for rows, columns, due in tile.stripes():
-        cosines, others = vectors[rows] @ right[columns].T, tile.right[columns]
-        met_in_reverse = on_both_sides[rows, None] & on_both_sides[others] & (rows[:, None] >= others)
-        i, j = np.nonzero(due & ~met_in_reverse & (cosines >= min_similarity))
+    for ends, other_ends, cosines in _similar_pairs(tile, min_similarity):
+        if not len(cosines):
+            continue
         # Rounding off the last digits lets equal histories tie, whichever tile computed them.
-        ends, other_ends, found = rows[i], others[j], np.minimum(cosines[i, j].round(13), 1)
+        found = np.minimum(cosines.round(13), 1)
         symbol, peer = np.concatenate([symbol, ends, other_ends]), np.concatenate([peer, other_ends, ends])
         similarity = np.concatenate([similarity, found, found])
         order = np.lexsort((peer, -similarity, symbol))

@@ -66,6 +66,17 @@ def as_dates(days: np.ndarray) -> pa.Array:
     return pa.array(days, pa.int32()).cast(pa.date32())
 
 
+def to_bitmaps(mask: np.ndarray) -> pa.Array:
+    """Each row of a boolean matrix as bytes."""
+    return pa.array([row.tobytes() for row in np.packbits(mask, axis=1)], pa.binary())
+
+
+def from_bitmaps(bitmaps: pa.ChunkedArray) -> np.ndarray:
+    """The matrix that `to_bitmaps` was given, widened with false columns to whole bytes."""
+    packed = np.frombuffer(b"".join(bitmaps.to_numpy()), np.uint8)
+    return np.unpackbits(packed.reshape(len(bitmaps), -1), axis=1).view(bool)
+
+
 def lengths(series: Series) -> np.ndarray:
     """The number of returns of each symbol."""
     return np.asarray(pc.list_value_length(series["returns"]))

@@ -1,27 +1,37 @@
 """Compare many return series with each other without ever making a row per pair.
 
 This is a blocked matrix product. Symbols are dealt into blocks of bounded size, and two blocks that must meet are a
-*tile* that one task multiplies out, passing on only the few pairs that it was looking for.
+*tile* that one task multiplies out, passing on only the few pairs that it was looking for. Each block is packed
+into one row of the shared folder and read from there for its tiles, so no series is shuffled once per tile.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from closebook.operators.matrices import return_matrix
+from closebook.functions.numbers import quotient
+from closebook.operators.matrices import from_bitmaps, return_matrix, to_bitmaps
+from closebook.operators.ordering import with_position
+from closebook.sources.scratch import checkpointed
 
 _BLOCK_ENTRIES = 8_000_000
+_BLOCKS_PER_PARTITION = 3
 _SMALLEST_BLOCK = 600
 _STRIPE_SYMBOLS = 256
 
 
 @dataclass(frozen=True)
 class Tile:
-    """The series of two blocks in symbol order. `left` and `right` index the blocks, and are equal on the diagonal."""
+    """The series of two blocks in symbol order. `left` and `right` index the blocks, and are equal on the diagonal.
+
+    `details` has the other columns that came with the series.
+    """
 
     symbols: pa.ChunkedArray
     returns: np.ndarray
@@ -29,6 +39,7 @@ class Tile:
     left: np.ndarray
     right: np.ndarray
     diagonal: bool
+    details: pa.Table | None = None
 
     def stripes(self) -> Iterator[tuple[np.ndarray, slice, np.ndarray | bool]]:
         """Cover each pair once, in pieces of bounded size: rows, a slice of `right`, and a mask of the pairs due."""
@@ -41,20 +52,78 @@ class Tile:
 
 
 def block_size(symbols: int, days: int, cores: int) -> int:
-    """Symbols per block: large, since each block is shuffled once for every other, but with work for every core."""
+    """Symbols per block: large, since each block is read once for every other, but with work for every core."""
     busy_cores = max(_SMALLEST_BLOCK, math.ceil(symbols / math.sqrt(4 * cores)))
     return max(1, min(busy_cores, _BLOCK_ENTRIES // max(days, 1)))
 
 
+def in_blocks(rows: DataFrame, order: Sequence[Column | str], block_symbols: int) -> DataFrame:
+    """Add `block`, which counts runs of `block_symbols` rows in `order` from 0."""
+    block = quotient(F.col("position") - 1, block_symbols)
+    return with_position(rows, order).select(*rows.columns, block.alias("block"))
+
+
 def compare_in_tiles(
-    series: DataFrame, tile: Sequence[str], compare: Callable[[Tile], pa.Table], schema: str
+    series: DataFrame,
+    blocks: int,
+    days: np.ndarray,
+    partners: Callable[[pa.Table], np.ndarray],
+    compare: Callable[[Tile], Iterable[pa.Table]],
+    schema: str,
 ) -> DataFrame:
-    """Apply `compare` to the series that agree on the columns `tile`. Each is `on_left`, `on_right` or both."""
+    """Apply `compare` once to every two blocks of which either is among the `partners` of the other's rows.
+
+    Each series has a `block` below `blocks`, and `days` holds all their days in ascending order.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        wanted = pa.array([partners(rows)], pa.list_(pa.int64()))
+        return pa.table({"block": rows["block"][:1], "partners": wanted, "packed": [_packed(rows, days)]})
+
+    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                for found in compare(_unpacked([block.as_buffer() for block in pair if block.is_valid])):
+                    yield from found.to_batches()
+
+    busy_cores = math.ceil(math.sqrt(4 * series.sparkSession.sparkContext.defaultParallelism))
+    partitions = max(1, min(blocks, busy_cores), math.ceil(blocks / _BLOCKS_PER_PARTITION))
+    stored = checkpointed(
+        series.repartitionById(partitions, F.col("block").cast("int"))
+        .groupBy(F.col("block").cast("int").alias("number"))
+        .applyInArrow(pack, "block bigint, partners array<bigint>, packed binary")
+    )
+    low, high = F.col("low.block"), F.col("high.block")
+    must_meet = (low <= high) & (F.array_contains("low.partners", high) | F.array_contains("high.partners", low))
+    return (
+        stored.alias("low")
+        .join(stored.alias("high").hint("shuffle_replicate_nl"), must_meet)
+        .select("low.packed", F.when(low < high, F.col("high.packed")).alias("other"))
+        .mapInArrow(compare_blocks, schema)
+    )
+
+
+def _packed(rows: pa.Table, days: np.ndarray) -> bytes:
+    """A block as an Arrow stream, with each series' days as a bitmap and its returns in their order."""
+    returns, present = return_matrix(rows, days)
+    in_order = pa.ListArray.from_arrays(np.append(0, present.sum(axis=1).cumsum()), returns[present])
+    block = rows.drop_columns(["days", "returns"])
+    block = block.append_column("days", to_bitmaps(present)).append_column("returns", in_order)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema) as stream:
+        stream.write_table(block)
+    return sink.getvalue().to_pybytes()
 
-    def compare_blocks(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("symbol")
-        left, right = (np.flatnonzero(np.asarray(rows[side])) for side in ("on_left", "on_right"))
-        return compare(Tile(rows["symbol"], *return_matrix(rows), left, right, np.array_equal(left, right)))
 
-    needed = series.select(*tile, "on_left", "on_right", "symbol", "days", "returns")
-    return needed.groupBy(*tile).applyInArrow(compare_blocks, schema)
+def _unpacked(packed: Sequence[pa.Buffer]) -> Tile:
+    """The tile of two blocks, or of one with itself, over the days that occur in it."""
+    blocks = [pa.ipc.open_stream(block).read_all() for block in packed]
+    rows, diagonal = pa.concat_tables(blocks), len(blocks) == 1
+    order = np.asarray(pc.sort_indices(rows["symbol"]))
+    rows, on_left = rows.take(order), order < len(blocks[0])
+    present = from_bitmaps(rows["days"])
+    present = present.compress(present.any(axis=0), axis=1)
+    returns = np.zeros(present.shape)
+    returns[present] = np.asarray(pc.list_flatten(rows["returns"]))
+    left, right = np.flatnonzero(on_left), np.flatnonzero(on_left if diagonal else ~on_left)
+    return Tile(rows["symbol"], returns, present, left, right, diagonal, rows.drop_columns(["days", "returns"]))
