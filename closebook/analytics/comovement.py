@@ -99,7 +99,7 @@ def _compare_all(
 ) -> DataFrame:
     series = checkpointed(return_series(counted_returns(raw)).where((F.size("returns") >= min_returns) & has_moved()))
     days, cores = all_days(series), raw.sparkSession.sparkContext.defaultParallelism
-    block_symbols = block_symbols or block_size(series.count(), series.agg(F.max(F.size("days"))).first()[0] or 0, cores)
+    block_symbols = block_symbols or block_size(series.count(), len(days), cores)
     first, last = F.array_min("days"), F.array_max("days")
     blocked = in_blocks(series, [first + last, "symbol"], block_symbols)
     spans = blocked.groupBy("block").agg(F.min(first).alias("first"), F.max(last).alias("last"))

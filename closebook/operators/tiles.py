@@ -20,7 +20,7 @@ from closebook.operators.matrices import from_bitmaps, return_matrix, to_bitmaps
 from closebook.operators.ordering import with_position
 from closebook.sources.scratch import checkpointed
 
-_BLOCK_ENTRIES = 8_000_000
+_BLOCK_ENTRIES = 1_500_000
 _BLOCKS_PER_PARTITION = 3
 _SMALLEST_BLOCK = 600
 _STRIPE_SYMBOLS = 256

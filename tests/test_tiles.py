@@ -2,9 +2,11 @@
 
 import numpy as np
 from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from closebook.analytics import comovement
 from closebook.analytics.peers import PeerSearch, closest_peers
+from closebook.operators import tiles
 from tests.made_up import bars, closes_from
 
 
@@ -22,3 +24,19 @@ def test_a_series_is_grouped_once_however_many_tiles_need_it(spark, monkeypatch)
     assert closest_peers(raw, PeerSearch(recall=1, block_symbols=3)).count() == 20 * 5
     assert comovement.correlated_pairs(raw, min_shared_days=60, block_symbols=3).count() == 20 * 19 / 2
     assert grouped == [20, 20]
+
+
+def test_blocks_stay_small_in_a_large_market_of_scattered_histories(spark, monkeypatch):
+    sizes = []
+
+    def in_a_large_market(symbols: int, days: int, cores: int) -> int:
+        sizes.append(tiles.block_size(10**7, days, cores))
+        return sizes[-1]
+
+    monkeypatch.setattr(comovement, "block_size", in_a_large_market)
+    closes = closes_from(np.random.default_rng(0).normal(0, 0.01, 10))
+    later = bars(spark, C=closes).withColumn("date", F.date_add("date", 700))
+    groups = comovement.comovement_groups(bars(spark, A=closes, B=closes).unionByName(later), min_shared_days=10)
+    assert sorted(groups.collect()) == [("A", "A", 2, 1), ("B", "A", 2, 1), ("C", "C", 1, 0)]
+    calendar_days, bytes_per_return = 20, 8
+    assert sizes[0] * calendar_days * bytes_per_return <= 12e6
