@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.components import component_roots, join_locally
-from closebook.operators.correlation import Links, strong_links
+from closebook.operators.correlation import strong_links
 from closebook.operators.matrices import all_days
 from closebook.operators.returns import counted_returns, has_moved, return_series
 from closebook.operators.skew import salted_join
@@ -34,16 +34,15 @@ def correlated_pairs(
     """Every pair of symbols whose counted returns reach `min_correlation` over enough shared dates."""
 
     def list_pairs(tile: Tile) -> Iterator[pa.Table]:
-        found = [Links(), *strong_links(tile, min_correlation, min_shared_days)]
-        ends, other_ends, shared_days, correlation = map(np.concatenate, zip(*found))
-        yield pa.table(
-            {
-                "symbol_a": tile.symbols.take(np.minimum(ends, other_ends)),
-                "symbol_b": tile.symbols.take(np.maximum(ends, other_ends)),
-                "shared_days": shared_days,
-                "correlation": correlation,
-            }
-        )
+        for ends, other_ends, shared_days, correlation in strong_links(tile, min_correlation, min_shared_days):
+            yield pa.table(
+                {
+                    "symbol_a": tile.symbols.take(np.minimum(ends, other_ends)),
+                    "symbol_b": tile.symbols.take(np.maximum(ends, other_ends)),
+                    "shared_days": shared_days,
+                    "correlation": correlation,
+                }
+            )
 
     schema = "symbol_a string, symbol_b string, shared_days int, correlation double"
     return _compare_all(raw, min_shared_days, block_symbols, list_pairs, schema)

@@ -1,6 +1,7 @@
 """What the comparisons of all symbols move and hold. All prices are made up."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
@@ -40,3 +41,12 @@ def test_blocks_stay_small_in_a_large_market_of_scattered_histories(spark, monke
     assert sorted(groups.collect()) == [("A", "A", 2, 1), ("B", "A", 2, 1), ("C", "C", 1, 0)]
     calendar_days, bytes_per_return = 20, 8
     assert sizes[0] * calendar_days * bytes_per_return <= 12e6
+
+
+def test_a_tile_passes_its_pairs_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(comovement, "_compare_all", lambda raw, least, size, compare, schema: compare)
+    everyone = np.arange(1_500)
+    returns = np.tile(np.random.default_rng(0).normal(0, 0.01, 10), (len(everyone), 1))
+    tile = tiles.Tile(pa.chunked_array([everyone]), returns, returns != 0, everyone, everyone, diagonal=True)
+    pieces = [piece.num_rows for piece in comovement.correlated_pairs(None, min_shared_days=10)(tile)]
+    assert sum(pieces) == 1_500 * 1_499 / 2 and max(pieces) < sum(pieces) / 3
