@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from closebook.functions.series import TRADING_DAYS, in_date_order, so_far
 from closebook.operators.matrices import return_matrix
 from closebook.operators.returns import counted_returns, return_series
-from closebook.operators.skew import salted_join
+from closebook.operators.sizing import by_symbol, tasks_for
+from closebook.operators.skew import SaltedRows, salted_join
 from closebook.operators.universe import list_members
 from closebook.sources.scratch import checkpointed
 
@@ -29,12 +30,24 @@ _WEIGHT_COLUMNS = pa.schema(
 
 
 def list_returns(lists: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each list as an equally weighted portfolio, rebalanced daily over the members with a counted return."""
+    """Each list as an equally weighted portfolio, rebalanced daily over the members with a counted return.
+
+    Histories travel whole to their list, or to one share of a long list, and are unfolded and summed only there.
+    """
+    members = SaltedRows(list_members(lists), ["list_id"], ["symbol"], _MEMBERS_PER_TASK)
+    shares = members.salted().withColumnRenamed("salt", "share")
+    most_sums = shares.select("list_id", "share").distinct().count() * raw.select("date").distinct().count()
+    tasks = tasks_for(raw.sparkSession, most_sums)
+    count = F.sum("members")
     return (
-        _with_series(list_members(lists), return_series(counted_returns(raw)))
-        .select("list_id", F.inline(F.arrays_zip("days", "returns")))
+        _with_series(shares, return_series(counted_returns(by_symbol(raw))))
+        .repartition(tasks, "list_id", "share")
+        .select("list_id", "share", F.inline(F.arrays_zip("days", "returns")))
+        .groupBy("list_id", "share", "days")
+        .agg(F.count("*").alias("members"), F.sum("returns").alias("total"))
+        .repartition(tasks, "list_id")
         .groupBy("list_id", F.date_from_unix_date("days").alias("date"))
-        .agg(F.count("*").cast("int").alias("members"), F.avg("returns").alias("mean_return"))
+        .agg(count.cast("int").alias("members"), (F.sum("total") / count).alias("mean_return"))
         .withColumn("growth", F.product(1 + F.col("mean_return")).over(so_far(in_date_order("list_id"))))
     )
 
