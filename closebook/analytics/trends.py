@@ -7,6 +7,7 @@ from closebook.functions.numbers import TICKS_PER_UNIT, from_ticks, to_ticks
 from closebook.functions.series import TRADING_DAYS, in_date_order, so_far, whole
 from closebook.operators.metrics import AVERAGE_BARS, with_metrics
 from closebook.operators.rolling import Smoothing, with_preceding_maxima, with_smoothed
+from closebook.operators.sizing import by_symbol
 from closebook.schemas import KEY
 
 AVERAGE_PAIRS = (("ma_7", "ma_21"), ("ma_21", "ma_50"))
@@ -122,7 +123,7 @@ def ema_macd(raw: DataFrame) -> DataFrame:
     def of_span(name: str, span: int) -> Smoothing:
         return Smoothing(F.col(name), 2 / (span + 1))
 
-    closes = raw.select(*KEY, F.col("close").cast("double"))
+    closes = by_symbol(raw).select(*KEY, F.col("close").cast("double"))
     averaged = with_smoothed(closes, {"ema_12": of_span("close", 12), "ema_26": of_span("close", 26)})
     spread = averaged.withColumn("macd", F.col("ema_12") - F.col("ema_26")).drop("close")
     return with_smoothed(spread, {"macd_signal": of_span("macd", 9)})
@@ -144,7 +145,8 @@ def rsi_atr(raw: DataFrame) -> DataFrame:
         return F.when(move_no == WILDER_BARS, F.sum(move).over(so_far(order)) / WILDER_BARS).otherwise(move)
 
     started = (
-        raw.withColumn("previous", F.lag(close).over(order))
+        by_symbol(raw)
+        .withColumn("previous", F.lag(close).over(order))
         .where(previous.isNotNull())
         .select(*KEY, move_no.alias("move_no"), *(seeded(move).alias(name) for name, move in moves.items()))
         .where(F.col("move_no") >= WILDER_BARS)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import quotient
@@ -57,7 +57,8 @@ def _smooth(bars: DataFrame, values: Mapping[str, Column], rate: float) -> DataF
     share = F.when(step == 0, 1.0).otherwise(rate)
     faded = F.col("faded")
     in_block = so_far(in_date_order("symbol", "block"))
-    before = earlier(in_date_order())
+    # Blocks ascend with the dates, so this is date order too, but one that shares the sort of `in_block`.
+    before = earlier(Window.partitionBy("symbol").orderBy("block", "date"))
 
     def carried(name: str) -> Column:
         block_total = F.last(F.when(place == block_bars - 1, F.col(name)), ignorenulls=True).over(before)

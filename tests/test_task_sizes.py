@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from closebook import schemas
 from closebook.analytics.portfolios import list_returns
+from closebook.analytics.trends import ema_macd, rsi_atr
 from closebook.operators import sizing
 from tests.made_up import bars, frame
 from tests.test_plans import plan_of
@@ -31,3 +32,9 @@ def test_lists_are_summed_in_tasks_that_follow_their_number_and_length(spark, sm
     assert len(rows) == 600
     expected = [(1_200, 0.05, 1.05), (1_200, 0.05, 1.1025), (1, 0.1, 1.1), (1, 0.1, 1.21)]
     assert [row[2:] for row in rows[:4]] == [pytest.approx(row) for row in expected]
+
+
+@pytest.mark.parametrize(("smooth", "sorts"), [(ema_macd, 5), (rsi_atr, 2)])
+def test_smoothing_sorts_few_rows_few_times(spark, small_tasks, smooth, sorts):
+    found = smooth(bars(spark, **{f"S{i}": range(1, 21) for i in range(100)}))
+    assert tasks_by("symbol", found) == [20] and plan_of(found).count("Sort [") == sorts
