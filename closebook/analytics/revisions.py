@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from closebook.analytics.quality import arrived_late
 from closebook.functions.arrays import collect_sorted
 from closebook.functions.series import in_date_order, so_far, whole
+from closebook.functions.symbols import canonical_symbol
 from closebook.functions.times import time_literal
 from closebook.operators.deliveries import accepted_bar_lines, first_delivered_bars
 from closebook.operators.metrics import AVERAGE_BARS, with_metrics
 from closebook.operators.reads import COMPACT_BARS
+from closebook.operators.sizing import tasks_for
+from closebook.operators.skew import SaltedRows
 from closebook.schemas import ARRIVAL_ORDER, BAR_VALUES, KEY, METRIC_VALUES, METRICS
 from closebook.sources.scratch import checkpointed
 
@@ -20,27 +23,41 @@ def ignored_corrections(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """The stored bars that accepted deliveries contradict, which the insert-only raw layer passes over in silence.
 
     Lines and stored bars are grouped together by their values, so the lines that agree are those in the stored bar's
-    group. Two aggregations replace a join that a much-delivered key would skew.
+    group. All that happens behind one shuffle, in tasks of bounded size. A much-delivered symbol is split into shares
+    that each get its stored bars, and the shares' tallies are added up afterwards.
     """
-    delivered = accepted_bar_lines(lines).distinct().withColumn("stored", F.lit(False))
-    stored = raw.select(*KEY, *BAR_VALUES, F.lit(True).alias("stored"))
+    named = lines.withColumn("symbol", canonical_symbol())
+    delivered = SaltedRows(named, ["symbol"], ["batch_id", "line_no"]).transform(lambda _: accepted_bar_lines(lines))
+    stored = delivered.copied(raw.select(*KEY, *BAR_VALUES, F.lit(True).alias("stored")))
     is_stored, arrival = F.col("stored"), F.when(~F.col("stored"), F.struct(*ARRIVAL_ORDER))
+    latest = F.struct("arrival", "close", "volume", (~is_stored).alias("differs"))
     return (
-        delivered.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*KEY, *BAR_VALUES)
+        delivered.salted()
+        .withColumn("stored", F.lit(False))
+        .unionByName(stored, allowMissingColumns=True)
+        .repartition(tasks_for(raw.sparkSession, lines.count() + raw.count()), "symbol", "salt")
+        .distinct()
+        .groupBy(*KEY, "salt", *BAR_VALUES)
         .agg(F.max(is_stored).alias("stored"), F.count("line_no").alias("lines"), F.max(arrival).alias("arrival"))
-        .groupBy(*KEY)
+        .groupBy(*KEY, "salt")
         .agg(
             F.sum("lines").alias("deliveries"),
             F.sum(F.when(~is_stored, F.col("lines"))).alias("contradictions"),
             F.max(F.when(is_stored, F.col("close"))).alias("stored_close"),
             F.max(F.when(is_stored, F.col("volume"))).alias("stored_volume"),
-            F.max_by("close", "arrival").alias("latest_close"),
-            F.max_by("volume", "arrival").alias("latest_volume"),
-            F.max("arrival.received_at").alias("latest_received_at"),
-            F.max_by(~is_stored, "arrival").alias("still_differs"),
+            F.max_by(latest, "arrival").alias("latest"),
+        )
+        .where(F.col("stored_close").isNotNull() & F.col("latest").isNotNull())
+        .groupBy(*KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("deliveries", "contradictions")),
+            *(F.max(name).alias(name) for name in ("stored_close", "stored_volume")),
+            F.max("latest")["close"].alias("latest_close"),
+            F.max("latest")["volume"].alias("latest_volume"),
+            F.max("latest")["arrival"]["received_at"].alias("latest_received_at"),
+            F.max("latest")["differs"].alias("still_differs"),
         )
-        .where(F.col("stored_close").isNotNull() & (F.col("contradictions") > 0))
+        .where(F.col("contradictions") > 0)
     )
 
 

@@ -1,12 +1,15 @@
 """More rows get more tasks, not larger ones, and the same results. Rows built here are made up."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.analytics.portfolios import list_returns
+from closebook.analytics.revisions import ignored_corrections
 from closebook.analytics.trends import ema_macd, rsi_atr
 from closebook.operators import sizing
 from tests.made_up import bars, frame
@@ -38,3 +41,14 @@ def test_lists_are_summed_in_tasks_that_follow_their_number_and_length(spark, sm
 def test_smoothing_sorts_few_rows_few_times(spark, small_tasks, smooth, sorts):
     found = smooth(bars(spark, **{f"S{i}": range(1, 21) for i in range(100)}))
     assert tasks_by("symbol", found) == [20] and plan_of(found).count("Sort [") == sorts
+
+
+def test_a_much_delivered_bar_is_tallied_in_shares_and_copies_count_once(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10_000)
+    raw, received = bars(spark, A=[10, 11]), datetime(2024, 12, 2)
+    line = frame(spark, [(0, 1, received, "a", date(2024, 1, 1), *[10.0] * 4, 100)], schemas.INCOMING_BARS)
+    volume = F.when(F.col("id") % 3 == 2, F.col("id") + 101).otherwise(100)
+    lines = spark.range(60_000).crossJoin(line).withColumns({"batch_id": F.col("id"), "volume": volume}).drop("id")
+    found = ignored_corrections(lines.union(lines), raw.union(raw))
+    assert set(tasks_by("symbol", found)) == {13}
+    assert found.collect() == [("A", date(2024, 1, 1), 60_000, 20_000, 10, 100, 10, 60_100, received, True)]
