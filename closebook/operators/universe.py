daily_load_recovery: stop shuffling rows that the load throws away

Symptom: A stopped and restarted load shuffled 441 MB for 85 MB of input.
Evidence: Each ingest moved 15 MB of stored keys and 31 MB of bars, even when no bar was new. Histories moved twice (23 and 16 MB), and rejected payloads carried their bars along. Another 215 MB comes from copying the starting tables and dealing out the payloads, which is unchanged.
Fix: Compare each symbol's fetched and stored dates first, so that only repeated keys enter the join and no bar moves if none is new. Lay the answered symbols out as the analytics buckets, so that histories move once. Drop the bars of rejected payloads before their shuffle. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1231 -> 1030 s, shuffle 5.44 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4946 -> 4424 s, shuffle 23.98 -> 12.42 GB, spill 6.20 -> 7.35 GB, read 8.03 -> 8.04 GB, longest task 84 -> 87 s, peak JVM execution memory of a task 2248 -> 2248 MB; with hot keys, at 1 GB of input CPU 1132 -> 1139 s, shuffle 4.70 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,11 +30,13 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 def parse_tracked(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     """`parse_payloads` of those requested, in whatever case, for the `symbols` that `tracked_symbols` gave.
 
-    Only rejected payloads keep their `body`. The others are parsed where they are read, so just their bars move.
+    Payloads are parsed where they are read. Only the `body` of a rejected one and the `bars` of the others move.
     """
 
     def parse(rows: DataFrame) -> DataFrame:
-        return parse_payloads(rows).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        rejected = F.col("reason").isNotNull()
+        kept = {"body": F.when(rejected, F.col("body")), "bars": F.when(~rejected, F.col("bars"))}
+        return parse_payloads(rows).withColumns(kept)
 
     requested = payloads.withColumn("requested", canonical_symbol())
     parsed = SaltedRows(requested, ["requested"], ["payload_id"], _PAYLOADS_PER_TASK).transform(parse)

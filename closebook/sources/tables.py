@@ -26,6 +26,7 @@ from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, Stru
 
 from closebook.schemas import struct_of
 from closebook.sources.files import Folder
+from closebook.sources.scratch import checkpointed
 
 _BUCKET_BYTES = 256 << 20
 _SMALLEST_BUCKET_BYTES = 64 << 10
@@ -71,6 +72,23 @@ def buckets_for(spark: SparkSession, size_bytes: int) -> int:
     return max(2, busy_cores, fewest_buckets(size_bytes))
 
 
+def _overlap(offered: DataFrame, stored: DataFrame, date: str) -> DataFrame:
+    """For each series among the `offered` keys, its `repeated` dates, which are stored too, and whether it `has_new`.
+
+    The calendar bounds a series' dates, and every task gathers its own before the shuffle. A key with a null is new.
+    """
+    series = [name for name in offered.columns if name != date]
+    undated = F.bool_or(F.isnull(date)).alias("undated")
+    offered_dates = offered.groupBy(*series).agg(F.collect_set(date).alias("offered"), undated)
+    stored_dates = stored.groupBy(*series).agg(F.collect_list(date).alias("stored"))
+    all_repeated = F.array_size("repeated").eqNullSafe(F.array_size("offered"))
+    return (
+        offered_dates.join(stored_dates, series, "left")
+        .withColumn("repeated", F.array_intersect("stored", "offered"))
+        .select(*series, "repeated", (F.col("undated") | ~all_repeated).alias("has_new"))
+    )
+
+
 class Table:
     """A keyed table at one location. Opening it creates it if absent and never touches existing rows.
 
@@ -118,14 +136,25 @@ class Table:
         """
         return self._scan([self._write(rows, "append", self._writes(), label=label, split_by=split_by)])
 
-    def insert_absent(self, rows: DataFrame, label: str | None = None, scope: DataFrame | None = None) -> DataFrame:
+    def insert_absent(
+        self, rows: DataFrame, label: str | None = None, scope: DataFrame | None = None, by_dates: str | None = None
+    ) -> DataFrame:
         """Add those of `rows` whose key is not stored, and return them as written. Keys in `rows` must be unique.
 
         A write that repeats the `label` of a finished one does nothing and returns what that one inserted.
+
+        For rows that mostly repeat stored series, name the key's date column in `by_dates`. Each series' dates are
+        then compared first: only stored keys that are repeated enter the join, and no row moves if all of them are.
         """
         key, seen = list(self.spec.key), self._writes()
         ordered = [name for name in key if isinstance(self.spec.schema[name].dataType, (DateType, LongType))]
-        stored_keys = self._read_near(rows if scope is None else scope, seen, ranges=ordered).select(key)
+        scope = rows if scope is None else scope
+        stored_keys = self._read_near(scope, seen, ranges=ordered).select(key)
+        if by_dates and seen[-1].kind != "create":
+            overlap = checkpointed(_overlap(scope.select(key), stored_keys, by_dates))
+            stored_keys = overlap.withColumn(by_dates, F.explode("repeated")).select(key)
+            if overlap.where("has_new").isEmpty():
+                rows = rows.limit(0)
         return self._scan([self._write(rows.join(stored_keys, key, "left_anti"), "append", seen, label=label)])
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:

@@ -12,12 +12,13 @@ from closebook.operators.metrics import price_metrics
 from closebook.operators.payloads import accepted_bars, parse_payloads
 from closebook.operators.skew import SaltedRows
 from closebook.operators.universe import parse_tracked, tracked_symbols
-from closebook.plans.loads import run_refresh
+from closebook.plans.loads import run_daily_load, run_ingest, run_refresh
 from closebook.plans.merges import run_bar_merge
 from closebook.queries import audits, market, reads, signals
 from closebook.queries.setting import stored_bars
 from closebook.sources.inputs import Inputs
-from tests.made_up import bars, lists
+from tests import made_up
+from tests.made_up import bars, lists, response, weekdays
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -115,6 +116,32 @@ def test_a_refresh_shuffles_each_layer_once(spark, as_on_a_cluster, warehouse, m
     assert shuffles(plans[0]) <= 2 + symbol_list_shuffles
 
 
+def test_a_daily_load_shuffles_the_histories_once(spark, as_on_a_cluster, warehouse, monkeypatch):
+    warehouse.adopt(bars(spark, A=[1, 2], B=[3]))
+    plans = written_plans(monkeypatch)
+    report = run_daily_load(made_up.payloads(spark, ("A", "{}")), lists(spark, "A"), warehouse, datetime(2025, 1, 1))
+    above_the_histories = next(plan for plan in plans if "stddev" in plan).partition("FileScan")[0]
+    assert shuffles(above_the_histories) == 1 and "ShuffledHashJoin" in above_the_histories
+    assert report.totals["metric_rows"] == 2
+
+
+def test_a_repeated_ingest_shuffles_no_bars(spark, as_on_a_cluster, warehouse, monkeypatch):
+    # The response is made up for the test.
+    inputs = made_up.payloads(spark, ("A", response(zip(weekdays(3), [1, 2, 3])))), lists(spark, "A")
+    warehouse.adopt(bars(spark, A=[1, 2]))
+    plans = written_plans(monkeypatch)
+    reports = [run_ingest(*inputs, warehouse, datetime(2025, 1, day)) for day in (1, 2)]
+    assert [report.totals["inserted_bars"] for report in reports] == [1, 0]
+    assert sum("min_by" in plan for plan in plans) == 1
+
+
+def test_a_rejected_payload_leaves_its_bars_behind(spark):
+    # Made up for the test, with one corrupt close.
+    spoiled = made_up.payloads(spark, ("A", response(zip(weekdays(2), [1, "x"]))))
+    parsed = parse_tracked(spoiled, tracked_symbols(lists(spark, "A")))
+    assert parsed.select("reason", "bad_bars", "bars").collect() == [("bad_price", 1, None)]
+
+
 def test_an_upsert_needs_no_join_and_only_the_sort_of_its_files(spark, as_on_a_cluster, warehouse, monkeypatch):
     run_refresh(lists(spark, "A"), warehouse.adopt(bars(spark, A=[1, 2])), datetime(2025, 1, 1))
     plans = written_plans(monkeypatch)

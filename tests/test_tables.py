@@ -57,6 +57,21 @@ def test_the_first_write_wins_an_insert(table):
     assert rows_of(table) == sorted([*STORED, ("n1", 3, 99), ("new", 1, 99)])
 
 
+def test_comparing_dates_first_inserts_the_same_rows(spark, tmp_path):
+    spec = TableSpec(struct_of(name=StringType(), day=DateType()), ("name", "day"), ("name",))
+    first, hole, last = (date(2024, 1, day) for day in (1, 2, 3))
+    table = Table(spark, tmp_path, spec, buckets=2)
+    table.append(frame(spark, [("a", first), ("a", first), ("a", last), ("a", None), (None, first)], spec.schema))
+
+    def inserted(*offered: tuple) -> list:
+        rows = frame(spark, offered, spec.schema)
+        return table.insert_absent(rows, scope=rows.union(rows), by_dates="day").collect()
+
+    assert inserted() == inserted(("a", first), ("a", last)) == []
+    for new in [("a", hole), ("b", first), ("a", None), (None, first)]:
+        assert inserted(("a", first), new) == [new]
+
+
 def test_the_last_write_wins_an_upsert_nulls_included(table):
     before = table.read()
     assert table.upsert(batch(table, ("n1", 2, None), ("new", 1, 5))).count() == 2
