custom_window_metrics: pool long volatility windows from short frames

Symptom: Three rolling windows cost 1,323 CPU seconds per input GB.
Evidence: The window and write stage took 48 of 50 JVM CPU seconds. Spark aggregates a sliding frame afresh for every row, so the 10-, 63- and 200-bar deviations made 273 updates a bar.
Fix: Slide only short frames, 33 updates a bar here, and pool their counts, means and variances into each window. It stays in built-in functions with one shuffle and one sort. Volatilities differ only by floating-point rounding, at most 1.5e-15 relative at sf0.1.
Effect: at 1 GB of input CPU 557 -> 293 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2732 -> 1116 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 89 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 566 -> 292 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,6 +18,7 @@ from closebook.functions.series import (
     volatility,
     whole,
 )
+from closebook.operators.rolling import with_volatilities
 from closebook.schemas import KEY, METRIC_VALUES, PRICE, RATIO
 
 AVERAGE_BARS = {"ma_7": 7, "ma_21": 21, "ma_50": 50}
@@ -87,17 +88,22 @@ def window_metrics(bars: DataFrame, settings: Sequence[WindowSetting], periods:
         F.row_number().over(order).alias("bar_no"),
         F.sum(to_ticks(close)).over(so_far(order)).alias("ticks_so_far"),
         relative_change(close, F.lag(close).over(order)).alias("change"),
-    ).withColumn("changes_so_far", F.count("change").over(so_far(order)))
+    )
 
-    def measure(length: int, minimum: int) -> Column:
+    def average(length: int, minimum: int) -> Column:
         closes = F.least(F.col("bar_no"), F.lit(length))
-        changes = trailing_total(F.col("changes_so_far"), order, length)
         mean = trailing_total(F.col("ticks_so_far"), order, length) / closes / TICKS_PER_UNIT
+        return F.when(closes >= minimum, mean)
+
+    def measure(place: int, length: int) -> Column:
         return F.struct(
             F.lit(length).alias("window_bars"),
-            F.when(closes >= minimum, mean).alias("moving_average"),
-            F.when(changes >= minimum, volatility("change", trailing(order, length), periods)).alias("volatility"),
+            F.col(f"average_{place}").alias("moving_average"),
+            F.col(f"volatility_{place}").alias("volatility"),
         )
 
-    measured = running.select(*KEY, F.array(*(measure(*setting) for setting in settings)).alias("windows"))
-    return measured.select(*KEY, F.inline_outer("windows"))
+    averages = {f"average_{place}": average(*setting) for place, setting in enumerate(settings)}
+    volatilities = {f"volatility_{place}": setting for place, setting in enumerate(settings)}
+    measured = with_volatilities(running.withColumns(averages), "change", volatilities, periods)
+    windows = F.array(*(measure(place, length) for place, (length, _) in enumerate(settings)))
+    return measured.select(*KEY, F.inline_outer(windows))

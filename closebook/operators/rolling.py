@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import quotient
-from closebook.functions.series import earlier, in_date_order, so_far, trailing
+from closebook.functions.series import earlier, in_date_order, so_far, trailing, volatility
 
 # Weights within a block stay below this, which leaves ample room for any price in a double.
 _LARGEST_WEIGHT = 1e250
@@ -34,6 +34,33 @@ def with_preceding_maxima(bars: DataFrame, values: Mapping[str, Column], length:
     ).withColumns({name: F.array_max(F.array(*(F.lag(name, n).over(order) for n in steps_back))) for name in values})
 
 
+def with_volatilities(bars: DataFrame, returns: str, windows: Mapping[str, tuple[int, int]], periods: int) -> DataFrame:
+    """Add the `volatility` of `returns` over each named window: a number of latest bars, and the fewest returns in it.
+
+    A window is pooled from a few much shorter frames. Squared deviations within and between them are only ever added,
+    which unlike a difference of running sums loses no precision on near-constant returns or after an outlier.
+    """
+    order, short = in_date_order(), math.isqrt(2 * max(length for length, _ in windows.values()))
+    frames, lagged, pieces = {}, {}, {name: [] for name in windows}
+    for name, (length, _) in windows.items():
+        for back in range(0, length, short):
+            size = min(short, length - back)
+            frame = trailing(order, size)
+            moments = {
+                f"count_{size}": F.count(returns).over(frame),
+                f"mean_{size}": F.avg(returns).over(frame),
+                f"variance_{size}": volatility(returns, frame, periods=1) ** 2,
+            }
+            frames |= {moment: F.coalesce(value, F.lit(0.0)) for moment, value in moments.items()}
+            piece = {f"{moment}_back_{back}": F.lag(moment, back, 0.0).over(order) for moment in moments}
+            lagged |= piece
+            pieces[name].append([F.col(moment) for moment in piece])
+    pooled = bars.withColumns(frames).withColumns(lagged)
+    for name, (_, minimum) in windows.items():
+        pooled = _pool(pooled, name, pieces[name], minimum, periods)
+    return pooled.select(*bars.columns, *windows)
+
+
 def with_smoothed(bars: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
     """Add a column for each smoothing, over each symbol in date order.
 
@@ -49,6 +76,17 @@ def with_smoothed(bars: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataF
     return smoothed.select(*bars.columns, *smoothings)
 
 
+def _pool(bars: DataFrame, name: str, pieces: list[list[Column]], minimum: int, periods: int) -> DataFrame:
+    """Add the volatility of all returns in `pieces`, each a count, a mean and a variance."""
+    total, centre = F.col("pooled_count"), F.col("pooled_mean")
+    squares = sum((count - 1) * variance + count * (mean - centre) ** 2 for count, mean, variance in pieces)
+    return (
+        bars.withColumn("pooled_count", sum(count for count, _, _ in pieces))
+        .withColumn("pooled_mean", F.try_divide(sum(count * mean for count, mean, _ in pieces), total))
+        .withColumn(name, F.when(total >= max(minimum, 2), F.sqrt(squares / (total - 1)) * math.sqrt(periods)))
+    )
+
+
 def _smooth(bars: DataFrame, values: Mapping[str, Column], rate: float) -> DataFrame:
     decay = 1 - rate
     block_bars = int(math.log(_LARGEST_WEIGHT) / -math.log(decay))

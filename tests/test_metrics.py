@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import fits
+from closebook.functions.series import in_date_order, relative_change, trailing, volatility
 from closebook.operators.metrics import WindowSetting, price_metrics, window_metrics
-from closebook.schemas import ANALYTICS, METRICS, PRICE, RATIO
+from closebook.schemas import ANALYTICS, KEY, METRICS, PRICE, RATIO
 from tests.compare import assert_same_rows
 from tests.made_up import bars, closes_from, frame, price
 
@@ -92,6 +93,27 @@ def test_a_window_waits_for_its_minimum(spark):
     assert [row.volatility for row in rows] == [None, None, None, pytest.approx(np.std([1, 1, 0], ddof=1))]
 
 
+def test_long_windows_equal_whole_frames_on_odd_series(spark):
+    walk = closes_from(np.random.default_rng(2).normal(0, 0.02, 260))
+    steady = closes_from(np.full(260, 0.01), start=10_000)
+    series = bars(spark, **SERIES, SPIKE=["0.0001", 9e7, *walk], STEADY=steady, HALT=[*walk[:30], *[0] * 70, *[5] * 90])
+    unnamed = bars(spark, A=walk).withColumn("symbol", F.lit(None).cast("string"))
+    holes = bars(spark, HOLES=walk).withColumn("close", F.when(F.dayofmonth("date") > 9, F.col("close")))
+    series = series.union(unnamed).union(holes).union(bars(spark, WALK=SERIES["WALK"]))
+    settings = [WindowSetting(1), WindowSetting(10), WindowSetting(63, 21), WindowSetting(200, 200)]
+
+    order = in_date_order()
+    returns = series.withColumn("change", relative_change(F.col("close"), F.lag("close").over(order)))
+    whole_frames = []
+    for length, minimum in settings:
+        window = trailing(order, length)
+        value = F.when(F.count("change").over(window) >= minimum, volatility("change", window))
+        whole_frames.append(F.struct(F.lit(length).alias("window_bars"), value.alias("volatility")))
+    expected = returns.withColumn("windows", F.array(*whole_frames)).select(*KEY, F.inline("windows"))
+    assert_same_rows(window_metrics(series, settings).drop("moving_average"), expected)
+    assert window_metrics(bars(spark), settings).isEmpty()
+
+
 @pytest.mark.parametrize("settings", [[], [WindowSetting(0)], [WindowSetting(5, 6)], [WindowSetting(5, 0)]])
 def test_impossible_windows_are_refused(spark, settings):
     with pytest.raises(ValueError):

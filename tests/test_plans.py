@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from closebook import schemas
-from closebook.operators.metrics import price_metrics
+from closebook.operators.metrics import WindowSetting, price_metrics, window_metrics
 from closebook.operators.payloads import accepted_bars, parse_payloads
 from closebook.operators.skew import SaltedRows
 from closebook.operators.universe import parse_tracked, tracked_symbols
@@ -74,6 +74,12 @@ def test_work_within_symbols_shuffles_once(spark, as_on_a_cluster, sample_folder
     assert shuffles(plan_of(run(spark, sample_folder))) == 1
 
 
+def test_a_long_window_slides_only_short_frames(spark):
+    plan = plan_of(window_metrics(bars(spark, A=[1, 2]), [WindowSetting(63), WindowSetting(200)]))
+    slid = re.findall(r"RowFrame, -(\d+), currentrow", plan)
+    assert max(map(int, slid)) < 30 and (plan.count("Sort ["), plan.count("Window [")) == (1, 3)
+
+
 def test_parsing_neither_shuffles_nor_leaves_the_jvm(spark, sample_folder):
     scanned = spark.read.schema(schemas.PAYLOADS).parquet(f"{sample_folder}/price_payloads.parquet")
     plan = plan_of(accepted_bars(parse_payloads(scanned)))
