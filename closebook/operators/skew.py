seed_load: shuffle the fetched bars once

Symptom: A seed shuffled 263 MB for 85 MB of input.
Evidence: The raw write, the metrics and the report each picked the first bar per key anew (31, 31 and 6 MB). Depending on timing, Spark also shuffled 46 MB of parsed payloads and only then chose to broadcast the salted symbol list, whose size it had overestimated; the 263 MB run escaped that. Copying the starting tables and dealing out the payloads take 152 MB, unchanged.
Fix: Pick the batch once and keep it on executor disk until the run ends. Write the salted symbol list out before the join, so that Spark plans with its real size. No broadcast is forced: a list above Spark's threshold still takes the salted shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 820 s, shuffle 3.73 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.53 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 2899 -> 2760 s, shuffle 17.72 -> 10.87 GB, spill 2.11 -> 2.55 GB, read 6.06 -> 9.01 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 1862 -> 1862 MB; with hot keys, at 1 GB of input CPU 729 -> 804 s, shuffle 2.99 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.46 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -6,7 +6,7 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.sources.scratch import checkpointed
+from closebook.sources.scratch import checkpointed, sized
 
 # Up to this many hot keys, of 16 bytes each, are broadcast. More are joined by a shuffle.
 _BROADCAST_KEYS = 200_000
@@ -38,16 +38,20 @@ class SaltedRows:
         changed.facts = step(self.facts)
         return changed
 
-    def join(self, lookup: DataFrame, how: str) -> DataFrame:
+    def join(self, lookup: DataFrame, how: str, size_first: bool = False) -> DataFrame:
         """Join to a `lookup` with few rows per key. `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
         Only the hot keys' lookup rows are copied for each salt, and without any this is a plain join.
+
+        Copying inflates Spark's estimate of the lookup, so it may shuffle the rows only to broadcast the lookup after
+        all. `size_first` writes the copies out beforehand; Spark's own size check then chooses the join at the start.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
         if self._hot is None:
             return self.facts.join(lookup, self.on, how)
-        return self.salted(F.spark_partition_id()).join(self.copied(lookup), [*self.on, "salt"], how).drop("salt")
+        copies = sized(self.copied(lookup)) if size_first else self.copied(lookup)
+        return self.salted(F.spark_partition_id()).join(copies, [*self.on, "salt"], how).drop("salt")
 
     def salted(self, *also_by: Column) -> DataFrame:
         """The rows with a `salt` drawn from `spread_by` and `also_by`. It is 0 unless the key is hot."""

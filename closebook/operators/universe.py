@@ -27,10 +27,11 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(symbols.select("symbol"), "symbol", "left_semi")
 
 
-def parse_tracked(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
+def parse_tracked(payloads: DataFrame, symbols: DataFrame, size_first: bool = False) -> DataFrame:
     """`parse_payloads` of those requested, in whatever case, for the `symbols` that `tracked_symbols` gave.
 
     Payloads are parsed where they are read. Only the `body` of a rejected one and the `bars` of the others move.
+    `size_first` is that of `SaltedRows.join`, and needs the shared folder.
     """
 
     def parse(rows: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def parse_tracked(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     requested = payloads.withColumn("requested", canonical_symbol())
     parsed = SaltedRows(requested, ["requested"], ["payload_id"], _PAYLOADS_PER_TASK).transform(parse)
     # The optimizer would move a semi-join back below the parsing.
-    return parsed.join(symbols.select(F.col("symbol").alias("requested")), "inner").drop("requested")
+    return parsed.join(symbols.select(F.col("symbol").alias("requested")), "inner", size_first).drop("requested")
 
 
 def stored_symbols(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,10 +38,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, so that Spark plans with their size instead of a guess."""
+    location = new_location(rows.sparkSession, "sized")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache inside the block. Lost blocks are recomputed from lineage."""
-    rows = rows.persist()
+    rows = rows.persist(level)
     try:
         yield rows
     finally:

@@ -12,7 +12,7 @@ from closebook.operators.metrics import WindowSetting, price_metrics, window_met
 from closebook.operators.payloads import accepted_bars, parse_payloads
 from closebook.operators.skew import SaltedRows
 from closebook.operators.universe import parse_tracked, tracked_symbols
-from closebook.plans.loads import run_daily_load, run_ingest, run_refresh
+from closebook.plans.loads import run_daily_load, run_ingest, run_refresh, run_seed
 from closebook.plans.merges import run_bar_merge
 from closebook.queries import audits, market, reads, signals
 from closebook.queries.setting import stored_bars
@@ -103,6 +103,17 @@ def test_tracked_payloads_are_parsed_before_their_salted_shuffle(spark, as_on_a_
     assert set(counts.collect()) == {("hot", None, None, 1, 1_200), ("A", "malformed", "not JSON", None, 1)}
 
 
+@pytest.mark.parametrize(("threshold", "expected"), [("64k", 0), ("1b", 2)])
+def test_hot_payloads_move_only_if_the_symbols_are_too_large_to_broadcast(spark, as_on_a_cluster, threshold, expected):
+    # The responses are made up for the test.
+    responses = made_up.payloads(spark, *[("hot", "{}")] * 1_200, ("A", None), ("UNLISTED", "{}"), (None, "{}"))
+    symbols = tracked_symbols(lists(spark, "HOT", "hot", "A", None, *(f"S{number}" for number in range(1_000))))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    parsed = parse_tracked(responses, symbols, size_first=True)
+    assert shuffles(plan_of(parsed)) == expected
+    assert set(parsed.groupBy("symbol", "reason").count().collect()) == {("hot", None, 1_200), ("A", "malformed", 1)}
+
+
 def test_a_page_filters_in_the_scan_and_sorts_only_its_top(spark, sample_folder):
     plan = plan_of(reads.get_raw_prices(spark, sample_folder))
     assert "EqualTo(symbol,ZQXI)" in plan and "TakeOrderedAndProject" in plan and shuffles(plan) == 0
@@ -141,6 +152,21 @@ def test_a_repeated_ingest_shuffles_no_bars(spark, as_on_a_cluster, warehouse, m
     assert sum("min_by" in plan for plan in plans) == 1
 
 
+def test_a_seed_picks_its_bars_once_and_keeps_them_out_of_memory(spark, as_on_a_cluster, warehouse, monkeypatch):
+    # The responses are made up for the test.
+    first, later = (response(zip(weekdays(len(closes)), closes)) for closes in ([1, 2], [7, 7, 3]))
+    responses = made_up.payloads(spark, ("a", first), ("A", later), ("A", None), (None, first), ("B", "{}"))
+    warehouse.adopt(bars(spark, A=[9]))
+    plans, held = written_plans(monkeypatch), set(spark.sparkContext._jsc.getPersistentRDDs())
+    report = run_seed(responses.union(responses), lists(spark, "A", "B", None), warehouse, datetime(2025, 1, 1))
+    readers = [plan.partition("min_by")[0] for plan in plans if "min_by" in plan]
+    assert len(readers) == 3 and all("StorageLevel(disk, 1 replicas)" in reader for reader in readers)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert [row.close for row in warehouse.raw.read().orderBy("date").collect()] == [9, 2, 3]
+    assert [row.close for row in warehouse.analytics.read().orderBy("date").collect()] == [1, 2, 3]
+    assert sorted(report.symbols.collect()) == [("A", 6, 2, 10, 2, 3, "loaded"), ("B", 2, 0, 0, 0, 0, "no_history")]
+
+
 def test_a_rejected_payload_leaves_its_bars_behind(spark):
     # Made up for the test, with one corrupt close.
     spoiled = made_up.payloads(spark, ("A", response(zip(weekdays(2), [1, "x"]))))
